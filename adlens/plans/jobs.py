@@ -138,3 +138,74 @@ def monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.preview_rows(enriched_frame(spark, data_dir))
+
+
+# --- quality and profiling -------------------------------------------------------------
+
+from adlens.operators import correlation, group_tests, quality
+
+
+def funnel_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.funnel_integrity(staged_frame(spark, data_dir))
+
+
+def duplicate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_ids(staged_frame(spark, data_dir))
+
+
+def quarantine_invalid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write failing lines (with reasons) and clean lines to two tables; return the first."""
+    db = ensure_database(spark)
+    bad, clean = quality.split_invalid(staged_frame(spark, data_dir))
+    bad.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.campaigns_quarantine")
+    clean.write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(f"{db}.campaigns_clean")
+    return spark.table(f"{db}.campaigns_quarantine")
+
+
+def brand_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs.read(spark, data_dir)
+    counts = quality.landing_counts(ingest.registered_lines(i.landing, i.registry))
+    return quality.brand_quality_scorecard(counts, stage_campaigns(ingest.ingest_brand_files(i.landing, i.registry)))
+
+
+def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(raw_frame(spark, data_dir))
+
+
+def roi_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.roi_residuals(staged_frame(spark, data_dir))
+
+
+def roi_formula_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.roi_formula_check(quality.roi_residuals(staged_frame(spark, data_dir)))
+
+
+def pearson_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.pearson_matrix(enriched_frame(spark, data_dir))
+
+
+def spearman_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.spearman_matrix(enriched_frame(spark, data_dir))
+
+
+# --- group comparisons -----------------------------------------------------------------
+
+
+def _roi_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_tests.group_moments(enriched_frame(spark, data_dir), "roi_reported", group_tests.DEFAULT_FACTORS)
+
+
+def anova_by_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_tests.anova_oneway(_roi_moments(spark, data_dir))
+
+
+def tukey_hsd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_tests.tukey_hsd(_roi_moments(spark, data_dir))
+
+
+def welch_anova_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_tests.welch_anova(_roi_moments(spark, data_dir))
+
+
+def games_howell_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return group_tests.games_howell(_roi_moments(spark, data_dir))

@@ -60,8 +60,17 @@ class Inputs:
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
-    """Create the warehouse database in the shared folder if it does not exist."""
-    location = f"{shared_dir(spark)}/adlens/warehouse/{database}.db"
+    """Create the warehouse database in the shared folder if it does not exist.
+
+    With a persistent (Hive) catalog the database has one fixed location.  An
+    in-memory catalog forgets its tables when the application ends while their files
+    remain, so there each application gets its own location and never meets files of
+    an earlier one.
+    """
+    base = f"{shared_dir(spark)}/adlens/warehouse"
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "hive":
+        base = f"{base}/{spark.sparkContext.applicationId}"
+    location = f"{base}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     return database
 
