@@ -8,6 +8,7 @@ jobs that store tables write them under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import marts
 from adlens.operators.calendar import build_calendar, calendar_days, calendar_summary
@@ -209,3 +210,234 @@ def welch_anova_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_howell_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_tests.games_howell(_roi_moments(spark, data_dir))
+
+
+# --- bootstrap -------------------------------------------------------------------------
+
+from adlens.operators import bootstrap, diagnostics, estimators, features
+from adlens.operators.matching import caliper_match, nearest_match
+from adlens.plans import study as studies
+from adlens.session import cut_lineage, shared_dir
+
+
+def bootstrap_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bootstrap.bootstrap_mean(enriched_frame(spark, data_dir), "roi_reported", "record_id")
+
+
+def bootstrap_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_frame(spark, data_dir).filter(F.col("brand").isNotNull())
+    b = bootstrap.bootstrap_mean(enriched, "roi_reported", "record_id", ["brand"])
+    n = enriched.groupBy("brand").agg(F.count("*").alias("n_rows"))
+    return n.join(b, "brand", "left").select(
+        "brand", F.col("n_rows").alias("n"), F.col("point").alias("mean"), "ci_lo", "ci_hi"
+    )
+
+
+def bootstrap_diff_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bootstrap.bootstrap_diff(enriched_frame(spark, data_dir), "conv_rate", F.col("campaign_type") == F.lit("Influencer"), "record_id")
+
+
+def bootstrap_statistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_frame(spark, data_dir).filter(F.col("brand").isNotNull())
+    return bootstrap.bootstrap_quantile(enriched, "roi_reported", ["brand"], bootstrap.Quantile(0.5))
+
+
+# --- causal study rows and features ----------------------------------------------------
+
+
+def study_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.study_rows(enriched_frame(spark, data_dir))
+
+
+def treatment_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.treatment_flags(study_frame(spark, data_dir))
+
+
+def preflight_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_frame(spark, data_dir)
+    flags = features.treatment_flags(features.study_rows(enriched))
+    return diagnostics.preflight_checks(enriched, flags, features.DEFAULT_CONFOUNDERS)
+
+
+def positivity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = study_frame(spark, data_dir)
+    return diagnostics.positivity_check(study, features.treatment_flags(study))
+
+
+def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, z = features.standardize(study_frame(spark, data_dir), ["duration_days", "log_acq_cost"])
+    return frame.select("record_id", z["duration_days"].alias("z_duration_days"), z["log_acq_cost"].alias("z_log_acq_cost"))
+
+
+def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_long(features.build_features(study_frame(spark, data_dir)))
+
+
+def kfold_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.kfold_assign(study_frame(spark, data_dir), 5, 7)
+
+
+def _influencer_run(spark: SparkSession, data_dir: str, clip=(0.01, 0.99)) -> studies.StudyRun:
+    study = cut_lineage(study_frame(spark, data_dir))
+    t = features.TREATMENTS["influencer_vs_other"]
+    return studies.cross_fit_treatment(study, t.predicate(), t.confounders(), 5, 7, clip, "influencer_vs_other")
+
+
+def propensity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _influencer_run(spark, data_dir, clip=None).fit.scored.select("record_id", "fold", "e_hat")
+
+
+def outcome_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _influencer_run(spark, data_dir, clip=None).fit.scored.select("record_id", "fold", "mu0", "mu1")
+
+
+def cross_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _influencer_run(spark, data_dir).fit.scored.select("record_id", "t", "y", "fold", "e_hat", "mu0", "mu1")
+
+
+# --- estimators on the stratum-scored table -------------------------------------------
+
+
+def stratum_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = study_frame(spark, data_dir)
+    return cut_lineage(studies.stratum_scores(study, features.influencer_flag()))
+
+
+def nuisance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.nuisance_summary(stratum_scores_job(spark, data_dir))
+
+
+def nearest_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_match(stratum_scores_job(spark, data_dir))
+
+
+def caliper_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return caliper_match(nearest_match(stratum_scores_job(spark, data_dir)), 0.005)
+
+
+def matched_att_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimators.matched_att(nearest_match(stratum_scores_job(spark, data_dir)))
+
+
+def ipw_ate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimators.ipw_ate(stratum_scores_job(spark, data_dir))
+
+
+def g_comp_ate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimators.g_comp_ate(stratum_scores_job(spark, data_dir))
+
+
+def aipw_ate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimators.aipw_ate(stratum_scores_job(spark, data_dir))
+
+
+def bootstrap_aipw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.aipw_interval(stratum_scores_job(spark, data_dir))
+
+
+def causal_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.estimates_of(stratum_scores_job(spark, data_dir))
+
+
+def caliper_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimators.caliper_sweep(nearest_match(stratum_scores_job(spark, data_dir)))
+
+
+def forest_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.forest_table(causal_estimates_job(spark, data_dir))
+
+
+def propensity_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.propensity_overlap(stratum_scores_job(spark, data_dir))
+
+
+def propensity_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.propensity_calibration(stratum_scores_job(spark, data_dir))
+
+
+def balance_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = cut_lineage(study_frame(spark, data_dir))
+    scored = cut_lineage(studies.stratum_scores(study, features.influencer_flag()))
+    long = features.feature_long(features.build_features(study))
+    return diagnostics.balance_table(long, scored, nearest_match(scored))
+
+
+def balance_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.balance_share(balance_table_job(spark, data_dir))
+
+
+def top_imbalanced_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.top_imbalanced(balance_table_job(spark, data_dir))
+
+
+def naive_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.naive_by_treatment(treatment_flags_job(spark, data_dir))
+
+
+def e_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.e_values(treatment_flags_job(spark, data_dir))
+
+
+# --- whole studies ---------------------------------------------------------------------
+
+
+def placebo_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.placebo_test(cut_lineage(study_frame(spark, data_dir)))
+
+
+def custom_learner_crossfit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.regression import LinearRegression
+
+    from adlens.operators.learners import cross_fit_with_learners
+
+    study = cut_lineage(study_frame(spark, data_dir))
+    t = features.TREATMENTS["influencer_vs_other"]
+    return cross_fit_with_learners(
+        study, t.predicate(), t.confounders(),
+        LogisticRegression(maxIter=100, regParam=0.0), LinearRegression(regParam=0.0), k=5, seed=7,
+    )
+
+
+def causal_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three studies, write their scored tables and the summary, return the summary."""
+    summary, scored = studies.causal_study(enriched_frame(spark, data_dir))
+    db = ensure_database(spark)
+    _write_scores(spark, db, scored)
+    summary.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.causal_summary")
+    return spark.table(f"{db}.causal_summary")
+
+
+def custom_treatment_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    video = F.coalesce(F.col("channel_used").contains("Video"), F.lit(False))
+    return studies.custom_treatment_effects(enriched_frame(spark, data_dir), video, ("channel_used", "channel_mode"))
+
+
+def _write_scores(spark: SparkSession, db: str, scored: dict[str, DataFrame]) -> None:
+    table = f"{db}.nuisance_scores"
+    for name, frame in scored.items():
+        rows = frame.select(F.lit(name).alias("treatment"), "record_id", "fold", "t", "y", "e_hat", "mu0", "mu1")
+        if not spark.catalog.tableExists(table):
+            rows.write.partitionBy("treatment").format("parquet").saveAsTable(table)
+        else:
+            cols = [f.name for f in spark.table(table).schema.fields]
+            rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+
+
+def nuisance_scores_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fit every treatment and write the scores, one partition per treatment."""
+    study = cut_lineage(study_frame(spark, data_dir))
+    scored = {}
+    for name, t in features.TREATMENTS.items():
+        scored[name] = studies.cross_fit_treatment(study, t.predicate(), t.confounders(), 5, 7, name=name).fit.scored
+    db = ensure_database(spark)
+    _write_scores(spark, db, scored)
+    spark.catalog.refreshTable(f"{db}.nuisance_scores")
+    return spark.table(f"{db}.nuisance_scores").select("treatment", "record_id", "fold", "t", "y", "e_hat", "mu0", "mu1")
+
+
+def findings_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write per-treatment findings (specification, estimates, sweep, placebo, E-value)."""
+    from adlens.plans.findings import export_findings
+
+    return export_findings(spark, enriched_frame(spark, data_dir), ensure_database(spark))
