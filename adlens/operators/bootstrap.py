@@ -74,23 +74,87 @@ def _percentiles(stat: str, ci: float) -> list[Column]:
     ]
 
 
+_MIX1 = np.uint64(0x9E3779B97F4A7C15)
+_MIX2 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX3 = np.uint64(0x94D049BB133111EB)
+
+
+def poisson_counts(keys: np.ndarray, reps: np.ndarray, seed: int) -> np.ndarray:
+    """Poisson(1) counts, shape ``(len(keys), len(reps))``, from a keyed 64-bit mix.
+
+    The count of a row in a replicate depends only on ``(seed, replicate, key)``.
+    """
+    with np.errstate(over="ignore"):
+        k = keys.astype(np.uint64)[:, None] * _MIX1
+        r = (reps.astype(np.uint64)[None, :] + np.uint64(seed) * _MIX3) * _MIX2
+        z = k ^ r
+        z = (z ^ (z >> np.uint64(30))) * _MIX2
+        z = (z ^ (z >> np.uint64(27))) * _MIX3
+        z = z ^ (z >> np.uint64(31))
+    u = (z >> np.uint64(11)).astype(np.float64) / _TWO53
+    return np.searchsorted(np.asarray(_poisson_thresholds()), u, side="right").astype(np.float64)
+
+
+def _replicate_sums(groups: list[str], n_resamples: int, seed: int, sample_col: str | None):
+    """``mapInPandas`` function: per partition, group and replicate, sum(w) and sum(w x)."""
+    reps = np.arange(n_resamples)
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["__key"].to_numpy()
+            x = pdf["__x"].to_numpy(float)
+            labels = [tuple(v) for v in pdf[groups + ([sample_col] if sample_col else [])].itertuples(index=False)] if (groups or sample_col) else [()] * len(pdf)
+            frame = pd.DataFrame({"g": labels, "i": np.arange(len(pdf))})
+            for g, idx in frame.groupby("g", sort=False)["i"]:
+                idx = idx.to_numpy()
+                sw = acc.setdefault(g, [np.zeros(n_resamples), np.zeros(n_resamples)])
+                for lo in range(0, idx.size, 2048):
+                    part = idx[lo:lo + 2048]
+                    w = poisson_counts(keys[part], reps, seed)
+                    sw[0] += w.sum(axis=0)
+                    sw[1] += x[part] @ w
+        for g, (w, wx) in acc.items():
+            out = pd.DataFrame({"rep": reps.astype("int32"), "sw": w, "swx": wx})
+            names = groups + ([sample_col] if sample_col else [])
+            for name, value in zip(names, g):
+                out[name] = value
+            yield out
+
+    return run
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
+def _sums_schema(df: DataFrame, names: list[str]) -> T.StructType:
+    fields = [T.StructField("rep", T.IntegerType()), T.StructField("sw", T.DoubleType()), T.StructField("swx", T.DoubleType())]
+    return T.StructType(fields + [df.schema[n] for n in names])
+
+
 def bootstrap_mean(
     df: DataFrame, value: str, key: str, groups: list[str] | None = None,
     n_resamples: int = 2000, ci: float = 95, seed: int = 7,
 ) -> DataFrame:
-    """``groups..., n, point, ci_lo, ci_hi``: mean of non-null values and its interval."""
+    """``groups..., n, point, ci_lo, ci_hi``: mean of non-null values and its interval.
+
+    Replicate sums are formed inside each task with NumPy (one row per group and
+    replicate leaves a task) and added up by Spark.
+    """
+    ship_package(df.sparkSession)
     groups = groups or []
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, key, F.col(value).cast("double").alias("x"))
-    reps = (
-        replicate_weights(vals, key, n_resamples, seed)
-        .groupBy(*groups, "rep")
-        .agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("stat"))
-    )
-    bounds = reps.groupBy(*groups).agg(*_percentiles("stat", ci)) if groups else reps.agg(*_percentiles("stat", ci))
-    point = vals.groupBy(*groups).agg(F.count("*").alias("n"), F.avg("x").alias("point"))
+    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(key).alias("__key"), F.col(value).cast("double").alias("__x"))
+    sums = _spread(vals).mapInPandas(_replicate_sums(groups, n_resamples, seed, None), _sums_schema(vals, groups))
+    reps = sums.groupBy(*groups, "rep").agg(F.try_divide(F.sum("swx"), F.sum("sw")).alias("stat"))
+    point = vals.groupBy(*groups).agg(F.count("*").alias("n"), F.avg("__x").alias("point"))
     if not groups:
-        point = vals.agg(F.count("*").alias("n"), F.avg("x").alias("point"))
-        return point.crossJoin(bounds).select("n", "point", "ci_lo", "ci_hi")
+        return point.crossJoin(reps.agg(*_percentiles("stat", ci))).select("n", "point", "ci_lo", "ci_hi")
+    bounds = reps.groupBy(*groups).agg(*_percentiles("stat", ci))
     return point.join(bounds, groups, "left").select(*groups, "n", "point", "ci_lo", "ci_hi")
 
 
@@ -98,16 +162,20 @@ def bootstrap_diff(
     df: DataFrame, value: str, in_a: Column, key: str, n_resamples: int = 2000, ci: float = 95, seed: int = 7,
 ) -> DataFrame:
     """``n_a, n_b, point, ci_lo, ci_hi`` for mean(a) - mean(b), resampled independently."""
-    vals = df.filter(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("x"), F.coalesce(in_a, F.lit(False)).alias("a"))
-    reps = replicate_weights(vals, key, n_resamples, seed).groupBy("rep").agg(
+    ship_package(df.sparkSession)
+    vals = df.filter(F.col(value).isNotNull()).select(
+        F.col(key).alias("__key"), F.col(value).cast("double").alias("__x"), F.coalesce(in_a, F.lit(False)).alias("a")
+    )
+    sums = _spread(vals).mapInPandas(_replicate_sums([], n_resamples, seed, "a"), _sums_schema(vals, ["a"]))
+    reps = sums.groupBy("rep").agg(
         (
-            F.sum(F.when(F.col("a"), F.col("w") * F.col("x"))) / F.sum(F.when(F.col("a"), F.col("w")))
-            - F.sum(F.when(~F.col("a"), F.col("w") * F.col("x"))) / F.sum(F.when(~F.col("a"), F.col("w")))
+            F.try_divide(F.sum(F.when(F.col("a"), F.col("swx"))), F.sum(F.when(F.col("a"), F.col("sw"))))
+            - F.try_divide(F.sum(F.when(~F.col("a"), F.col("swx"))), F.sum(F.when(~F.col("a"), F.col("sw"))))
         ).alias("stat")
     )
     point = vals.agg(
         F.count_if("a").alias("n_a"), F.count_if(~F.col("a")).alias("n_b"),
-        (F.avg(F.when(F.col("a"), F.col("x"))) - F.avg(F.when(~F.col("a"), F.col("x")))).alias("point"),
+        (F.avg(F.when(F.col("a"), F.col("__x"))) - F.avg(F.when(~F.col("a"), F.col("__x")))).alias("point"),
     )
     return point.crossJoin(reps.agg(*_percentiles("stat", ci))).select("n_a", "n_b", "point", "ci_lo", "ci_hi")
 

@@ -441,3 +441,16 @@ def findings_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from adlens.plans.findings import export_findings
 
     return export_findings(spark, enriched_frame(spark, data_dir), ensure_database(spark))
+
+
+def upsert_campaign_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all landed lines, in two load-time batches, into the current-state table."""
+    from adlens.sources.versions import merge_batch
+
+    db = ensure_database(spark)
+    raw = raw_frame(spark, data_dir)
+    cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
+    early = raw.filter(F.unix_micros("loaded_at") <= F.lit(cut))
+    late = raw.filter(F.unix_micros("loaded_at") > F.lit(cut))
+    merge_batch(spark, early, f"{db}.campaign_versions", f"{db}.campaign_current")
+    return merge_batch(spark, late, f"{db}.campaign_versions", f"{db}.campaign_current")

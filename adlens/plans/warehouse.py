@@ -109,14 +109,14 @@ def load_warehouse(
 
 
 def catalog_row_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Name, kind and row count of every stored table of ``database`` and every
-    warehouse view; an object that fails to count is reported with its error and the
+    """Name, kind and row count of the warehouse's stored tables and views; an object that fails to count is reported with its error and the
     others are still counted.  Ordered by name."""
     objects: list[tuple[str, str, str]] = []
     if spark.catalog.databaseExists(database):
-        for t in spark.catalog.listTables(database):
-            if not t.isTemporary:
-                objects.append((t.name, "table", f"{database}.{t.name}"))
+        stored = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
+        for name in (RAW_TABLE, CALENDAR_TABLE):
+            if name in stored:
+                objects.append((name, "table", f"{database}.{name}"))
     for name in VIEW_ORDER:
         if spark.catalog.tableExists(name):
             objects.append((name, "view", name))
