@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.features import FLAG_COLUMNS, validate_confounders
-from adlens.session import broadcast_if_small
+from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, validate_confounders
 
 
 def propensity_overlap(scored: DataFrame, n_bins: int = 60) -> DataFrame:
@@ -100,38 +99,87 @@ def forest_table(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _treatment_long(flags_and_cells: DataFrame, cells: list[str]) -> DataFrame:
-    parts = []
-    for name, flag in FLAG_COLUMNS.items():
-        cols = [F.lit(None).cast("boolean").alias(c) if (name == "festival_vs_not" and c == "in_festival_window") else F.col(c) for c in cells]
-        parts.append(flags_and_cells.select(F.lit(name).alias("treatment"), F.col(flag).alias("flag"), *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 POSITIVITY_CELLS = ["target_audience", "customer_segment", "language", "brand", "in_festival_window"]
 
 
-def positivity_check(study: DataFrame, flags: DataFrame) -> DataFrame:
-    """Cells of the categorical confounders with no treated or no control rows, per treatment."""
-    joined = study.select("record_id", *POSITIVITY_CELLS).join(flags, "record_id")
-    long = _treatment_long(joined, POSITIVITY_CELLS)
+def positivity_check(study: DataFrame) -> DataFrame:
+    """Cells of the categorical confounders with no treated or no control rows, per treatment.
+
+    Each study row is expanded to one row per treatment (the festival treatment leaves
+    its own window flag out of the cell), then a single partial aggregate counts both
+    arms of every cell; a hot cell collapses map-side before the shuffle.
+    """
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("treatment"), TREATMENTS[name].predicate().cast("int").alias("flag"),
+            *[(F.lit(None).cast("boolean") if name == "festival_vs_not" and c == "in_festival_window" else F.col(c)).alias(c)
+              for c in POSITIVITY_CELLS],
+        )
+        for name in FLAG_COLUMNS
+    ])
+    long = study.select(F.inline(rows))
     cells = long.groupBy("treatment", *POSITIVITY_CELLS).agg(
         F.count_if(F.col("flag") == 1).alias("n_treated"), F.count_if(F.col("flag") == 0).alias("n_control")
     )
     return cells.filter((F.col("n_treated") == 0) | (F.col("n_control") == 0))
 
 
-def preflight_checks(enriched: DataFrame, flags: DataFrame, confounders: list[str], min_n: int = 100) -> DataFrame:
-    """Refuse mediator confounders; then every treatment arm's size and the dropped rows."""
+def preflight_checks(enriched: DataFrame, confounders: list[str], min_n: int = 100) -> DataFrame:
+    """Refuse mediator confounders; then every treatment arm's size and the dropped rows.
+
+    The arm sizes and the count of enriched rows that are not study rows come from one
+    aggregate over the enriched rows, so no join between them is needed.
+    """
     validate_confounders(confounders)
-    spark = flags.sparkSession
-    long = _treatment_long(flags, [])
-    counts = long.groupBy("treatment", F.col("flag").alias("arm")).agg(F.count("*").alias("n"))
-    grid = spark.createDataFrame([(t, a) for t in FLAG_COLUMNS for a in (1, 0)], "treatment string, arm int")
-    dropped = enriched.select("record_id").join(flags.select("record_id"), "record_id", "left_anti").agg(F.count("*").alias("n_dropped"))
-    out = grid.join(broadcast_if_small(counts), ["treatment", "arm"], "left").crossJoin(dropped)
-    n = F.coalesce("n", F.lit(0)).cast("bigint")
-    return out.select("treatment", "arm", n.alias("n"), (n >= min_n).alias("ok"), "n_dropped")
+    keep = is_study_row()
+    aggs, rows = [F.count_if(~keep).alias("n_dropped")], []
+    for i, name in enumerate(FLAG_COLUMNS):
+        flag = TREATMENTS[name].predicate()
+        aggs += [F.count_if(keep & flag).alias(f"t{i}"), F.count_if(keep & ~flag).alias(f"c{i}")]
+        rows += [
+            F.struct(F.lit(name).alias("treatment"), F.lit(1).alias("arm"), F.col(f"t{i}").alias("n"), F.col("n_dropped")),
+            F.struct(F.lit(name).alias("treatment"), F.lit(0).alias("arm"), F.col(f"c{i}").alias("n"), F.col("n_dropped")),
+        ]
+    out = enriched.agg(*aggs).select(F.inline(F.array(*rows)))
+    n = F.col("n").cast("bigint")
+    return out.select("treatment", F.col("arm").cast("int").alias("arm"), n.alias("n"), (n >= min_n).alias("ok"),
+                      F.col("n_dropped").cast("bigint").alias("n_dropped"))
+
+
+def _positivity_sql() -> str:
+    from adlens.operators.features import study_sql
+
+    return study_sql("""
+SELECT treatment, target_audience, customer_segment, language, brand, in_festival_window,
+       count(*) FILTER (WHERE flag = 1) AS n_treated, count(*) FILTER (WHERE flag = 0) AS n_control
+FROM cells GROUP BY ALL
+HAVING count(*) FILTER (WHERE flag = 1) = 0 OR count(*) FILTER (WHERE flag = 0) = 0""", """
+cells AS (
+  SELECT 'influencer_vs_other' AS treatment, CAST(coalesce(campaign_type = 'Influencer', false) AS INTEGER) AS flag,
+         target_audience, customer_segment, language, brand, in_festival_window FROM study
+  UNION ALL
+  SELECT 'multi_vs_single', CAST(coalesce(channel_mode = 'multi', false) AS INTEGER),
+         target_audience, customer_segment, language, brand, in_festival_window FROM study
+  UNION ALL
+  SELECT 'festival_vs_not', CAST(coalesce(in_festival_window, false) AS INTEGER),
+         target_audience, customer_segment, language, brand, CAST(NULL AS BOOLEAN) FROM study
+)""")
+
+
+def _preflight_sql(min_n: int = 100) -> str:
+    from adlens.operators.features import study_sql
+
+    return study_sql(f"""
+SELECT g.treatment, g.arm, CAST(coalesce(c.n, 0) AS BIGINT) AS n, coalesce(c.n, 0) >= {min_n} AS ok,
+       (SELECT count(*) FROM enriched) - (SELECT count(*) FROM study) AS n_dropped
+FROM grid g LEFT JOIN counts c ON g.treatment = c.treatment AND g.arm = c.flag""", """
+grid AS (
+  SELECT * FROM (VALUES ('influencer_vs_other', 1), ('influencer_vs_other', 0), ('multi_vs_single', 1),
+                        ('multi_vs_single', 0), ('festival_vs_not', 1), ('festival_vs_not', 0)) AS v(treatment, arm)
+),
+counts AS (SELECT treatment, flag, count(*) AS n FROM arms GROUP BY ALL)""")
+
+
+# DuckDB statements of the pre-flight and positivity checks, used by the tests.
+POSITIVITY_CHECK_SQL = _positivity_sql()
+PREFLIGHT_CHECKS_SQL = _preflight_sql()

@@ -81,12 +81,17 @@ def with_log_cost(df: DataFrame) -> DataFrame:
     return df.withColumn("log_acq_cost", F.log1p("acquisition_cost"))
 
 
-def study_rows(enriched: DataFrame) -> DataFrame:
-    """Enriched rows with the outcome and every default confounder known, and cost >= 0."""
+def is_study_row() -> Column:
+    """True for enriched rows with the outcome and every default confounder known, and cost >= 0."""
     keep = F.col(OUTCOME).isNotNull() & (F.col("acquisition_cost") >= 0)
     for c in ["target_audience", "customer_segment", "language", "duration_days", "in_festival_window", "brand"]:
         keep = keep & F.col(c).isNotNull()
-    return with_log_cost(enriched.filter(keep))
+    return F.coalesce(keep, F.lit(False))
+
+
+def study_rows(enriched: DataFrame) -> DataFrame:
+    """Enriched rows with the outcome and every default confounder known, and cost >= 0."""
+    return with_log_cost(enriched.filter(is_study_row()))
 
 
 def treatment_flags(study: DataFrame) -> DataFrame:
@@ -183,3 +188,47 @@ def placebo_assign(df: DataFrame, seed: int, key: str = "record_id") -> DataFram
     numbered = global_row_number(ordered, ["__h", key])
     half = F.broadcast(df.agg(F.floor(F.count("*") / 2).alias("__half")))
     return numbered.crossJoin(half).select(key, (F.col("rn") <= F.col("__half")).cast("int").alias("t"))
+
+
+# DuckDB statements of the study rows and flags, used by the tests.
+STUDY_CTES = """,
+study AS (
+  SELECT *, ln(1 + acquisition_cost) AS log_acq_cost FROM enriched
+  WHERE conv_rate IS NOT NULL AND acquisition_cost >= 0 AND target_audience IS NOT NULL
+    AND customer_segment IS NOT NULL AND language IS NOT NULL AND duration_days IS NOT NULL
+    AND in_festival_window IS NOT NULL AND brand IS NOT NULL
+),
+flags AS (
+  SELECT record_id, conv_rate AS y,
+         CAST(coalesce(campaign_type = 'Influencer', false) AS INTEGER) AS t_influencer,
+         CAST(coalesce(channel_mode = 'multi', false) AS INTEGER) AS t_multi,
+         CAST(coalesce(in_festival_window, false) AS INTEGER) AS t_festival
+  FROM study
+),
+arms AS (
+  SELECT 'influencer_vs_other' AS treatment, y, t_influencer AS flag FROM flags
+  UNION ALL SELECT 'multi_vs_single', y, t_multi FROM flags
+  UNION ALL SELECT 'festival_vs_not', y, t_festival FROM flags
+)"""
+
+
+def study_sql(select: str, ctes: str = "") -> str:
+    """``select`` preceded by the enriched rows, the ``study``, ``flags`` and ``arms`` views
+    and any further views in ``ctes``."""
+    from adlens.operators.enrich import ENRICHED_CTES
+
+    return ENRICHED_CTES + STUDY_CTES + (",\n" + ctes.strip() if ctes else "") + "\n" + select.strip()
+
+
+TREATMENT_FLAGS_SQL = study_sql("SELECT * FROM flags")
+
+STANDARDIZE_FEATURES_SQL = study_sql("""
+SELECT record_id,
+       CASE WHEN s_d > 0 THEN (duration_days - m_d) / s_d ELSE 0.0 END AS z_duration_days,
+       CASE WHEN s_c > 0 THEN (log_acq_cost - m_c) / s_c ELSE 0.0 END AS z_log_acq_cost
+FROM study, moments""", """
+moments AS (
+  SELECT avg(duration_days) AS m_d, stddev_pop(duration_days) AS s_d,
+         avg(log_acq_cost) AS m_c, stddev_pop(log_acq_cost) AS s_c
+  FROM study
+)""")

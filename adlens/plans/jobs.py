@@ -254,14 +254,11 @@ def treatment_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preflight_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_frame(spark, data_dir)
-    flags = features.treatment_flags(features.study_rows(enriched))
-    return diagnostics.preflight_checks(enriched, flags, features.DEFAULT_CONFOUNDERS)
+    return diagnostics.preflight_checks(enriched_frame(spark, data_dir), features.DEFAULT_CONFOUNDERS)
 
 
 def positivity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = study_frame(spark, data_dir)
-    return diagnostics.positivity_check(study, features.treatment_flags(study))
+    return diagnostics.positivity_check(study_frame(spark, data_dir))
 
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,8 +100,7 @@ def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 10
     Returns the summary (``treatment, pos, ...``) and the scored table per treatment.
     """
     study = cut_lineage(features.study_rows(enriched))
-    flags = features.treatment_flags(study)
-    diagnostics.preflight_checks(enriched, flags, DEFAULT_CONFOUNDERS, min_n).collect()
+    diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n).collect()
     summary, scored = None, {}
     for name, treatment in TREATMENTS.items():
         run = cross_fit_treatment(study, treatment.predicate(), treatment.confounders(), k, seed, name=name)
@@ -143,34 +142,60 @@ def placebo_test(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int = 7
     return rows
 
 
-def naive_by_treatment(flags: DataFrame) -> DataFrame:
-    """Naive difference of each pre-specified treatment from the flags table."""
-    parts = []
-    for name, flag in FLAG_COLUMNS.items():
+def arm_means(flags: DataFrame) -> DataFrame:
+    """``treatment, mean_t, mean_c, n_t, n_c`` of every pre-specified treatment.
+
+    One aggregate over the flags table computes all arms at once (a partial aggregate,
+    so the scan happens once whatever the number of treatments); ``inline`` then turns
+    the single wide row into one row per treatment.
+    """
+    aggs, rows = [], []
+    for i, (name, flag) in enumerate(FLAG_COLUMNS.items()):
         f = F.col(flag)
-        parts.append(flags.agg(
-            F.lit(name).alias("treatment"), F.lit("Naive diff").alias("method"), F.lit("naive").alias("estimand"),
-            (F.avg(F.when(f == 1, F.col("y"))) - F.avg(F.when(f == 0, F.col("y")))).alias("estimate"),
-            F.lit(None).cast("double").alias("ci_lo"), F.lit(None).cast("double").alias("ci_hi"),
-            F.count_if(f == 1).alias("n_t"), F.count_if(f == 0).alias("n_c"),
+        aggs += [
+            F.avg(F.when(f == 1, F.col("y"))).alias(f"mt{i}"), F.avg(F.when(f == 0, F.col("y"))).alias(f"mc{i}"),
+            F.count_if(f == 1).alias(f"nt{i}"), F.count_if(f == 0).alias(f"nc{i}"),
+        ]
+        rows.append(F.struct(
+            F.lit(name).alias("treatment"), F.col(f"mt{i}").alias("mean_t"), F.col(f"mc{i}").alias("mean_c"),
+            F.col(f"nt{i}").alias("n_t"), F.col(f"nc{i}").alias("n_c"),
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return flags.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def naive_by_treatment(flags: DataFrame) -> DataFrame:
+    """Naive difference of each pre-specified treatment from the flags table."""
+    return arm_means(flags).select(
+        "treatment", F.lit("Naive diff").alias("method"), F.lit("naive").alias("estimand"),
+        (F.col("mean_t") - F.col("mean_c")).alias("estimate"),
+        F.lit(None).cast("double").alias("ci_lo"), F.lit(None).cast("double").alias("ci_hi"), "n_t", "n_c",
+    )
 
 
 def e_values(flags: DataFrame) -> DataFrame:
     """E-value of each treatment from the naive risk-ratio proxy of conversion rates."""
-    parts = []
-    for name, flag in FLAG_COLUMNS.items():
-        f = F.col(flag)
-        means = flags.agg(
-            F.avg(F.when(f == 1, F.col("y"))).alias("mean_t"), F.avg(F.when(f == 0, F.col("y"))).alias("mean_c")
-        )
-        rr, ev = estimators.e_value_columns(F.col("mean_t"), F.col("mean_c"))
-        parts.append(means.select(F.lit(name).alias("treatment"), "mean_t", "mean_c", rr.alias("rr"), ev.alias("e_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    means = arm_means(flags)
+    rr, ev = estimators.e_value_columns(F.col("mean_t"), F.col("mean_c"))
+    return means.select("treatment", "mean_t", "mean_c", rr.alias("rr"), ev.alias("e_value"))
+
+
+# DuckDB statements of the naive comparisons, used by the tests.
+NAIVE_DIFF_SQL = features.study_sql("""
+SELECT treatment, 'Naive diff' AS method, 'naive' AS estimand,
+       avg(y) FILTER (WHERE flag = 1) - avg(y) FILTER (WHERE flag = 0) AS estimate,
+       CAST(NULL AS DOUBLE) AS ci_lo, CAST(NULL AS DOUBLE) AS ci_hi,
+       count(*) FILTER (WHERE flag = 1) AS n_t, count(*) FILTER (WHERE flag = 0) AS n_c
+FROM arms GROUP BY treatment""")
+
+E_VALUE_SQL = features.study_sql("""
+SELECT treatment, mean_t, mean_c, rr, rr + sqrt(rr * (rr - 1)) AS e_value
+FROM (
+  SELECT treatment, mean_t, mean_c,
+         CASE WHEN mean_t > 0 AND mean_c IS NOT NULL
+              THEN greatest(mean_t / greatest(mean_c, 1e-9), greatest(mean_c, 1e-9) / mean_t) END AS rr
+  FROM means
+)""", """
+means AS (
+  SELECT treatment, avg(y) FILTER (WHERE flag = 1) AS mean_t, avg(y) FILTER (WHERE flag = 0) AS mean_c
+  FROM arms GROUP BY treatment
+)""")
