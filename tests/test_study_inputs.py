@@ -13,6 +13,7 @@ CASES = [
     ("positivity_check_job", diagnostics.POSITIVITY_CHECK_SQL),
     ("preflight_checks_job", diagnostics.PREFLIGHT_CHECKS_SQL),
     ("pearson_matrix_job", correlation.PEARSON_MATRIX_SQL),
+    ("spearman_matrix_job", correlation.SPEARMAN_MATRIX_SQL),
 ]
 
 
