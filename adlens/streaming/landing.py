@@ -26,6 +26,7 @@ from adlens.operators import quality
 from adlens.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_days
 from adlens.operators.enrich import enrich_campaigns
 from adlens.operators.staging import stage_campaigns
+from adlens.session import broadcast_if_small
 from adlens.sources.tables import LANDING_SCHEMA, RAW_COLUMNS
 
 
@@ -74,13 +75,24 @@ def _prior(spark: SparkSession, folder: str, batch_id: int, columns: list[str])
     return prior.filter(F.col("batch_id") < batch_id).select(*columns)
 
 
+def _unseen(fresh: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``fresh`` whose keys are not in ``seen``.
+
+    The stored keys of earlier batches grow with the stream while a batch stays small,
+    so the earlier keys are first narrowed to this batch's keys by a semi-join against
+    the batch's keys (broadcast after a size check); only those hits meet the batch.
+    """
+    if seen is None:
+        return fresh
+    hits = seen.join(broadcast_if_small(fresh.select(*keys).distinct()), keys, "left_semi")
+    return fresh.join(hits, keys, "left_anti")
+
+
 def _new_lines(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     """Lines of this batch whose id did not appear in an earlier batch; stored per batch."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["record_id"])
-    seen = _prior(spark, f"{state_dir}/lines", batch_id, ["record_id"])
-    if seen is not None:
-        fresh = fresh.join(seen, "record_id", "left_anti")
+    fresh = _unseen(fresh, _prior(spark, f"{state_dir}/lines", batch_id, ["record_id"]), ["record_id"])
     fresh.write.mode("overwrite").parquet(f"{state_dir}/lines/batch_id={batch_id}")
     return spark.read.parquet(f"{state_dir}/lines/batch_id={batch_id}")
 
@@ -93,9 +105,7 @@ def _counters_batch(registry: DataFrame, state_dir: str):
         new = _new_lines(batch, batch_id, state_dir)
         staged = stage_campaigns(_to_raw(new))
         ids = staged.filter(F.col("campaign_id").isNotNull()).select("brand", "campaign_id").distinct()
-        seen_ids = _prior(spark, f"{state_dir}/ids", batch_id, ["brand", "campaign_id"])
-        if seen_ids is not None:
-            ids = ids.join(seen_ids, ["brand", "campaign_id"], "left_anti")
+        ids = _unseen(ids, _prior(spark, f"{state_dir}/ids", batch_id, ["brand", "campaign_id"]), ["brand", "campaign_id"])
         ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch_id={batch_id}")
         new_ids = spark.read.parquet(f"{state_dir}/ids/batch_id={batch_id}").groupBy("brand").agg(F.count("*").alias("new_ids"))
         rules = quality.funnel_rules()
