@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,28 +70,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``adlens`` importable in the Python workers of this application.
 
     Pandas UDFs and ``mapInPandas`` functions of this package run in worker processes
-    that may not have it on their path, so the package is zipped once per application
-    into the shared folder and added with ``addPyFile``.
+    that may not have it on their path.  The package is zipped once per application on
+    the driver, and ``addPyFile`` hands the archive to every executor, so this works
+    with any kind of shared storage.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_root = os.path.dirname(os.path.abspath(__file__))
-    folder = scratch_path(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise RuntimeError("ship_package writes the archive through the local file system; use a mounted shared folder")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "adlens.zip")
+    pkg_root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="adlens-")).resolve() / "adlens.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, _, files in os.walk(pkg_root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.join("adlens", os.path.relpath(full, pkg_root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+        for source in sorted(pkg_root.rglob("*.py")):
+            zf.write(source, Path("adlens") / source.relative_to(pkg_root))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
