@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, mixing, quality, sharding, simhash
+from adlens.llm import decontamination, fingerprints, licenses, mixing, pages, quality, secrets, sharding, simhash
 from adlens.session import cut_lineage
 
 
@@ -59,3 +59,25 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(measured, model, ["doc_id"]).select(
         "doc_id", (_crc_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
     )
+
+
+def extract_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+
+
+def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"), keep=["doc_id", "source"])
+
+
+def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in the documents with its place and probability."""
+    model = secrets.train(secrets.labelled_findings(spark))
+    return secrets.find_secrets(_table(spark, data_dir, "documents"), model, keep=["doc_id", "source"])
+
+
+def fingerprint_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a copy with an edited tail, and how alike they are."""
+    texts = fingerprints.with_next_text(_table(spark, data_dir, "documents"))
+    return fingerprints.compare_fingerprints(fingerprints.with_edited_tail(texts))
