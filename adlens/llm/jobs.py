@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, fingerprints, licenses, mixing, pages, quality, secrets, sharding, simhash
+from adlens.llm import decontamination, fingerprints, licenses, mixing, pages, quality, scoring, secrets, sharding, simhash
 from adlens.session import cut_lineage
 
 
@@ -46,6 +46,14 @@ def decontaminate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def score_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document by a language model that six sevenths of them train."""
+    scored = scoring.score_texts(_table(spark, data_dir, "documents"), _crc_remainder(7) != 2)
+    return scored.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "code_length"
+    )
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near copies."""
     grouped = simhash.group_documents(_table(spark, data_dir, "documents"))

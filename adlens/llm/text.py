@@ -54,18 +54,19 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        lengths = self.ends - self.starts
-        if not len(lengths):
+        if not len(self.starts):
             return np.empty(0, np.uint64)
-        powers = np.full(int(lengths.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
+        gap = np.diff(self.starts, append=len(self.data))
+        powers = np.full(int(gap.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
-        offset = np.arange(len(self.data), dtype=np.int64)
-        gap = np.diff(self.starts, append=len(self.data))
+        # What stands before the first word belongs to none.
+        offset = np.arange(self.starts[0], len(self.data), dtype=np.int64)
         offset -= np.repeat(self.starts, gap)
+        data = self.data[self.starts[0] :]
         # The separator after a word adds a constant of its length, which tells nothing new.
-        terms = np.where(self.data == SPACE, 0, self.data.astype(np.uint64) + np.uint64(1)) * powers[offset]
-        h = np.add.reduceat(terms, self.starts)
+        terms = np.where(data == SPACE, 0, data.astype(np.uint64) + np.uint64(1)) * powers[offset]
+        h = np.add.reduceat(terms, self.starts - self.starts[0])
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
