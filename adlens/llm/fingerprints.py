@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 8
 PIECE_CHARACTERS = 16
+#: Paragraphs below this length are cut into finer pieces, so that a small edit leaves most of them.
+SHORT_PARAGRAPH, SHORT_PIECE_CHARACTERS = 64, 4
 _FIRST_ID = -(2**63)
 
 
@@ -22,9 +24,14 @@ def merkle_tree(text: Column) -> Column:
     Null counts as the empty text, which is one empty paragraph.  Line ends belong to the
     paragraph that they close.
     """
-    pieces = lambda p: F.transform(F.regexp_extract_all(p, F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), F.lit(0)), lambda piece: F.xxhash64(piece))
+    cut = lambda p, size: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    short = lambda p: F.char_length(p) < SHORT_PARAGRAPH
+    width = lambda p: F.when(short(p), SHORT_PIECE_CHARACTERS).otherwise(PIECE_CHARACTERS)
+    pieces = lambda p: F.transform(
+        F.when(short(p), cut(p, SHORT_PIECE_CHARACTERS)).otherwise(cut(p, PIECE_CHARACTERS)), lambda piece: F.xxhash64(piece)
+    )
     paragraphs = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "(?<=\n)"), lambda p: F.struct(F.sha2(p, 256).alias("digest"), pieces(p).alias("pieces"))
+        F.split(F.coalesce(text, F.lit("")), "(?<=\n)"), lambda p: F.struct(F.sha2(p, 256).alias("digest"), pieces(p).alias("pieces"), width(p).alias("width"))
     )
     return F.transform(F.array(paragraphs), _with_parents)[0]
 
@@ -44,12 +51,13 @@ def changed_sections(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """1 for equal roots, else the share of pieces that stand unchanged at their place, below 1."""
-    count = lambda paragraphs: F.aggregate(paragraphs, F.lit(0), lambda n, p: n + F.size(p["pieces"]))
-    same_pieces = lambda p, q: F.size(F.filter(F.zip_with(p["pieces"], q["pieces"], lambda x, y: x == y), lambda same: same))
+    """1 for equal roots, else the share of text in pieces that stand unchanged at their place, below 1."""
+    extent = lambda p: F.size(p["pieces"]) * p["width"]
+    count = lambda paragraphs: F.aggregate(paragraphs, F.lit(0), lambda n, p: n + extent(p))
+    same_pieces = lambda p, q: F.size(F.filter(F.zip_with(p["pieces"], q["pieces"], lambda x, y: x == y), lambda same: same)) * p["width"]
     common = F.zip_with(
         a["paragraphs"], b["paragraphs"],
-        lambda p, q: F.when(p.isNull() | q.isNull(), 0).when(p["digest"] == q["digest"], F.size(p["pieces"])).otherwise(same_pieces(p, q)),
+        lambda p, q: F.when(p.isNull() | q.isNull(), 0).when(p["digest"] == q["digest"], extent(p)).otherwise(same_pieces(p, q)),
     )
     total = F.greatest(count(a["paragraphs"]), count(b["paragraphs"]), F.lit(1))
     return F.when(a["root"] == b["root"], 1.0).otherwise(F.aggregate(common, F.lit(0), lambda n, x: n + x) / total)

@@ -94,6 +94,8 @@ def labelled_findings(spark: SparkSession, n: int = LABELLED_FINDINGS) -> DataFr
     parts = KNOWN_WORDS.split("|") + ["er", "he", "an", "re", "on", "st", "in", "ou", "ha", "ed", "en", "es"]
     run = lambda characters, size: "".join(rng.choice(characters) for _ in range(size))
     compound = lambda mark: mark.join(rng.choice(parts) for _ in range(rng.randint(5, 10)))
+    syllable = lambda: rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiou") + rng.choice(["", "", "n", "r", "s", "t", "ch", "pf"])
+    invented_word = lambda: "".join(syllable() for _ in range(rng.randint(8, 12)))
     base64 = string.ascii_letters + string.digits + "+/_-"
     keys = [
         lambda: run("0123456789abcdef", rng.choice([32, 40, 64])), lambda: run(base64, rng.randint(20, 48)),
@@ -101,7 +103,7 @@ def labelled_findings(spark: SparkSession, n: int = LABELLED_FINDINGS) -> DataFr
         lambda: "AKIA" + run(string.ascii_uppercase + string.digits, 16),
     ]
     harmless = [
-        lambda: compound(""), lambda: compound("").capitalize(), lambda: compound("").upper(), lambda: "/" + compound("/"), lambda: compound("-") + ".html",
+        lambda: compound(""), lambda: compound("").capitalize(), lambda: compound("").upper(), invented_word, lambda: invented_word().capitalize(), lambda: "/" + compound("/"), lambda: compound("-") + ".html",
         lambda: run(string.digits, 16), lambda: rng.choice("x-_0") * rng.randint(16, 60), lambda: "YOUR_" + compound("_").upper(), lambda: compound("_"),
     ]
     rows = []

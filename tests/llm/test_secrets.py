@@ -29,7 +29,7 @@ def test_secrets_and_lookalikes(spark, model):
     ]
     df = spark.createDataFrame([(i, t, "clash") for i, t in docs], DOCUMENTS)
     got = secrets.find_secrets(df, model).collect()
-    assert sorted((r.doc_id, r.secret) for r in got) == [(1, hex_key), (1, hex_key), (2, other), (2, hex_key)]
+    assert sorted((r.doc_id, r.secret) for r in got) == [(1, hex_key), (1, hex_key), (2, hex_key), (2, other)]
     texts = dict(docs)
     for r in got:
         assert texts[r.doc_id][r.position :].startswith(r.secret)
