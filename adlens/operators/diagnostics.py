@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, validate_confounders
+from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, require_fit_confounders
 
 
 def propensity_overlap(scored: DataFrame, n_bins: int = 60) -> DataFrame:
@@ -130,7 +130,7 @@ def preflight_checks(enriched: DataFrame, confounders: list[str], min_n: int = 1
     The arm sizes and the count of enriched rows that are not study rows come from one
     aggregate over the enriched rows, so no join between them is needed.
     """
-    validate_confounders(confounders)
+    require_fit_confounders(confounders)
     keep = is_study_row()
     aggs, rows = [F.count_if(~keep).alias("n_dropped")], []
     for i, name in enumerate(FLAG_COLUMNS):

@@ -9,7 +9,7 @@ not depend on partitioning or row order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -68,11 +68,17 @@ TREATMENTS = {
 FLAG_COLUMNS = {"influencer_vs_other": "t_influencer", "multi_vs_single": "t_multi", "festival_vs_not": "t_festival"}
 
 
-def validate_confounders(confounders: list[str], outcome: str = OUTCOME) -> None:
-    """Refuse mediators and the outcome as confounders, before any model is fitted."""
-    leaks = [c for c in confounders if c in FORBIDDEN_MEDIATORS or c == outcome]
-    if leaks:
-        raise ValueError(f"mediators or the outcome in the confounder list: {leaks}; effects adjusted for them are biased")
+def unfit_confounders(names: Iterable[str], outcome: str = OUTCOME) -> dict[str, str]:
+    """The columns among ``names`` that no model may adjust for, each with the reason."""
+    reasons = {column: "the treatment acts through it" for column in FORBIDDEN_MEDIATORS}
+    reasons[outcome] = "it is what the study measures"
+    return {name: reasons[name] for name in names if name in reasons}
+
+
+def require_fit_confounders(names: Iterable[str], outcome: str = OUTCOME) -> None:
+    """Raise ``ValueError`` with every unfit column and its reason; called before any fit."""
+    if unfit := unfit_confounders(names, outcome):
+        raise ValueError("not usable as confounders: " + "; ".join(f"{name} ({reason})" for name, reason in unfit.items()))
 
 
 def with_log_cost(df: DataFrame) -> DataFrame:

@@ -20,7 +20,11 @@ def cross_fit_with_learners(
     study: DataFrame, flag: Column, confounders: list[str], classifier, regressor,
     k: int = 5, seed: int = 7, clip: tuple[float, float] = (0.01, 0.99),
 ) -> DataFrame:
-    """``record_id, t, y, fold, e_hat, mu0, mu1`` scored by the caller's learners."""
+    """``record_id, t, y, fold, e_hat, mu0, mu1`` scored by the caller's learners.
+
+    Refuses mediators and the outcome as confounders, like the default models.
+    """
+    features.require_fit_confounders(confounders)
     spec = features.build_features(study, confounders)
     rows = features.feature_vectors(spec, ["record_id"])
     labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from adlens.operators import estimators, features
 from adlens.operators.matching import nearest_match
 from adlens.plans import study as studies
-from adlens.session import cut_lineage
+from adlens.session import cut_lineage, overwrite_partitions
 
 
 def _write(spark: SparkSession, table: str, rows: DataFrame) -> None:
     if not spark.catalog.tableExists(table):
         rows.write.partitionBy("treatment").format("parquet").saveAsTable(table)
         return
-    cols = [f.name for f in spark.table(table).schema.fields]
-    rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    overwrite_partitions(rows, table)
 
 
 def export_findings(

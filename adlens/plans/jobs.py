@@ -7,6 +7,8 @@ jobs that store tables write them under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +74,13 @@ def catalog_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_brand_export_job(spark: SparkSession, data_dir: str, brand: str | None = None) -> DataFrame:
-    """Reload one brand (default: the first registered brand by name) into the stored
-    raw table, loading the table first if it does not exist yet."""
+    """Load the raw table from ``data_dir``, then reload one brand's export into it.
+
+    The brand is the first registered one by name unless another is given.
+    """
     i = Inputs.read(spark, data_dir)
     table = f"{ensure_database(spark)}.{RAW_TABLE}"
-    if not spark.catalog.tableExists(table):
-        ingest_brand_files_job(spark, data_dir)
+    ingest_brand_files_job(spark, data_dir)
     if brand is None:
         brand = i.registry.agg({"brand": "min"}).first()[0]
     return ingest.reload_brand_export(spark, i.landing, i.registry, table, brand)
@@ -217,7 +220,7 @@ def games_howell_job(spark: SparkSession, data_dir: str) -> DataFrame:
 from adlens.operators import bootstrap, diagnostics, estimators, features
 from adlens.operators.matching import caliper_match, nearest_match
 from adlens.plans import study as studies
-from adlens.session import cut_lineage, shared_dir
+from adlens.session import cut_lineage, overwrite_partitions, shared_dir
 
 
 def bootstrap_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,8 +420,7 @@ def _write_scores(spark: SparkSession, db: str, scored: dict[str, DataFrame]) ->
         if not spark.catalog.tableExists(table):
             rows.write.partitionBy("treatment").format("parquet").saveAsTable(table)
         else:
-            cols = [f.name for f in spark.table(table).schema.fields]
-            rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+            overwrite_partitions(rows, table)
 
 
 def nuisance_scores_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +443,10 @@ def findings_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_campaign_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all landed lines, in two load-time batches, into the current-state table."""
+    """Merge all landed lines, in two load-time batches, into the current-state table.
+
+    Each ``data_dir`` has its own stored versions, so campaigns of different inputs never mix.
+    """
     from adlens.sources.versions import merge_batch
 
     db = ensure_database(spark)
@@ -449,5 +454,7 @@ def upsert_campaign_versions_job(spark: SparkSession, data_dir: str) -> DataFram
     cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
     early = raw.filter(F.unix_micros("loaded_at") <= F.lit(cut))
     late = raw.filter(F.unix_micros("loaded_at") > F.lit(cut))
-    merge_batch(spark, early, f"{db}.campaign_versions", f"{db}.campaign_current")
-    return merge_batch(spark, late, f"{db}.campaign_versions", f"{db}.campaign_current")
+    origin = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    tables = f"{db}.campaign_versions_{origin}", f"{db}.campaign_current_{origin}"
+    merge_batch(spark, early, *tables)
+    return merge_batch(spark, late, *tables)

@@ -80,7 +80,7 @@ def cross_fit_treatment(
     clip: tuple[float, float] | None = (0.01, 0.99), name: str = "custom",
 ) -> StudyRun:
     """Cross-fit the default learners for one treatment on the study rows."""
-    features.validate_confounders(confounders)
+    features.require_fit_confounders(confounders)
     spec = features.build_features(study, confounders)
     rows = features.feature_vectors(spec, ["record_id"])
     labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))

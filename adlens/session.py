@@ -63,6 +63,22 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for, and no others.
+
+    ``insertInto`` takes the overwrite mode from the session alone, so it is set for this
+    write and then put back.
+    """
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    spark.catalog.refreshTable(table)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import parse_day_first
-from adlens.session import broadcast_if_small, cut_lineage
+from adlens.session import broadcast_if_small, cut_lineage, overwrite_partitions
 from adlens.sources.tables import RAW_COLUMNS
 
 
@@ -79,10 +79,6 @@ def write_raw_table(raw: DataFrame, table: str) -> None:
     raw.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(table)
 
 
-def _table_order(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    return df.select(*[f.name for f in spark.table(table).schema.fields])
-
-
 def reload_brand_export(
     spark: SparkSession, landing: DataFrame, registry: DataFrame, table: str, brand: str
 ) -> DataFrame:
@@ -99,13 +95,7 @@ def reload_brand_export(
     fresh = cut_lineage(fresh)
     if fresh.limit(1).count() == 0:
         raise MissingBrandExport(f"brand {brand!r} has no landed lines")
-    (
-        _table_order(spark, table, fresh)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
-    spark.catalog.refreshTable(table)
+    overwrite_partitions(fresh, table)
     return spark.table(table).select(*RAW_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.session import cut_lineage
+from adlens.session import cut_lineage, overwrite_partitions
 from adlens.sources.tables import RAW_COLUMNS
 
 
@@ -37,9 +37,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, versions_table: str, curr
         brands = batch.select("brand").distinct()
         stored = spark.table(versions_table).join(F.broadcast(brands), "brand", "left_semi").select(*RAW_COLUMNS)
         merged = cut_lineage(stored.unionByName(batch).dropDuplicates(["record_id"]))
-        cols = [f.name for f in spark.table(versions_table).schema.fields]
-        merged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(versions_table)
-        spark.catalog.refreshTable(versions_table)
+        overwrite_partitions(merged, versions_table)
     else:
         batch.dropDuplicates(["record_id"]).write.partitionBy("brand").format("parquet").saveAsTable(versions_table)
         brands = None
@@ -48,9 +46,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, versions_table: str, curr
         affected = affected.join(F.broadcast(brands), "brand", "left_semi")
     current = cut_lineage(current_versions(affected.select(*RAW_COLUMNS)))
     if spark.catalog.tableExists(current_table):
-        cols = [f.name for f in spark.table(current_table).schema.fields]
-        current.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(current_table)
-        spark.catalog.refreshTable(current_table)
+        overwrite_partitions(current, current_table)
     else:
         current.write.partitionBy("brand").format("parquet").saveAsTable(current_table)
     return spark.table(current_table).select(*RAW_COLUMNS, "n_versions")

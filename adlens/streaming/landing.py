@@ -108,11 +108,10 @@ def _counters_batch(registry: DataFrame, state_dir: str):
         ids = _unseen(ids, _prior(spark, f"{state_dir}/ids", batch_id, ["brand", "campaign_id"]), ["brand", "campaign_id"])
         ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch_id={batch_id}")
         new_ids = spark.read.parquet(f"{state_dir}/ids/batch_id={batch_id}").groupBy("brand").agg(F.count("*").alias("new_ids"))
-        rules = quality.funnel_rules()
-        clean = ~F.greatest(*[F.coalesce(r, F.lit(False)) for _, r in rules + [quality.id_rule()]])
+        clean = ~F.greatest(*[F.coalesce(r, F.lit(False)) for _, r in quality.funnel_rules() + [quality.id_rule()]])
         checks = staged.groupBy("brand").agg(
             F.count("*").alias("lines"),
-            *[F.count_if(F.coalesce(r, F.lit(False))).alias(c) for c, r in rules],
+            *[count.alias(name) for name, count in quality.rule_counts()],
             F.count_if(clean).alias("clean_lines"),
         )
         delta = landed.join(checks, "brand", "full").join(new_ids, "brand", "left").na.fill(0)
@@ -127,10 +126,10 @@ def quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     d = spark.read.parquet(f"{state_dir}/counters")
     s = d.groupBy("brand").agg(
         F.sum("landed_rows").alias("landed_rows"), F.sum("lines").alias("lines"),
-        *[F.sum(c).alias(c) for c, _ in quality.funnel_rules()],
+        *[F.sum(c).alias(c) for c, _ in quality.rule_counts()],
         F.sum("dup_inc").alias("duplicate_ids"), F.sum("clean_lines").alias("clean_lines"),
     )
-    cols = [c for c, _ in quality.funnel_rules()]
+    cols = [c for c, _ in quality.rule_counts()]
     return s.select(
         "brand", F.col("landed_rows").cast("bigint").alias("landed_rows"), F.col("lines").cast("bigint").alias("lines"),
         (F.col("landed_rows") - F.col("lines")).cast("bigint").alias("redelivered"),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.plans import jobs
+
 TABLES = ["campaign_landing", "brand_registry", "calendar_events"]
 
 
@@ -21,6 +23,19 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+_CAMPAIGNS: dict[str, tuple] = {}
+
+
+def duck_with_campaigns(spark, data_dir: str) -> duckdb.DuckDBPyConnection:
+    """Also offers the staged and enriched campaigns, whose own tests use worked rows."""
+    con = duck(data_dir)
+    if data_dir not in _CAMPAIGNS:
+        _CAMPAIGNS[data_dir] = jobs.staged_frame(spark, data_dir).toArrow(), jobs.enriched_frame(spark, data_dir).toArrow()
+    for view, rows in zip(["staged_campaigns", "enriched_campaigns"], _CAMPAIGNS[data_dir]):
+        con.register(view, rows)
+    return con
+
+
 def _norm(v, places: int):
     if v is None:
         return None
@@ -66,6 +81,8 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, places: int = 8) -> list
 
 
 def assert_same(df: DataFrame, con, sql: str, places: int = 8) -> None:
+    names = [d[0] for d in con.execute(sql).description]
+    assert df.columns == names, f"columns differ: spark {df.columns} vs duckdb {names}"
     got, want = spark_rows(df, places), duck_rows(con, sql, places)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for g, w in zip(got, want):

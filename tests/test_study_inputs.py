@@ -3,7 +3,7 @@ import pytest
 from adlens.operators import correlation, diagnostics, features
 from adlens.plans import jobs
 from adlens.plans import study as studies
-from tests.support import assert_same, duck
+from tests.support import assert_same, duck_with_campaigns
 
 CASES = [
     ("treatment_flags_job", features.TREATMENT_FLAGS_SQL),
@@ -21,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(getattr(jobs, job)(spark, data_dir), duck(data_dir), sql)
+    assert_same(getattr(jobs, job)(spark, data_dir), duck_with_campaigns(spark, data_dir), sql)
 
 
 @pytest.mark.parametrize("bad", ["roi_reported", "conv_rate", "clicks"])

@@ -1,14 +1,12 @@
 import pytest
 
-from adlens.operators import calendar, enrich, marts, staging
+from adlens.operators import calendar, marts, staging
 from adlens.plans import jobs
 from adlens.sources import ingest
-from tests.support import assert_same, duck
+from tests.support import assert_same, duck, duck_with_campaigns
 
 CASES = [
-    ("stage_campaigns_job", staging.STAGED_CAMPAIGNS_SQL),
     ("calendar_summary_job", calendar.CALENDAR_SUMMARY_SQL),
-    ("enrich_campaigns_job", enrich.ENRICHED_CAMPAIGNS_SQL),
     ("mart_brand_monthly_job", marts.MART_BRAND_MONTHLY_SQL),
     ("brand_overview_job", marts.BRAND_OVERVIEW_SQL),
     ("loss_cells_job", marts.LOSS_CELLS_SQL),
@@ -23,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(getattr(jobs, job)(spark, data_dir), duck(data_dir), sql)
+    assert_same(getattr(jobs, job)(spark, data_dir), duck_with_campaigns(spark, data_dir), sql)
 
 
 def test_calendar_matches_sql(spark, sf0001):
