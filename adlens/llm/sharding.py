@@ -83,8 +83,9 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, max_rounds: int = MAX_R
     """
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    shared = rows.groupBy("link").count().filter("link is not null and count > 1")
-    linked = propagate(rows.join(shared, "link", "left_semi"), quotas, max_rounds)
+    # Stored apart from its count, so that a link of very many rows is no single task's work.
+    shared = cut_lineage(rows.groupBy("link").count().filter("link is not null and count > 1").select("link"))
+    linked = propagate(rows.join(broadcast_if_small(shared), "link", "left_semi"), quotas, max_rounds)
     gaps = [max(0, q - n) for q, n in zip(quotas, _per_shard(linked, shards))]
     upper = [g / max(1, sum(gaps)) for g in accumulate(gaps)]
     filler = F.least(_interval(_uniform("row"), upper), F.lit(shards - 1))
