@@ -3,9 +3,8 @@
 All folds are fitted together from sufficient statistics.  Each pass over the persisted
 feature frame runs ``mapInPandas``: a partition computes, with NumPy, its contribution
 to every fold's training statistics (a row contributes to the models of all folds but
-its own), emits them as ``(model, index, value)`` rows, and Spark sums those per index
-on the executors.  Only O(k p^2) numbers reach the driver, where the p x p systems are
-solved.  Scoring is another ``mapInPandas`` projection with each fold's coefficients.
+its own) and emits one array per model, which Spark adds up in two stages on the
+executors.  Only O(k p^2) numbers reach the driver, where the p x p systems are solved.  Scoring is another ``mapInPandas`` projection with each fold's coefficients.
 
 - Propensity: minimise ``sum(log loss) + ||w||^2 / (2 C)`` with an unpenalised
   intercept, by Newton's method (one pass per step).
@@ -26,7 +25,9 @@ from pyspark.sql import functions as F
 
 from adlens.session import cut_lineage, ship_package
 
-STATS_SCHEMA = "model int, idx int, v double"
+STATS_SCHEMA = "model int, v array<double>"
+#: Groups in which the partitions' arrays are added up before the groups' sums are.
+SUM_GROUPS = 64
 
 
 def _design(pdf: pd.DataFrame, p: int) -> np.ndarray:
@@ -35,15 +36,16 @@ def _design(pdf: pd.DataFrame, p: int) -> np.ndarray:
 
 
 def _emit(model: int, values: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"model": np.full(values.size, model, dtype="int32"), "idx": np.arange(values.size, dtype="int32"), "v": values.ravel()})
+    return pd.DataFrame({"model": np.array([model], "int32"), "v": [values.ravel()]})
 
 
-def _sum_stats(df: DataFrame) -> dict[int, np.ndarray]:
-    rows = df.groupBy("model", "idx").agg(F.sum("v").alias("v")).collect()
-    out: dict[int, dict[int, float]] = {}
-    for r in rows:
-        out.setdefault(r["model"], {})[r["idx"]] = r["v"]
-    return {m: np.array([vals[i] for i in range(len(vals))]) for m, vals in out.items()}
+def _sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """The sum of the arrays of ``size`` numbers of every model."""
+    zeros = F.array_repeat(F.lit(0.0), size)
+    total = F.aggregate(F.collect_list("v"), zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("v")
+    group = F.pmod(F.spark_partition_id(), F.lit(SUM_GROUPS)).alias("part")
+    sums = df.select("model", group, "v").groupBy("model", "part").agg(total).groupBy("model").agg(total)
+    return {r["model"]: np.array(r["v"]) for r in sums.collect()}
 
 
 def _logistic_pass(wide: DataFrame, betas: np.ndarray, k: int, p: int) -> dict[int, np.ndarray]:
@@ -73,11 +75,14 @@ def _logistic_pass(wide: DataFrame, betas: np.ndarray, k: int, p: int) -> dict[i
         for f in range(k):
             yield _emit(f, np.concatenate([g[f], h[f].ravel(), [ll[f]]]))
 
-    return _sum_stats(wide.select("fold", "t", "x").mapInPandas(stats, STATS_SCHEMA))
+    return _sum_stats(wide.select("fold", "t", "x").mapInPandas(stats, STATS_SCHEMA), d + d * d + 1)
 
 
 def fit_logistic_folds(wide: DataFrame, k: int, p: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
-    """Per fold, the L2 logistic coefficients ``[intercept, w...]`` fitted on the other folds."""
+    """Per fold, the L2 logistic coefficients ``[intercept, w...]`` fitted on the other folds.
+
+    Raises if the coefficients still move after ``max_iter`` steps.
+    """
     ship_package(wide.sparkSession)
     d = p + 1
     betas = np.zeros((k, d))
@@ -93,10 +98,10 @@ def fit_logistic_folds(wide: DataFrame, k: int, p: int, C: float = 1.0, max_iter
             h = sums[f][d:d + d * d].reshape(d, d) + penalty
             step = np.linalg.lstsq(h, g, rcond=None)[0]
             betas[f] = betas[f] - step
-            biggest = max(biggest, float(np.max(np.abs(step))))
+            biggest = max(biggest, float(np.max(np.abs(step)) / (1.0 + np.max(np.abs(betas[f])))))
         if biggest < tol:
-            break
-    return betas
+            return betas
+    raise ArithmeticError(f"the propensity model did not converge in {max_iter} steps; the last one moved it by {biggest:.3g}")
 
 
 def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
@@ -124,7 +129,7 @@ def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
             for arm in (0, 1):
                 yield _emit(f * 2 + arm, acc[f, arm])
 
-    sums = _sum_stats(wide.select("fold", "t", "y", "x").mapInPandas(stats, STATS_SCHEMA))
+    sums = _sum_stats(wide.select("fold", "t", "y", "x").mapInPandas(stats, STATS_SCHEMA), 2 * d + d * d + 2)
     per = np.zeros((k, 2, d + d * d + d + 2))
     for m, v in sums.items():
         per[m // 2, m % 2] = v
@@ -148,14 +153,24 @@ def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
 
 
 def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Minimum-norm solution of the symmetric normal equations ``a x = b``."""
-    if a.size == 0:
-        return np.zeros(0)
-    vals, vecs = np.linalg.eigh(a)
-    keep = vals > max(vals.max(), 0.0) * 1e-11
-    inv = np.zeros_like(vals)
-    inv[keep] = 1.0 / vals[keep]
-    return vecs @ (inv * (vecs.T @ b))
+    """Minimum-norm solution of the symmetric normal equations ``a x = b``.
+
+    Rank is judged with every column scaled to unit variance, so a rare level counts as
+    much as a common one however many rows there are.
+    """
+    scale = np.sqrt(np.clip(np.diag(a), 0.0, None))
+    varies = scale > 0
+    x = np.zeros(len(b))
+    if not varies.any():
+        return x
+    scale = scale[varies]
+    vals, vecs = np.linalg.eigh(a[np.ix_(varies, varies)] / np.outer(scale, scale))
+    keep = vals > vals.max() * 1e-11
+    solution = vecs[:, keep] @ (vecs[:, keep].T @ (b[varies] / scale) / vals[keep]) / scale
+    # What collinear columns leave open is a space of coefficients; the shortest solution has no part in it.
+    free, _ = np.linalg.qr(vecs[:, ~keep] / scale[:, None])
+    x[varies] = solution - free @ (free.T @ solution)
+    return x
 
 
 def score(

@@ -138,3 +138,31 @@ def test_own_treatment_never_moves_own_score(spark):
     a = crossfit.fit_logistic_folds(make(t), k, p)
     b = crossfit.fit_logistic_folds(make(flipped), k, p)
     assert np.allclose(a[fold[0]], b[fold[0]])
+
+
+def test_unconverged_propensity_is_an_error(spark):
+    rows = [(i, i % 2, 0.0, i % 3, [float(i % 7)]) for i in range(60)]
+    wide = spark.createDataFrame(rows, "record_id bigint, t int, y double, fold int, x array<double>")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        crossfit.fit_logistic_folds(wide, 3, 1, max_iter=1)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-7])
+def test_outcome_models_with_collinear_and_rare_columns(spark, scale):
+    rng = np.random.default_rng(9)
+    n, k = 900, 3
+    common = (rng.random(n) < 0.5).astype(float)
+    x = np.column_stack([common, 1 - common, rng.normal(size=n) * scale, np.zeros(n)])
+    y = common + x[:, 2] / scale + rng.normal(scale=0.1, size=n)
+    rows = [(i, i // k % 2, float(y[i]), i % k, x[i].tolist()) for i in range(n)]
+    wide = spark.createDataFrame(rows, "record_id bigint, t int, y double, fold int, x array<double>")
+    coefs = crossfit.fit_ols_folds(wide, k, 4)
+    for f in range(k):
+        for arm in (0, 1):
+            m = (np.arange(n) % k != f) & (np.arange(n) // k % 2 == arm)
+            centred = x[m] - x[m].mean(axis=0)
+            want = np.linalg.lstsq(centred, y[m] - y[m].mean(), rcond=1e-12)[0]
+            assert np.allclose(centred @ coefs[f, arm, 1:], centred @ want, atol=1e-8)
+            if scale == 1.0:
+                # Rounding in a huge coefficient leaks into the others of the shortest solution, NumPy's too.
+                assert np.allclose(coefs[f, arm, 1:], want, atol=1e-9)
