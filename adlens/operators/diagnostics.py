@@ -3,7 +3,7 @@ and pre-flight and positivity checks of the study rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, require_fit_confounders
@@ -40,36 +40,34 @@ def propensity_calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
-def _weighted_moments(long: DataFrame, weight: str) -> DataFrame:
-    w = F.col(weight).cast("double")
-    return long.groupBy("feature").agg(
-        (F.sum(w * F.col("value")) / F.sum(w)).alias("mean"),
-        (F.sum(w * F.col("value") * F.col("value")) / F.sum(w)).alias("m2"),
-    ).select("feature", "mean", F.greatest(F.col("m2") - F.col("mean") ** 2, F.lit(0.0)).alias("var"))
+def _moments(arm: int, weight: str) -> Column:
+    """Weighted mean and variance of one arm's values; both are null if its weights sum to 0."""
+    w = F.when(F.col("t") == arm, F.col(weight)).cast("double")
+    total = F.nullif(F.sum(w), F.lit(0.0))
+    mean, square = F.sum(w * F.col("value")) / total, F.sum(w * F.col("value") * F.col("value")) / total
+    variance = F.when(mean.isNotNull(), F.greatest(square - mean * mean, F.lit(0.0)))
+    return F.struct(mean.alias("mean"), variance.alias("var"))
 
 
-def _smd(a: str, b: str) -> F.Column:
-    denom = F.sqrt((F.col(f"var_{a}") + F.col(f"var_{b}")) / 2)
-    return F.when(denom > 0, (F.col(f"mean_{a}") - F.col(f"mean_{b}")) / denom).otherwise(F.lit(0.0))
+def _smd(treated: str, control: str) -> Column:
+    spread = F.sqrt((F.col(f"{treated}.var") + F.col(f"{control}.var")) / 2)
+    return F.when(spread > 0, (F.col(f"{treated}.mean") - F.col(f"{control}.mean")) / spread).otherwise(F.lit(0.0))
 
 
 def balance_table(features_long: DataFrame, scored: DataFrame, pairs: DataFrame) -> DataFrame:
     """Standardized mean differences of every feature before and after matching.
 
-    After matching, a control reused by several treated rows counts once per pair; its
-    multiplicity is counted first, so a heavily reused control never becomes a hot key.
+    After matching, a row counts once per pair that it is part of.  These counts and the
+    arm are joined to the study rows first, so the features are read once, and a heavily
+    reused control never becomes a hot key.
     """
-    arms = scored.select("record_id", "t")
-    before = features_long.join(arms, "record_id").withColumn("one", F.lit(1))
-    mt = _weighted_moments(before.filter(F.col("t") == 1), "one").withColumnsRenamed({"mean": "mean_t", "var": "var_t"})
-    mc = _weighted_moments(before.filter(F.col("t") == 0), "one").withColumnsRenamed({"mean": "mean_c", "var": "var_c"})
-    treated_mult = pairs.groupBy(F.col("treated_id").alias("record_id")).agg(F.count("*").alias("mult"))
-    control_mult = pairs.groupBy(F.col("control_id").alias("record_id")).agg(F.count("*").alias("mult"))
-    at = _weighted_moments(features_long.join(treated_mult, "record_id"), "mult").withColumnsRenamed({"mean": "mean_at", "var": "var_at"})
-    ac = _weighted_moments(features_long.join(control_mult, "record_id"), "mult").withColumnsRenamed({"mean": "mean_ac", "var": "var_ac"})
-    feats = features_long.select("feature").distinct()
-    out = feats.join(mt, "feature", "left").join(mc, "feature", "left").join(at, "feature", "left").join(ac, "feature", "left")
-    out = out.select("feature", _smd("t", "c").alias("smd_before"), _smd("at", "ac").alias("smd_after"))
+    uses = pairs.select(F.explode(F.array("treated_id", "control_id")).alias("record_id")).groupBy("record_id").agg(F.count("*").alias("matched"))
+    rows = scored.select("record_id", "t", F.lit(1).alias("one")).join(uses, "record_id", "left")
+    out = features_long.join(rows, "record_id", "left").groupBy("feature").agg(
+        _moments(1, "one").alias("all_t"), _moments(0, "one").alias("all_c"),
+        _moments(1, "matched").alias("matched_t"), _moments(0, "matched").alias("matched_c"),
+    )
+    out = out.select("feature", _smd("all_t", "all_c").alias("smd_before"), _smd("matched_t", "matched_c").alias("smd_after"))
     return out.select("*", (F.abs("smd_before") - F.abs("smd_after")).alias("abs_improvement"))
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.operators import crossfit, estimators, features
+from adlens.operators import crossfit, diagnostics, estimators, features
 from adlens.operators.matching import nearest_match
 from adlens.plans import study as studies
 
@@ -166,3 +166,31 @@ def test_outcome_models_with_collinear_and_rare_columns(spark, scale):
             if scale == 1.0:
                 # Rounding in a huge coefficient leaks into the others of the shortest solution, NumPy's too.
                 assert np.allclose(coefs[f, arm, 1:], want, atol=1e-9)
+
+
+def test_balance_by_hand(spark, hand):
+    # "size" differs between arms, "same" doesn't vary, "one_arm" has only treated rows.
+    size = {1: 4.0, 2: 6.0, 3: 5.0, 4: 5.0, 5: 1.0, 6: 3.0, 7: 2.0, 8: 2.0}
+    long = [(i, "size", v) for i, v in size.items()] + [(i, "same", 1.0) for i in size] + [(1, "one_arm", 2.0), (2, "one_arm", 4.0)]
+    table = diagnostics.balance_table(spark.createDataFrame(long, "record_id bigint, feature string, value double"), hand, nearest_match(hand))
+    rows = {r.feature: r for r in table.collect()}
+    assert set(rows) == {"size", "same", "one_arm"}
+    # Matched controls are 5, 6, 7 and 6 again: values 1, 3, 2, 3.
+    assert math.isclose(rows["size"].smd_before, 3 / math.sqrt(0.5))
+    assert math.isclose(rows["size"].smd_after, (5 - 2.25) / math.sqrt((0.5 + 0.6875) / 2))
+    assert math.isclose(rows["size"].abs_improvement, rows["size"].smd_before - rows["size"].smd_after)
+    assert [rows[f].smd_before for f in ("same", "one_arm")] == [0.0, 0.0]
+    share = diagnostics.balance_share(table).first()
+    assert (share.n_features, share.n_balanced) == (3, 2)
+    assert [(r["rank"], r.feature) for r in diagnostics.top_imbalanced(table, 2).collect()] == [(1, "size"), (2, "one_arm")]
+
+
+def test_overlap_and_calibration_by_hand(hand):
+    bins = {(r.t, r.bin): r for r in diagnostics.propensity_overlap(hand, 2).collect()}
+    # Treated scores run from 0.25 to 0.875, those of controls from 0.125 to 0.625.
+    assert [bins[k]["count"] for k in [(1, 0), (1, 1), (0, 0), (0, 1)]] == [2, 2, 2, 2]
+    for arm in (0, 1):
+        assert math.isclose(sum(b.density * (b.hi - b.lo) for (t, _), b in bins.items() if t == arm), 1.0)
+    shares = {r.bin: r for r in diagnostics.propensity_calibration(hand, 2).collect()}
+    assert sum(r.n for r in shares.values()) == len(HAND)
+    assert all(math.isclose(r.mean_t, sum(h[1] for h in HAND if (h[3] > 0.5) == b) / r.n) for b, r in shares.items())
