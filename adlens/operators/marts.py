@@ -144,6 +144,29 @@ def monthly_trend(monthly: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
+FUNNEL_RATES = {
+    "ctr_w": ("clicks", "impressions"),
+    "click_to_lead_w": ("leads", "clicks"),
+    "lead_to_conv_w": ("conversions", "leads"),
+    "revenue_per_conv_w": ("revenue", "conversions"),
+    "rev_to_cost_w": ("revenue", "acquisition_cost"),
+}
+
+
+def brand_funnel_trend(staged: DataFrame) -> DataFrame:
+    """Volume-weighted funnel rates per brand and launch month, with their change from the month before.
+
+    A change is null if the brand has no campaigns in the calendar month directly before.
+    """
+    monthly = staged.filter("campaign_date is not null").groupBy("brand", F.trunc("campaign_date", "month").alias("month_start")).agg(
+        *[_ratio_of_sums(*sums).alias(rate) for rate, sums in FUNNEL_RATES.items()]
+    )
+    order = Window.partitionBy("brand").orderBy("month_start")
+    follows = F.lag("month_start").over(order) == F.add_months("month_start", -1)
+    changes = [F.when(follows, F.col(rate) - F.lag(rate).over(order)).alias(f"{rate}_change") for rate in FUNNEL_RATES]
+    return monthly.select("brand", "month_start", *FUNNEL_RATES, *changes)
+
+
 PREVIEW_COLUMNS = [
     "record_id", "campaign_id", "brand", "campaign_type", "campaign_date", "impressions",
     "conversions", "revenue", "roi_reported", "conv_rate", "channel_mode", "is_loss_making",

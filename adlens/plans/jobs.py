@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import marts
+from adlens.operators import labels, marts
 from adlens.operators.calendar import build_calendar, calendar_days, calendar_summary
 from adlens.operators.enrich import enrich_campaigns
 from adlens.operators.staging import stage_campaigns
@@ -140,6 +140,14 @@ def monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_trend(marts.mart_brand_monthly(enriched_frame(spark, data_dir)))
 
 
+def brand_funnel_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.brand_funnel_trend(staged_frame(spark, data_dir))
+
+
+def harmonize_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.harmonize_labels(raw_frame(spark, data_dir))
+
+
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.preview_rows(enriched_frame(spark, data_dir))
 

@@ -109,21 +109,13 @@ def load_warehouse(
 
 
 def catalog_row_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Name, kind and row count of the warehouse's stored tables and views; an object that fails to count is reported with its error and the
-    others are still counted.  Ordered by name."""
-    objects: list[tuple[str, str, str]] = []
-    if spark.catalog.databaseExists(database):
-        stored = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
-        for name in (RAW_TABLE, CALENDAR_TABLE):
-            if name in stored:
-                objects.append((name, "table", f"{database}.{name}"))
-    for name in VIEW_ORDER:
-        if spark.catalog.tableExists(name):
-            objects.append((name, "view", name))
+    """Name, kind and row count of the warehouse's stored tables and views; an object that is missing
+    or fails to count is reported with its error, and the others are still counted.  Ordered by name."""
+    objects = [(name, "table", f"{database}.{name}") for name in (RAW_TABLE, CALENDAR_TABLE)] + [(name, "view", name) for name in VIEW_ORDER]
     rows = []
     for name, kind, ref in objects:
         try:
             rows.append((name, kind, spark.table(ref).count(), None))
         except Exception as exc:
-            rows.append((name, kind, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            rows.append((name, kind, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, CATALOG_SCHEMA).orderBy("name")
