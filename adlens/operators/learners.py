@@ -3,7 +3,7 @@
 Any ``pyspark.ml`` classifier with a ``probability`` output and any regressor can stand
 in for the default propensity and outcome models.  For each fold, the classifier is
 fitted on the other folds and the regressor once per arm (two separate models), and
-the held-out fold is scored.
+the held-out fold is scored.  Either can be left out, and the default model takes its place.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators import features
+from adlens.operators import crossfit, features
 from adlens.session import cut_lineage
 
 
 def cross_fit_with_learners(
-    study: DataFrame, flag: Column, confounders: list[str], classifier, regressor,
+    study: DataFrame, flag: Column, confounders: list[str], classifier=None, regressor=None,
     k: int = 5, seed: int = 7, clip: tuple[float, float] = (0.01, 0.99),
 ) -> DataFrame:
-    """``record_id, t, y, fold, e_hat, mu0, mu1`` scored by the caller's learners.
+    """``record_id, t, y, fold, e_hat, mu0, mu1`` scored by the caller's learners, or the default ones where they are None.
 
     Refuses mediators and the outcome as confounders, like the default models.
     """
@@ -30,25 +30,30 @@ def cross_fit_with_learners(
     labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))
     folds = features.kfold_assign(study, k, seed)
     data = rows.join(labels, "record_id").join(folds, "record_id").select(
-        "record_id", "t", "y", "fold", array_to_vector("x").alias("features"),
+        "record_id", "t", "y", "fold", "x", array_to_vector("x").alias("features"),
         F.col("t").cast("double").alias("label_t"),
     )
     data = cut_lineage(data)
+    p = len(spec.names)
+    logit = crossfit.fit_logistic_folds(data, k, p) if classifier is None else None
+    ols = crossfit.fit_ols_folds(data, k, p) if regressor is None else None
+    own = [c for c, learner in {"e_hat": classifier, "mu0": regressor, "mu1": regressor}.items() if learner is not None]
+    default = crossfit.score(data, logit, ols, p, clip).drop(*own)
+    if not own:
+        return cut_lineage(default)
     out = None
     for f in range(k):
-        train, held = data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)
-        clf = classifier.copy().setFeaturesCol("features").setLabelCol("label_t").fit(train)
-        scored = clf.transform(held).select(
-            "record_id", "t", "y", "fold", "features", vector_to_array("probability")[1].alias("e_raw")
-        )
-        for arm in (0, 1):
-            reg = regressor.copy().setFeaturesCol("features").setLabelCol("y").setPredictionCol(f"mu{arm}")
-            model = reg.fit(train.filter(F.col("t") == arm))
-            scored = model.transform(scored)
-        lo, hi = clip
-        part = scored.select(
-            "record_id", "t", "y", "fold",
-            F.least(F.greatest("e_raw", F.lit(lo)), F.lit(hi)).alias("e_hat"), "mu0", "mu1",
-        )
+        train, scored = data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)
+        if classifier is not None:
+            model = classifier.copy().setFeaturesCol("features").setLabelCol("label_t").fit(train)
+            share = vector_to_array("probability")[1]
+            scored = model.transform(scored).withColumn("e_hat", F.least(F.greatest(share, F.lit(clip[0])), F.lit(clip[1])))
+            scored = scored.select(*data.columns, "e_hat")
+        for arm in (0, 1) if regressor is not None else ():
+            learner = regressor.copy().setFeaturesCol("features").setLabelCol("y").setPredictionCol(f"mu{arm}")
+            scored = learner.fit(train.filter(F.col("t") == arm)).transform(scored)
+        part = scored.select("record_id", "t", "y", "fold", *own)
         out = part if out is None else out.unionByName(part)
-    return cut_lineage(out)
+    if len(own) < 3:
+        out = out.join(default.drop("t", "y", "fold"), "record_id")
+    return cut_lineage(out.select("record_id", "t", "y", "fold", "e_hat", "mu0", "mu1"))
