@@ -154,9 +154,10 @@ def group_documents(
     max_distance: int = MAX_DISTANCE,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """``fp`` and ``component_id``, the smallest id in its group, for every document.
+    """``fp``, ``root`` and ``component_id`` for every document.
 
-    Null texts count as empty; all texts without words share fingerprint zero and so form
+    The root is a fingerprint that only the documents of one group share; the component id
+    is the smallest id in the group, which other groups may have too if ids repeat.  Null texts count as empty; all texts without words share fingerprint zero and so form
     one group.  Repeated rows stay repeated.  A group made only of documents without an
     id has no component id.  ``keep`` names more columns to carry along.
     """
@@ -170,7 +171,7 @@ def group_documents(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp")
+    return marked.join(rooted.join(smallest, "root").select("fp", "root", "component_id"), "fp")
 
 
 def keep_one_per_group(docs: DataFrame, document_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,8 +183,7 @@ def keep_one_per_group(docs: DataFrame, document_id: str = "doc_id", text: str =
     key = F.struct(F.col(document_id).alias("id"), F.xxhash64(text).alias("hash"))
     marked = docs.select(document_id, text, key.alias("document"))
     grouped = group_documents(marked, document_id, text, keep=["document"])
-    group = F.coalesce(F.struct("component_id"), F.struct(F.lit(None).cast("long").alias("component_id")))
-    chosen = grouped.groupBy(group.alias("group")).agg(F.min("document").alias("chosen"))
+    chosen = grouped.groupBy("root").agg(F.min("document").alias("chosen"))
     held = docs.select(F.struct("*").alias("row"), key.alias("document"))
     kept = held.join(chosen, held["document"].eqNullSafe(chosen["chosen"]), "left_semi")
     return kept.dropDuplicates(["document"]).select("row.*")

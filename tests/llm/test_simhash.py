@@ -59,14 +59,25 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = spark.createDataFrame(_documents(), DOCUMENTS)
+    rows = _documents()
+    docs = spark.createDataFrame(rows, DOCUMENTS)
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    groups = {r.component_id for r in group_documents(docs).collect()}
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
+    root = _components(sorted({_fingerprint(t) for _, t, _ in rows}), 2)
+    smallest = {}
+    for i, t, _ in rows:
+        group = root[_fingerprint(t)]
+        smallest[group] = min(i, smallest.get(group, i))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
     assert keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_ids_all_stay(spark):
+    texts = ["the first text is about the sea", "another one tells of high mountains", "and this is a list of birds"]
+    docs = spark.createDataFrame([(None, t, "") for t in texts + texts[:1]], DOCUMENTS)
+    assert sorted(r.text for r in keep_one_per_group(docs).collect()) == sorted(texts)
+
+
 def test_tiles_lose_no_link(spark):
     """Many fingerprints share a part, so that the part is split into tiles."""
     rng = np.random.default_rng(4)
