@@ -1,18 +1,22 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: documents that share a link start in shards at random, and
-in each round they move to the shard that holds most of their neighbours, as far as the
-shards' quotas have room.  Documents without neighbours then fill the gaps, and a last
-step settles the remaining differences, so that shard sizes differ by one row at most.
+Balanced label propagation: documents that share a link start in shards at random and
+move to the shard that holds most of their neighbours, as far as the shards' quotas have
+room.  All of them leave their places at once, so full shards can swap documents.  Groups
+that found their shard full look for room elsewhere, until every group has a place.  A
+group that fits in no shard fills as few as possible.  Documents without neighbours then
+fill the gaps, so that shard sizes differ by one row at most.
 
 Neighbours are never listed in pairs.  A link key stands for all documents that carry it,
 and votes are counts per link key and shard.  Only tables with one number per shard (and
-per priority class) reach the driver.
+per priority class) and a bounded number of the largest groups reach the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 from adlens.session import broadcast_if_small, cut_lineage, scratch_path
 
 SHARDS = 40
-MAX_ROUNDS = 6
+#: The largest groups, up to this number, are placed one by one.
+PLACED_SINGLY = 10_000
 
 _CLASSES = 64
 _ROWS_PER_BUCKET = 20_000
@@ -45,62 +50,101 @@ def _per_shard(df: DataFrame, shards: int) -> list[int]:
     return [counts.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, quotas: list[int], max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``row, link, shard`` after moving rows towards the shards of their neighbours."""
-    shards = len(quotas)
-    placed = cut_lineage(linked.select("row", "link", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")))
-    for _ in range(max_rounds):
-        room = [q - n for q, n in zip(quotas, _per_shard(placed, shards))]
-        votes = placed.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-        votes = votes.withColumn("rank", F.struct("votes", F.xxhash64("link", "shard")))
-        open_shards = votes.filter(_numbers([r > q // 20 for r, q in zip(room, quotas)])[F.col("shard")])
-        best = open_shards.groupBy("link").agg(F.max("rank").alias("best"), F.max_by("shard", "rank").alias("target"))
-        wishes = cut_lineage(votes.join(best, "link").filter("rank < best").select("link", "shard", "target", "votes"))
-        priority = F.pmod(F.xxhash64("link"), F.lit(_CLASSES))
-        demand = wishes.groupBy("target", priority.alias("class")).agg(F.sum("votes").alias("n")).orderBy("class").collect()
-        if not demand:
+def _numbered(rows: DataFrame, group: str) -> DataFrame:
+    """Add ``slot``, which numbers the rows of each ``group`` from 0 by ascending ``bucket``."""
+    sizes = rows.groupBy(group, "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy(group, "bucket").orderBy("row")))
+    return numbered.join(broadcast_if_small(offsets), [group, "bucket"]).withColumn("slot", F.col("offset") + F.col("n") - 1)
+
+
+def _place_singly(groups: list, room: list[int]) -> list[tuple[int, int, int, int]]:
+    """``link, shard, first, end``: the rows of each group by number, and their shard; takes them off ``room``.
+
+    A group goes to the shard it voted for or else to the one with most room.  If it fits in
+    none, it fills the shards with most room.
+    """
+    pieces = []
+    for link, n, voted in sorted(groups, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < n:
+            shard = voted if room[voted] >= n - first else max(range(len(room)), key=room.__getitem__)
+            end = min(n, first + room[shard])
+            pieces.append((link, shard, first, end))
+            room[shard] -= end - first
+            first = end
+    return pieces
+
+
+def propagate(rows: DataFrame, quotas: list[int], placed_singly: int = PLACED_SINGLY) -> DataFrame:
+    """``row, shard`` for all rows that share their link, at most ``quotas`` in each shard."""
+    spark, shards, room = rows.sparkSession, len(quotas), list(quotas)
+    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    votes = rows.filter("link is not null").groupBy("link", start.alias("shard")).agg(F.count("*").alias("votes"))
+    rank = F.struct("votes", F.xxhash64("link", "shard"))
+    waiting = cut_lineage(votes.groupBy("link").agg(F.sum("votes").alias("n"), F.max_by("shard", rank).alias("target")).filter("n > 1"))
+    pieces, settled = [], []
+    while True:
+        n_groups, n_rows = waiting.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        # Fewer than ``placed_singly`` groups can be larger than this.
+        small = n_rows // placed_singly if n_groups > placed_singly else 0
+        pieces += _place_singly(waiting.filter(F.col("n") > small).collect(), room)
+        if not small:
             break
-        # Classes are admitted in order; the class that meets the quota is admitted in part.
-        admitted = [0.0] * shards
-        for r in demand:
-            s, n = r["target"], r["n"]
-            if room[s] > 0:
-                admitted[s] = r["class"] + min(1.0, room[s] / n)
-            room[s] -= n
-        moves = wishes.select("link", "shard", "target")
-        moved = (priority + _uniform("row", "target")) < _numbers(admitted)[F.col("target")]
-        shard = F.when(F.col("target").isNotNull() & moved, F.col("target")).otherwise(F.col("shard"))
-        placed = cut_lineage(placed.join(moves, ["link", "shard"], "left").select("row", "link", shard.alias("shard")))
-    return placed
-
-
-def assign_shards(rows: DataFrame, shards: int = SHARDS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+        turn = len(settled)
+        waiting = waiting.filter(F.col("n") <= small)
+        if turn:
+            upper = [r / max(1, sum(room)) for r in accumulate(room)]
+            waiting = waiting.withColumn("target", F.least(_interval(_uniform("link", F.lit(turn)), upper), F.lit(shards - 1)))
+        waiting = waiting.withColumn("class", F.pmod(F.xxhash64(F.lit(turn), "link"), F.lit(_CLASSES)))
+        # Classes are admitted in order, up to the first one that does not fit.
+        admitted, full = [0] * shards, set()
+        for r in waiting.groupBy("target", "class").agg(F.sum("n").alias("n")).orderBy("class").collect():
+            if r["target"] not in full and r["n"] <= room[r["target"]]:
+                room[r["target"]] -= r["n"]
+                admitted[r["target"]] = r["class"] + 1
+            else:
+                full.add(r["target"])
+        fits = F.col("class") < _numbers(admitted)[F.col("target")]
+        settled.append(waiting.filter(fits).select("link", F.col("target").alias("shard")))
+        waiting = cut_lineage(waiting.filter(~fits).select("link", "n", "target"))
+    # Large groups are told apart by broadcast, so that a link of very many rows is no single task's work.
+    placed = F.broadcast(spark.createDataFrame(pieces, "link long, shard int, first long, end long"))
+    split = [link for link, n in Counter(p[0] for p in pieces).items() if n > 1]
+    parts = F.broadcast(spark.createDataFrame([(link,) for link in split], "link long"))
+    whole = rows.join(placed.join(parts, "link", "left_anti"), "link").select("row", "shard")
+    buckets = sum(quotas) // _ROWS_PER_BUCKET + 1
+    numbered = _numbered(rows.join(parts, "link", "left_semi").withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets))), "link")
+    out = whole.union(numbered.join(placed, "link").filter("slot >= first and slot < end").select("row", "shard"))
+    if settled:
+        others = rows.join(placed, "link", "left_anti")
+        out = out.union(others.join(reduce(DataFrame.union, settled), "link").select("row", "shard"))
+    return cut_lineage(out)
+
+
+def assign_shards(rows: DataFrame, shards: int = SHARDS, placed_singly: int = PLACED_SINGLY) -> DataFrame:
     """``row, shard, slot`` for every row of ``rows``, which has a unique ``row`` and a ``link``.
 
     Rows with the same link are neighbours; a null link has none.  Slots number the rows of
     a shard from 0 without gaps.  Shards hold the same number of rows, the first ones one
-    more if they don't come out even.  A group larger than a shard is spread over several.
+    more if they don't come out even.  A group larger than a shard is spread over as few as
+    possible.
     """
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    # Stored apart from its count, so that a link of very many rows is no single task's work.
-    shared = cut_lineage(rows.groupBy("link").count().filter("link is not null and count > 1").select("link"))
-    linked = propagate(rows.join(broadcast_if_small(shared), "link", "left_semi"), quotas, max_rounds)
+    linked = propagate(rows, quotas, placed_singly)
     gaps = [max(0, q - n) for q, n in zip(quotas, _per_shard(linked, shards))]
     upper = [g / max(1, sum(gaps)) for g in accumulate(gaps)]
     filler = F.least(_interval(_uniform("row"), upper), F.lit(shards - 1))
-    placed = rows.select("row").join(linked.select("row", "shard"), "row", "left").select(
+    placed = rows.select("row").join(linked, "row", "left").select(
         "row", F.coalesce("shard", filler).alias("shard"), F.col("shard").isNull().alias("free")
     )
     # Rows without neighbours come last in their shard, so they are the first to leave a full one.
     buckets = total // (shards * _ROWS_PER_BUCKET) + 1
     bucket = F.pmod(F.xxhash64("row"), F.lit(buckets)) + F.when(F.col("free"), buckets).otherwise(0)
     placed = cut_lineage(placed.select("row", "shard", bucket.alias("bucket")))
-    sizes = placed.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = placed.withColumn("n", F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("row")))
-    numbered = numbered.join(broadcast_if_small(offsets), ["shard", "bucket"]).withColumn("slot", F.col("offset") + F.col("n") - 1)
+    numbered = _numbered(placed, "shard")
     counts = _per_shard(placed, shards)
     surplus = [max(0, n - q) for n, q in zip(counts, quotas)]
     surplus_before = [0, *accumulate(surplus)][:-1]

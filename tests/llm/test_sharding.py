@@ -1,6 +1,9 @@
 from collections import Counter, defaultdict
 
-from adlens.llm.sharding import shard_documents
+import pytest
+from pyspark.sql import functions as F
+
+from adlens.llm.sharding import PLACED_SINGLY, assign_shards, shard_documents
 
 DOCUMENTS = "doc_id long, text string, shard string"
 
@@ -39,3 +42,16 @@ def test_a_group_larger_than_a_shard_is_spread(spark):
 def test_fewer_documents_than_shards(spark):
     _shards(spark, [(1, "a", ""), (2, "a", ""), (3, None, "")], 40)
     _shards(spark, [], 40)
+
+
+def test_a_large_group_fills_as_few_shards_as_possible(spark):
+    rows = _shards(spark, [(i, "same" if i % 3 == 0 else f"own {i}", "") for i in range(6000)], 40)
+    assert sorted(Counter(r.shard for r in rows if r.text == "same").values()) == [50] + [150] * 13
+
+
+@pytest.mark.parametrize("placed_singly", [PLACED_SINGLY, 100])
+def test_pairs_stay_together_where_no_row_is_free(spark, placed_singly):
+    rows = spark.range(6000).select(F.col("id").alias("row"), F.xxhash64(F.col("id") % 3000).alias("link")).localCheckpoint()
+    got = assign_shards(rows, 20, placed_singly).join(rows, "row").collect()
+    assert set(Counter(r.shard for r in got).values()) == {300}
+    assert len({(r.link, r.shard) for r in got}) == 3000
