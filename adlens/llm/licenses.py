@@ -3,7 +3,7 @@
 Text is normalised to lower-case words.  A passage of a document is compared with a
 template by the Dice coefficient of their word bigrams.  Two sets of ``a`` and ``b``
 bigrams reach a coefficient ``d`` only if ``a / b`` lies between ``d / (2 - d)`` and its
-inverse, so passages of another size are never compared.
+inverse, and if they share at least ``b * d / (2 - d)``, so most passages are never compared.
 """
 
 from __future__ import annotations
@@ -72,25 +72,28 @@ def _bigrams(h: np.ndarray) -> np.ndarray:
     return (h[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ h[1:]
 
 
-def _passages(member: np.ndarray, max_gap: int) -> list[tuple[int, int]]:
-    """Runs of bigrams that belong to a template, bridging gaps of up to ``max_gap``: ``(first, last)``."""
-    at = np.flatnonzero(member)
-    if not len(at):
-        return []
-    cuts = np.flatnonzero(np.diff(at) > max_gap + 1)
-    return list(zip(at[np.append(0, cuts + 1)].tolist(), at[np.append(cuts, len(at) - 1)].tolist()))
-
-
 class LicenseMatcher:
     def __init__(self, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE, max_gap: int = MAX_GAP):
-        self.min_dice, self.max_gap, self.templates = min_dice, max_gap, []
+        self.min_dice, self.max_gap = min_dice, max_gap
+        #: Name, number of different bigrams and longest passage to compare, of every template.
+        self.templates: list[tuple[str, int, int]] = []
+        bigrams = []
         for name, wordings in templates.items():
-            for _, _, data, offsets in slices(pa.array(wordings), 1):
-                self.templates.append((name, np.unique(_bigrams(words(data, offsets, ALPHANUMERIC).hashes()))))
-        self.known = np.unique(np.concatenate([b for _, b in self.templates]))
+            for wording in wordings:
+                _, _, data, offsets = next(slices(pa.array([wording])))
+                all_of_it = _bigrams(words(data, offsets, ALPHANUMERIC).hashes())
+                bigrams.append(np.unique(all_of_it))
+                self.templates.append((name, len(bigrams[-1]), int(len(all_of_it) / self._least_share(min_dice)) + 1))
+        self.known = np.unique(np.concatenate(bigrams))
+        self.belongs = np.array([np.isin(self.known, b, assume_unique=True) for b in bigrams])
+
+    @staticmethod
+    def _least_share(dice: float) -> float:
+        """The share of a template's bigrams that a passage needs for a coefficient of ``dice``."""
+        return dice / (2 - dice)
 
     def find(self, column: pa.Array) -> list[list[dict]]:
-        """The notices in every text, in order; of overlapping matches the most alike one stays."""
+        """The notices in every text, in order; of overlapping matches the one stays that shares most with its template."""
         out: list[list[dict]] = [[] for _ in range(len(column))]
         for low, _, data, offsets in slices(column):
             w = words(data, offsets, ALPHANUMERIC)
@@ -99,44 +102,76 @@ class LicenseMatcher:
             bigrams = _bigrams(w.hashes())
             near = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
             member = self.known[near] == bigrams
-            edges = w.first[(w.first > 0) & (w.first < len(w.starts))] - 1
-            member[edges] = False
-            for begin, end in self._regions(member, edges):
-                document = int(np.searchsorted(w.first, begin, "right")) - 1
-                for dice, name, a, b in self._best(bigrams[begin : end + 1]):
-                    first, last = begin + a, begin + b + 1
-                    passage = bytes(w.data[w.starts[first] : w.ends[last]]).decode("utf-8", "replace")
-                    out[low + document].append({"license": name, "dice": dice, "first_word": first - int(w.first[document]), "passage": passage})
+            member[w.first[(w.first > 0) & (w.first < len(w.starts))] - 1] = False
+            at = np.flatnonzero(member)
+            document = np.searchsorted(w.first, at, "right") - 1
+            matches: dict[int, list[tuple]] = {}
+            for (name, size, longest), belongs in zip(self.templates, self.belongs):
+                own = belongs[near[at]]
+                for run in self._runs(at[own], document[own], self._least_share(self.min_dice) * size):
+                    found = matches.setdefault(int(np.searchsorted(w.first, run[0], "right")) - 1, [])
+                    for shared, n, a, b in self._closest(bigrams[run[0] : run[-1] + 1], run - run[0], size, longest):
+                        # What speaks for the match less what speaks against it.
+                        found.append((3 * shared - n - size, 2 * shared / (n + size), name, int(run[0]) + a, int(run[0]) + b))
+            for d, found in matches.items():
+                for _, dice, name, first, last in self._apart(found):
+                    passage = bytes(w.data[w.starts[first] : w.ends[last + 1]]).decode("utf-8", "replace")
+                    out[low + d].append({"license": name, "dice": dice, "first_word": first - int(w.first[d]), "passage": passage})
         return out
 
-    def _regions(self, member: np.ndarray, edges: np.ndarray) -> list[tuple[int, int]]:
-        """Stretches with bigrams of any template, cut where documents end."""
-        regions = []
-        for begin, end in _passages(member, self.max_gap):
-            inner = edges[np.searchsorted(edges, begin) : np.searchsorted(edges, end)]
-            bounds = [begin - 1, *inner.tolist(), end + 1]
-            regions += [(a + 1, b - 1) for a, b in zip(bounds, bounds[1:]) if b - a > 2]
-        return regions
-
-    def _best(self, bigrams: np.ndarray) -> list[tuple[float, str, int, int]]:
-        ratio = self.min_dice / (2 - self.min_dice)
-        matches = []
-        for name, template in self.templates:
-            if len(bigrams) < ratio * len(template):
-                continue
-            for a, b in _passages(np.isin(bigrams, template), self.max_gap):
-                if not ratio * len(template) <= b - a + 1:
+    def _runs(self, at: np.ndarray, document: np.ndarray, least: float) -> list[np.ndarray]:
+        """The places of a template's bigrams, cut at long gaps and between documents; runs of fewer than ``least`` are left out."""
+        if len(at) < least:
+            return []
+        cuts = np.flatnonzero((np.diff(at) > self.max_gap + 1) | (np.diff(document) > 0)) + 1
+        bounds = np.concatenate([[0], cuts, [len(at)]])
+        return [at[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(np.diff(bounds) >= least)]
+
+    def _closest(self, bigrams: np.ndarray, at: np.ndarray, size: int, longest: int) -> list[tuple[int, int, int, int]]:
+        """The stretches most like the template: ``(shared bigrams, different bigrams, first, last)``.
+
+        All stretches that begin and end at a bigram of the template (``at``) count.  The best one
+        is taken, and then the best ones before and after it.
+        """
+        member = np.zeros(len(bigrams), bool)
+        member[at] = True
+        order = np.argsort(bigrams, kind="stable")
+        again = bigrams[order[1:]] == bigrams[order[:-1]]
+        # Where the same bigram stood before, so that a stretch counts it once.
+        earlier = np.full(len(bigrams), -1)
+        earlier[order[1:][again]] = order[:-1][again]
+        found, open_spans = [], [(0, len(at))]
+        while open_spans:
+            low, high = open_spans.pop()
+            inside = at[low:high]
+            reach = np.searchsorted(inside, inside + longest) - np.arange(len(inside))
+            best, least = None, self._least_share(self.min_dice) * size
+            for i in np.flatnonzero(reach >= least).tolist():
+                if reach[i] < least:
                     continue
-                own = np.unique(bigrams[a : b + 1])
-                if ratio <= len(own) / len(template) <= 1 / ratio:
-                    dice = 2 * len(np.intersect1d(own, template, assume_unique=True)) / (len(own) + len(template))
-                    if dice >= self.min_dice:
-                        matches.append((dice, name, a, b))
-        chosen: list[tuple[float, str, int, int]] = []
-        for match in sorted(matches, key=lambda m: (-m[0], m[2] - m[3], m[1])):
-            if all(match[3] < c[2] or match[2] > c[3] for c in chosen):
+                ends = inside[i : i + reach[i]]
+                new = earlier[ends[0] : ends[-1] + 1] < ends[0]
+                n = np.cumsum(new)[ends - ends[0]]
+                shared = np.cumsum(new & member[ends[0] : ends[-1] + 1])[ends - ends[0]]
+                dice = 2 * shared / (n + size)
+                k = int(np.argmax(dice))
+                rank = (float(dice[k]), int(ends[0] - ends[k]))
+                if dice[k] >= self.min_dice and (best is None or rank > best[0]):
+                    best = (rank, i, k, (int(shared[k]), int(n[k]), int(ends[0]), int(ends[k])))
+                    least = self._least_share(rank[0]) * size - 1e-6
+            if best:
+                _, i, k, match = best
+                found.append(match)
+                open_spans += [(low, low + i), (low + i + k + 1, high)]
+        return found
+
+    @staticmethod
+    def _apart(matches: list[tuple]) -> list[tuple]:
+        chosen: list[tuple] = []
+        for match in sorted(matches, key=lambda m: (-m[0], -m[1], m[3], m[2])):
+            if all(match[4] < c[3] or match[3] > c[4] for c in chosen):
                 chosen.append(match)
-        return sorted(chosen, key=lambda m: m[2])
+        return sorted(chosen, key=lambda m: m[3])
 
 
 def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None, matcher: LicenseMatcher | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from adlens.llm.licenses import TEMPLATES, find_licenses
+from adlens.llm.licenses import TEMPLATES, LicenseMatcher, find_licenses
 
 DOCUMENTS = "doc_id long, text string, license string"
 
@@ -37,3 +38,14 @@ def test_changed_wording_still_counts_and_empty_tables_work(spark):
     docs = spark.createDataFrame([(1, changed, ""), (2, "Licensed under the terms of the sea.", "")], DOCUMENTS)
     assert {r.doc_id: r.license for r in find_licenses(docs).collect()} == {1: "ISC", 2: None}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def _found(*texts):
+    return [[m["license"] for m in found] for found in LicenseMatcher().find(pa.array(texts))]
+
+
+def test_common_words_near_a_notice_do_not_hide_it():
+    text = "Work goes on under the supervision of Bob. Licensed under the MIT License."
+    [[match]] = LicenseMatcher().find(pa.array([text]))
+    assert (match["license"], match["dice"], match["passage"]) == ("MIT", 1.0, "licensed under the mit license")
+    assert _found(f"{text} Under the sea. {text}") == [["MIT", "MIT"]]
