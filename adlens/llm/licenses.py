@@ -4,10 +4,15 @@ Text is normalised to lower-case words.  A passage of a document is compared wit
 template by the Dice coefficient of their word bigrams.  Two sets of ``a`` and ``b``
 bigrams reach a coefficient ``d`` only if ``a / b`` lies between ``d / (2 - d)`` and its
 inverse, and if they share at least ``b * d / (2 - d)``, so most passages are never compared.
+
+Templates are the notices below and the full licence texts in ``license_texts``.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +25,19 @@ MIN_DICE = 0.8
 #: A passage ends where more than this many bigrams in a row are foreign to the template.
 MAX_GAP = 6
 
+
+def _gnu_headers(work: str, license_name: str, version: str) -> list[str]:
+    """The notice that the GNU licences ask for at the top of a file: its first paragraph, all of it, and for one version only."""
+    terms = f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {license_name}"
+    first = f"{terms} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+    rest = (
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {license_name} for more details. You should have received a copy "
+        f"of the GNU {license_name} along with this {work}. If not, see <https://www.gnu.org/licenses/>."
+    )
+    return [first, f"{first} {rest}", f"{terms} version {version} as published by the Free Software Foundation."]
+
+
 #: Usual wording of licence notices and of short licence texts.
 TEMPLATES = {
     "MIT": [
@@ -36,13 +54,12 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", *_gnu_headers("program", "General Public License", "3")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", *_gnu_headers("program", "General Public License", "2")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", *_gnu_headers("library", "Lesser General Public License", "3")],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.", *_gnu_headers("library", "Lesser General Public License", "2.1")],
+    "LGPL-2.0": ["This work is licensed under the GNU Library General Public License, version 2.", *_gnu_headers("library", "Library General Public License", "2")],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", *_gnu_headers("program", "Affero General Public License", "3")],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
@@ -72,13 +89,22 @@ def _bigrams(h: np.ndarray) -> np.ndarray:
     return (h[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ h[1:]
 
 
+@lru_cache(maxsize=1)
+def standard_templates() -> dict[str, list[str]]:
+    """``TEMPLATES`` and the full licence texts."""
+    templates = {name: list(wordings) for name, wordings in TEMPLATES.items()}
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        templates.setdefault(file.stem, []).append(file.read_text("utf-8"))
+    return templates
+
+
 class LicenseMatcher:
-    def __init__(self, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE, max_gap: int = MAX_GAP):
+    def __init__(self, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE, max_gap: int = MAX_GAP):
         self.min_dice, self.max_gap = min_dice, max_gap
         #: Name, number of different bigrams and longest passage to compare, of every template.
         self.templates: list[tuple[str, int, int]] = []
         bigrams = []
-        for name, wordings in templates.items():
+        for name, wordings in (templates or standard_templates()).items():
             for wording in wordings:
                 _, _, data, offsets = next(slices(pa.array([wording])))
                 all_of_it = _bigrams(words(data, offsets, ALPHANUMERIC).hashes())

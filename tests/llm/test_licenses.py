@@ -4,7 +4,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from adlens.llm.licenses import TEMPLATES, LicenseMatcher, find_licenses
+from adlens.llm.licenses import TEMPLATES, LicenseMatcher, find_licenses, standard_templates
 
 DOCUMENTS = "doc_id long, text string, license string"
 
@@ -49,3 +49,16 @@ def test_common_words_near_a_notice_do_not_hide_it():
     [[match]] = LicenseMatcher().find(pa.array([text]))
     assert (match["license"], match["dice"], match["passage"]) == ("MIT", 1.0, "licensed under the mit license")
     assert _found(f"{text} Under the sea. {text}") == [["MIT", "MIT"]]
+
+
+def test_versions_and_full_texts_are_told_apart():
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    kinds = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+             ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3")]
+    assert _found(*[header.format(name, version) for _, name, version in kinds]) == [[k[0]] for k in kinds]
+    full = {name: wordings[-1] for name, wordings in standard_templates().items() if len(wordings[-1]) > 1000}
+    assert len(full) >= 18
+    assert _found(*[f"Copyright 2020 Some One\n{text}" for text in full.values()]) == [[name] for name in full]
