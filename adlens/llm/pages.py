@@ -36,6 +36,13 @@ FURNITURE_WORDS = frozenset(
     "popup privacy promo promotion related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription toolbar widget widgets".split()
 )
+#: Words that a name of furniture may have besides, such as those in "main-nav" and "sidebar-left".
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box button buttons container desktop footer global group inner item items left link links list main mobile page panel "
+    "primary right secondary section site top wrap wrapper".split()
+)
+#: Furniture that may hold articles other than the page's own.
+OTHER_ARTICLES = frozenset("comment comments disqus modal popup promo promotion related replies reply respond sponsor sponsored widget widgets".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_article"]
@@ -99,6 +106,7 @@ LABELLED_BLOCKS = """
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
+_SIZES = re.compile(r"\d+(?:x\d+)?")
 
 
 @dataclass
@@ -112,13 +120,28 @@ class Block:
         return min(1.0, self.linked / len(self.text))
 
 
-def _marks(name: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
-    """Whether an element is furniture and whether it is an article."""
-    names = {p for _, value in _ATTRIBUTE.findall(attributes) for p in _NAME_PARTS.findall(value.lower())} if "=" in attributes else set()
-    article = name in ("article", "main") or bool(names & ARTICLE_WORDS)
+def _marks(name: str, attributes: str, around: list[tuple[str, int, bool]]) -> tuple[int, bool]:
+    """How far an element is furniture, and whether it is an article.
+
+    0 stands for no furniture, 1 for furniture by its name, which an article inside may
+    clear, and 2 for furniture whose articles are not the page's own.  ``around`` are the
+    open elements with their marks.
+    """
+    _, outer, inside_article = around[-1]
+    values = [v.strip("\"'").lower() for _, v in _ATTRIBUTE.findall(attributes)] if "=" in attributes else []
+    names = [set(_NAME_PARTS.findall(_SIZES.sub("", word))) for value in values for word in value.split()]
+    article = name in ("article", "main") or any(parts & ARTICLE_WORDS for parts in names)
+    # A whole name has to name furniture: "has-sidebar" says something about an element that is none.
+    named = set().union(*[parts for parts in names if parts & FURNITURE_WORDS and parts <= FURNITURE_WORDS | NEUTRAL_WORDS])
+    if name in ("html", "body"):
+        return outer, article
+    if name in ("article", "main"):
+        own = outer == 1 and not named & OTHER_ARTICLES and not any(e[0] in ("article", "main") for e in around)
+        return 0 if own else outer, article
     # The header of an article holds its title; the header of a page is furniture.
-    furniture = name in FURNITURE_ELEMENTS or (name == "header" and not inside_article) or bool(names & FURNITURE_WORDS)
-    return furniture and name not in ("html", "body", "article", "main"), article
+    if name in FURNITURE_ELEMENTS or (name == "header" and not inside_article) or named & OTHER_ARTICLES:
+        return 2, article
+    return max(outer, int(bool(named))), article
 
 
 def blocks(page: str) -> list[Block]:
@@ -127,14 +150,14 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked_parts: list[str] = []
     # Open elements with what they say about the text inside: (name, furniture, article).
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     in_link = False
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(linked_parts)).split()))
-            found.append(Block(text, linked, stack[-1][1], stack[-1][2]))
+            found.append(Block(text, linked, stack[-1][1] > 0, stack[-1][2]))
         parts.clear()
         linked_parts.clear()
 
@@ -170,10 +193,10 @@ def blocks(page: str) -> list[Block]:
             if depth and (name in BLOCKS or not any(s[0] in BLOCKS for s in stack[depth + 1 :])):
                 del stack[depth:]
         elif name in BLOCKS:
-            furniture, article = _marks(name, attributes, stack[-1][2])
             if name in ("p", "li") and stack[-1][0] == name:
                 stack.pop()
-            stack.append((name, stack[-1][1] or furniture, stack[-1][2] or article))
+            furniture, article = _marks(name, attributes, stack)
+            stack.append((name, furniture, stack[-1][2] or article))
     close_block()
     return found
 

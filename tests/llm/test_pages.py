@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from adlens.llm.pages import FEATURES, LABELLED_BLOCKS, DecisionTree, extract_text, main_text
 
@@ -27,6 +28,17 @@ def test_page_without_article_element():
     assert main_text(page) == f"{first.strip()}\n\n{second.strip()}"
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "post share-on", "sidebar", "content sidebar", "no-comments"])
+def test_wrapper_does_not_hide_the_article(wrapper):
+    page = f'<div class="{wrapper}"><article><h1>Title</h1><p>Some text.</p></article><div class="main-nav"><p>{"menu " * 30}</p></div></div>'
+    assert main_text(page) == "Title\n\nSome text."
+
+
+def test_comments_stay_out_without_an_article_around_them():
+    page = '<article><p>Some text.</p></article><div id="comments"><article><p>I like this text very much.</p></article></div>'
+    assert main_text(page) == "Some text."
+
+
 def test_broken_markup_ends_without_losing_text():
     assert main_text("<article><p>a < b and <b>c<p>next &am") == "a < b and c\n\nnext &am"
     assert main_text("<article><p>kept<p cl") == "kept"
