@@ -101,6 +101,91 @@ LABELLED_BLOCKS = """
   4 0.00   2 1.00   3 1.00 0 0 0
   3 0.00   5 0.00   2 0.50 0 0 0
   6 0.30   4 0.00   3 0.00 0 0 0
+  2 0.00  60 0.00  45 0.00 0 0 1
+  3 0.00  35 0.00  30 0.00 0 0 1
+  4 0.00  80 0.00  12 0.00 0 0 1
+  6 0.00  50 0.00  22 0.00 0 0 1
+  8 0.00  25 0.00  40 0.00 0 0 1
+ 10 0.00  45 0.00  18 0.00 0 0 1
+ 12 0.00   4 0.00  30 0.00 0 0 1
+ 12 0.00  30 0.00   5 0.00 0 0 1
+ 14 0.00  18 0.00  35 0.00 0 0 1
+  9 0.00  60 0.00   3 0.00 0 0 1
+  8 0.00  40 0.00   1 0.00 0 0 1
+ 11 0.00  70 0.00   2 1.00 0 0 1
+  9 0.00  35 0.00   0 0.00 0 0 1
+ 13 0.00  22 0.00   0 0.00 0 0 1
+  5 0.00  12 0.00  14 0.00 0 0 1
+  3 0.00   2 1.00  20 0.00 0 0 1
+  6 0.00   1 1.00  45 0.00 0 0 1
+  8 0.00   3 1.00  30 0.00 0 0 1
+  5 0.00   4 0.00  18 0.00 0 0 1
+  2 0.00   1 1.00  60 0.00 0 0 1
+  9 0.00   6 0.00  25 0.00 0 0 1
+  2 0.00  14 0.00  25 0.00 0 0 1
+  2 0.00  30 0.00  14 0.00 0 0 1
+  3 0.00  16 0.00  12 0.00 0 0 1
+  2 1.00  30 0.00  40 0.00 0 0 0
+  3 0.90   3 0.00  25 0.00 0 0 0
+  1 1.00   0 0.00   2 1.00 0 0 0
+  2 1.00   1 1.00   1 1.00 0 0 0
+  2 1.00   1 0.00   0 0.00 0 0 0
+  3 1.00   0 0.00   3 1.00 0 0 0
+ 14 0.00   5 0.00   5 0.00 0 0 1
+ 13 0.00   3 0.00   3 0.00 0 0 1
+ 15 0.00   4 0.00   6 0.00 0 0 1
+  8 0.00  11 0.00   1 0.00 0 0 1
+  9 0.00  14 0.00   2 0.00 0 0 1
+ 14 0.00   5 0.00   2 0.00 0 0 1
+ 25 0.00   5 0.00   2 0.00 0 0 1
+  1 0.00   1 0.00   1 0.00 0 0 0
+  2 0.00   2 0.00   2 0.00 0 0 0
+  2 0.00   3 0.00   0 0.00 0 0 0
+  1 1.00   2 1.00   8 0.00 0 0 0
+  2 1.00   1 1.00  10 0.00 0 0 0
+  2 1.00   2 1.00   6 0.00 0 0 0
+  1 0.00  60 0.00   0 0.00 0 0 0
+  1 0.00  12 0.00   2 1.00 0 0 0
+  1 0.00   8 0.00   2 1.00 0 0 0
+  3 0.00  45 0.00   0 0.00 0 0 0
+  2 0.00  30 0.00   3 1.00 0 0 0
+  4 0.00   9 0.00   0 0.00 0 0 0
+  3 0.00   2 1.00   2 1.00 0 0 0
+  2 0.00  12 0.00   2 0.00 0 0 0
+  3 1.00   2 1.00   4 1.00 0 1 1
+  1 1.00   1 1.00  20 0.00 0 1 1
+  3 0.40  60 0.00  40 0.00 0 1 1
+  8 0.00   3 0.30   2 1.00 0 1 1
+  9 0.00   0 0.00   4 1.00 0 1 1
+ 10 0.00   5 0.00   0 0.00 0 1 1
+  6 0.00   2 0.00   6 0.00 0 1 1
+  5 0.50   2 1.00  75 0.00 0 1 1
+  2 1.00  60 0.00   2 1.00 0 1 1
+ 14 0.90   3 1.00   6 1.00 0 1 1
+ 25 0.80  10 0.90  12 1.00 0 1 1
+  4 0.00   2 1.00   3 1.00 0 1 1
+  3 0.00   5 0.00   2 0.50 0 1 1
+  6 0.30   4 0.00   3 0.00 0 1 1
+  2 1.00  30 0.00  40 0.00 0 1 1
+  3 0.90   3 0.00  25 0.00 0 1 1
+  1 1.00   0 0.00   2 1.00 0 1 1
+  2 1.00   1 1.00   1 1.00 0 1 1
+  2 1.00   1 0.00   0 0.00 0 1 1
+  3 1.00   0 0.00   3 1.00 0 1 1
+  1 0.00   1 0.00   1 0.00 0 1 1
+  2 0.00   2 0.00   2 0.00 0 1 1
+  2 0.00   3 0.00   0 0.00 0 1 1
+  1 1.00   2 1.00   8 0.00 0 1 1
+  2 1.00   1 1.00  10 0.00 0 1 1
+  2 1.00   2 1.00   6 0.00 0 1 1
+  1 0.00  60 0.00   0 0.00 0 1 1
+  1 0.00  12 0.00   2 1.00 0 1 1
+  1 0.00   8 0.00   2 1.00 0 1 1
+  3 0.00  45 0.00   0 0.00 0 1 1
+  2 0.00  30 0.00   3 1.00 0 1 1
+  4 0.00   9 0.00   0 0.00 0 1 1
+  3 0.00   2 1.00   2 1.00 0 1 1
+  2 0.00  12 0.00   2 0.00 0 1 1
 """
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)

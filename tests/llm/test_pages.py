@@ -28,6 +28,16 @@ def test_page_without_article_element():
     assert main_text(page) == f"{first.strip()}\n\n{second.strip()}"
 
 
+@pytest.mark.parametrize("short", [5, 9, 12, 16])
+@pytest.mark.parametrize("long", [14, 25, 45, 80])
+def test_short_blocks_of_a_page_of_plain_elements_stay(short, long):
+    say = lambda n: " ".join(["word"] * n)
+    article = [say(n) for n in (4, long, short, long, 3, long, 12)]
+    menu = "".join(f"<div><a href=x>{label}</a></div>" for label in ("Start", "Latest news", "End"))
+    page = f"{menu}{''.join(f'<div>{block}</div>' for block in article)}<div>Imprint</div><div><a href=y>Privacy policy</a></div>"
+    assert main_text(page) == "\n\n".join(article)
+
+
 @pytest.mark.parametrize("wrapper", ["layout has-sidebar", "post share-on", "sidebar", "content sidebar", "no-comments"])
 def test_wrapper_does_not_hide_the_article(wrapper):
     page = f'<div class="{wrapper}"><article><h1>Title</h1><p>Some text.</p></article><div class="main-nav"><p>{"menu " * 30}</p></div></div>'
