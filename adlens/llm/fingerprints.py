@@ -1,66 +1,96 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections.
 
-A paragraph's digest hashes its text, a section's the digests of eight paragraphs, and
-the root the digests of all sections.  Equal roots mean equal texts.  Where roots differ,
-only differing sections and paragraphs need a look; within a differing paragraph, digests
-of short pieces tell which part of it changed.
+A paragraph's digest hashes its text, a section's the digests of its paragraphs, and the
+root the digests of all sections.  Equal roots mean equal texts.  Where roots differ, only
+differing sections need a look, and hashes of short pieces tell how much of the text is the
+same.
+
+Sections and pieces end where their content says so, not after a fixed length, and are
+matched by value.  Text put in or taken out changes those around it and no later ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SECTION_PARAGRAPHS = 8
-PIECE_CHARACTERS = 16
-#: Paragraphs below this length are cut into finer pieces, so that a small edit leaves most of them.
-SHORT_PARAGRAPH, SHORT_PIECE_CHARACTERS = 64, 4
+#: A section ends with a paragraph whose digest starts with one of these, which is one in eight.
+SECTION_ENDS = ["0", "1"]
+#: A piece ends at the first byte from the fourth on whose low three bits are 101, such as "e", or else after 64 bytes.
+PIECE = "(?s).{3,63}?[" + "".join(f"\\x{byte:02x}" for byte in range(5, 256, 8)) + "]|.{1,64}"
 _FIRST_ID = -(2**63)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def merkle_tree(text: Column) -> Column:
-    """``root``, ``sections`` and ``paragraphs``, each paragraph with a digest and its pieces' hashes.
+    """``root``, ``sections``, ``pieces`` and ``size``: digests of all sections, numbered hashes of all pieces, and bytes.
 
     Null counts as the empty text, which is one empty paragraph.  Line ends belong to the
     paragraph that they close.
     """
-    cut = lambda p, size: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
-    short = lambda p: F.char_length(p) < SHORT_PARAGRAPH
-    width = lambda p: F.when(short(p), SHORT_PIECE_CHARACTERS).otherwise(PIECE_CHARACTERS)
-    pieces = lambda p: F.transform(
-        F.when(short(p), cut(p, SHORT_PIECE_CHARACTERS)).otherwise(cut(p, PIECE_CHARACTERS)), lambda piece: F.xxhash64(piece)
-    )
-    paragraphs = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "(?<=\n)"), lambda p: F.struct(F.sha2(p, 256).alias("digest"), pieces(p).alias("pieces"), width(p).alias("width"))
-    )
-    return F.transform(F.array(paragraphs), _with_parents)[0]
+    text = F.coalesce(text, F.lit(""))
+    paragraphs = F.transform(F.split(text, "(?<=\n)"), lambda p: F.sha2(p, 256))
+    # One character for each byte, so that pieces end in texts of any script.
+    in_bytes = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    hashed = lambda piece: _with_length(F.xxhash64(piece), F.char_length(piece))
+    pieces = F.sort_array(F.transform(F.regexp_extract_all(in_bytes, F.lit(PIECE), F.lit(0)), hashed))
+    return _let(_let(paragraphs, _sections), lambda s: F.struct(
+        F.sha2(F.array_join(s, ""), 256).alias("root"), s.alias("sections"), _let(pieces, _numbered).alias("pieces"), F.octet_length(text).alias("size")))
+
+
+def _with_length(value: Column, length: Column) -> Column:
+    """A hash whose low seven bits hold the length of its piece."""
+    return value.bitwiseAND(F.lit(-128)).bitwiseOR(length.cast("long"))
+
 
+def _length(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(127))
 
-def _with_parents(paragraphs: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION_PARAGRAPHS))
-    sections = F.transform(starts, lambda i: F.sha2(F.array_join(F.slice(paragraphs, i, SECTION_PARAGRAPHS)["digest"], ""), 256))
-    return F.transform(
-        F.array(sections), lambda s: F.struct(F.sha2(F.array_join(s, ""), 256).alias("root"), s.alias("sections"), paragraphs.alias("paragraphs"))
-    )[0]
+
+def _sections(paragraphs: Column) -> Column:
+    n = F.size(paragraphs)
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | F.left(F.get(paragraphs, i - 1), F.lit(1)).isin(SECTION_ENDS))
+
+    def digests(ends: Column) -> Column:
+        begin = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
+        return F.transform(ends, lambda end, k: F.sha2(F.array_join(F.slice(paragraphs, begin(k) + 1, end - begin(k)), ""), 256))
+
+    return _let(ends, digests)
+
+
+def _numbered(hashes: Column) -> Column:
+    """Tell equal ones of the sorted ``hashes`` apart by a number, so that sets of them keep their counts."""
+    n = F.size(hashes)
+    starts = F.filter(F.sequence(F.lit(0), n), lambda i: (i < n) & ((i == 0) | (F.get(hashes, i) != F.get(hashes, i - 1))))
+    return _let(starts, lambda starts: F.flatten(F.transform(starts, lambda start, k: F.transform(
+        F.sequence(F.lit(1), F.coalesce(F.get(starts, k + 1), n) - start), lambda copy: _with_length(F.xxhash64(F.get(hashes, start), copy), _length(F.get(hashes, start)))))))
 
 
 def changed_sections(a: Column, b: Column) -> Column:
-    """The positions, from 0, of the sections in which two trees differ."""
-    longest = F.greatest(F.size(a["sections"]), F.size(b["sections"]))
-    return F.filter(F.sequence(F.lit(0), longest - 1), lambda i: ~F.get(a["sections"], i).eqNullSafe(F.get(b["sections"], i)))
+    """The positions, from 0, of the sections of ``a`` that ``b`` no longer has.
+
+    If ``b`` has them all, those of its new ones; if it only repeats or reorders sections,
+    the positions at which the two differ.
+    """
+    a, b = a["sections"], b["sections"]
+    positions = lambda s: F.sequence(F.lit(0), F.size(s) - 1)
+    only = lambda s, other: _let(F.array_except(s, other), lambda new: F.filter(positions(s), lambda i: F.array_contains(new, F.get(s, i))))
+    longest = F.when(F.size(a) > F.size(b), a).otherwise(b)
+    differing = F.filter(positions(longest), lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i)))
+    return F.when(F.size(F.array_except(a, b)) > 0, only(a, b)).when(F.size(F.array_except(b, a)) > 0, only(b, a)).otherwise(differing)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """1 for equal roots, else the share of text in pieces that stand unchanged at their place, below 1."""
-    extent = lambda p: F.size(p["pieces"]) * p["width"]
-    count = lambda paragraphs: F.aggregate(paragraphs, F.lit(0), lambda n, p: n + extent(p))
-    same_pieces = lambda p, q: F.size(F.filter(F.zip_with(p["pieces"], q["pieces"], lambda x, y: x == y), lambda same: same)) * p["width"]
-    common = F.zip_with(
-        a["paragraphs"], b["paragraphs"],
-        lambda p, q: F.when(p.isNull() | q.isNull(), 0).when(p["digest"] == q["digest"], extent(p)).otherwise(same_pieces(p, q)),
-    )
-    total = F.greatest(count(a["paragraphs"]), count(b["paragraphs"]), F.lit(1))
-    return F.when(a["root"] == b["root"], 1.0).otherwise(F.aggregate(common, F.lit(0), lambda n, x: n + x) / total)
+    """1 for equal roots, else the share of text in pieces that both have, below 1."""
+    total = F.greatest(a["size"], b["size"], F.lit(1))
+    common = F.aggregate(F.array_intersect(a["pieces"], b["pieces"]), F.lit(0).cast("long"), lambda n, piece: n + _length(piece))
+    return F.when(a["root"] == b["root"], 1.0).otherwise(F.least(common, total - 1) / total)
 
 
 def with_next_text(docs: DataFrame, document_id: str = "doc_id", text: str = "text", ranges: int | None = None) -> DataFrame:

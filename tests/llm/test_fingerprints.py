@@ -1,6 +1,9 @@
 import hashlib
+import random
 
-from adlens.llm.fingerprints import compare_fingerprints, with_edited_tail, with_next_text
+from pyspark.sql import functions as F
+
+from adlens.llm.fingerprints import changed_sections, compare_fingerprints, likeness, merkle_tree, with_edited_tail, with_next_text
 
 DOCUMENTS = "doc_id long, text string, next_text string"
 
@@ -36,3 +39,16 @@ def test_small_and_repeated_tables(spark):
     assert alone.near_next == 1 and alone.near_edited < 1
     df = spark.createDataFrame([(1, "a", ""), (1, "a", ""), (None, "b", ""), (2, None, "")], DOCUMENTS)
     assert sorted((r.doc_id or 0, r.next_text) for r in with_next_text(df, ranges=3).collect()) == [(0, "a"), (1, ""), (1, "a"), (2, "b")]
+
+
+def test_inserted_and_removed_text_changes_only_its_surroundings(spark):
+    rng = random.Random(3)
+    say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(12))
+    lines = [say("abcdefghijklmnopqrstuvwxyz") for _ in range(200)]
+    text, other_script = "\n".join(lines), "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(2000))
+    pairs = [(text, "\n".join([lines[0], "one more line", *lines[1:]])), (text, "\n".join(lines[:1] + lines[2:])), (text, text[:5] + "X" + text[5:]),
+             (other_script, other_script[:5] + "X" + other_script[5:]), (text, "\n".join(say("abcdefghijklmnopqrstuvwxyz") for _ in range(200)))]
+    trees = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select("i", merkle_tree(F.col("a")).alias("a"), merkle_tree(F.col("b")).alias("b"))
+    got = trees.select(likeness(F.col("a"), F.col("b")).alias("near"), changed_sections(F.col("a"), F.col("b")).alias("changed"), F.size("a.sections").alias("n")).orderBy("i").collect()
+    assert all(0.95 < r.near < 1 for r in got[:4]) and got[4].near < 0.1
+    assert all(r.n > 10 and 1 <= len(r.changed) <= 2 and max(r.changed) <= 2 for r in got[:3])
