@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, fingerprints, licenses, mixing, pages, quality, scoring, secrets, sharding, simhash
+from adlens.llm import decontamination, exact, fingerprints, licenses, mixing, pages, quality, scoring, secrets, sharding, simhash
 from adlens.session import cut_lineage
 
 
@@ -89,3 +89,8 @@ def fingerprint_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy with an edited tail, and how alike they are."""
     texts = fingerprints.with_next_text(_table(spark, data_dir, "documents"))
     return fingerprints.compare_fingerprints(fingerprints.with_edited_tail(texts))
+
+
+def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of all with its text, and how many there are."""
+    return exact.mark_copies(_table(spark, data_dir, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
