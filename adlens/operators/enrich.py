@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from adlens.session import BROADCAST_ROW_LIMIT
 
-ENRICH_ADDED = [
-    "dow", "is_weekend", "month", "quarter", "year", "iso_week",
-    "launched_on_festival", "in_festival_window_name", "in_festival_window",
-]
+# Columns that a campaign takes from the calendar, by their names there.
+FROM_CALENDAR = {
+    "dow": "dow", "is_weekend": "is_weekend", "month": "month", "quarter": "quarter", "year": "year", "iso_week": "iso_week",
+    "festival_name": "launched_on_festival", "festival_window_name": "in_festival_window_name", "in_festival_window": "in_festival_window",
+}
+ENRICH_ADDED = list(FROM_CALENDAR.values())
 
 
 def enrich_campaigns(staged: DataFrame, calendar: DataFrame, calendar_rows: int | None = None) -> DataFrame:
@@ -20,17 +22,17 @@ def enrich_campaigns(staged: DataFrame, calendar: DataFrame, calendar_rows: int
     number of calendar rows is known (it is fixed by the date range) and small, the
     calendar is broadcast and the campaign side is never shuffled.
     """
-    cal = calendar.select(
-        F.col("date").alias("campaign_date"),
-        "dow", "is_weekend", "month", "quarter", "year", "iso_week",
-        F.col("festival_name").alias("launched_on_festival"),
-        F.col("festival_window_name").alias("in_festival_window_name"),
-        "in_festival_window",
-    )
+    cal = calendar.select(F.col("date").alias("campaign_date"), *[F.col(name).alias(to) for name, to in FROM_CALENDAR.items()])
     if calendar_rows is not None and calendar_rows <= BROADCAST_ROW_LIMIT:
         cal = F.broadcast(cal)
     return staged.join(cal, "campaign_date", "left").select(*staged.columns, *ENRICH_ADDED)
 
 
+def enrichment_statement(staged: str, calendar: str) -> str:
+    """The query that ``enrich_campaigns`` stands for, over these two relations."""
+    added = ", ".join(f"launch_day.{name} AS {to}" for name, to in FROM_CALENDAR.items())
+    return f"SELECT campaign.*, {added} FROM {staged} AS campaign LEFT JOIN {calendar} AS launch_day ON campaign_date = launch_day.date"
+
+
 # Start of DuckDB statements over the enriched rows, read from a view of that name.
 ENRICHED_CTES = "WITH enriched AS (SELECT * FROM enriched_campaigns)"

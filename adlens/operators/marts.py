@@ -8,6 +8,8 @@ rank error 1/10000), matching the approximate medians the marts advertise.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,60 +20,82 @@ def _ratio_of_sums(num: str, den: str) -> Column:
     return F.try_divide(F.sum(num).cast("double"), F.sum(den).cast("double"))
 
 
-def _approx_median(c: str) -> Column:
-    return F.percentile_approx(c, 0.5, MEDIAN_ACCURACY)
+@dataclass(frozen=True)
+class Mart:
+    """A grouped aggregate of the enriched campaigns: the SQL of each key and measure by name.
+
+    The same definition serves a DataFrame and the text of a stored view.
+    """
+
+    keys: dict[str, str]
+    measures: dict[str, str]
+
+    def over(self, enriched: DataFrame) -> DataFrame:
+        keys, measures = ([F.expr(sql).alias(name) for name, sql in part.items()] for part in (self.keys, self.measures))
+        return enriched.groupBy(*keys).agg(*measures)
+
+    def statement(self, enriched: str) -> str:
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in (self.keys | self.measures).items())
+        return f"SELECT {columns} FROM {enriched} GROUP BY ALL"
+
+
+def _same(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+def _sums(**names: str) -> dict[str, str]:
+    return {name: f"sum({column})" for name, column in names.items()}
+
+
+FUNNEL_RATES = {
+    "ctr_w": ("clicks", "impressions"),
+    "click_to_lead_w": ("leads", "clicks"),
+    "lead_to_conv_w": ("conversions", "leads"),
+    "revenue_per_conv_w": ("revenue", "conversions"),
+    "rev_to_cost_w": ("revenue", "acquisition_cost"),
+}
+
+_N = {"n_campaigns": "count(*)"}
+_ROI = {"roi_avg": "avg(roi_reported)"}
+_ROI_MEDIAN = {"roi_median": f"percentile_approx(roi_reported, 0.5, {MEDIAN_ACCURACY})"}
+_LOSS = {"loss_share": "avg(is_loss_making)"}
+_ENGAGEMENT = {"engagement_avg": "avg(engagement_score)"}
+
+FUNNEL = Mart(
+    _same("brand", "campaign_type", "channel_mode", "target_audience"),
+    _N
+    | _sums(
+        total_impressions="impressions", total_clicks="clicks", total_leads="leads", total_conversions="conversions",
+        total_revenue="revenue", total_cost="acquisition_cost",
+    )
+    | {rate: f"try_divide(double(sum({above})), double(sum({below})))" for rate, (above, below) in FUNNEL_RATES.items()}
+    | _ROI | _ROI_MEDIAN | _LOSS | _ENGAGEMENT,
+)
+BRAND_MONTHLY = Mart(
+    _same("brand", "year", "month") | {"month_start": "trunc(campaign_date, 'month')"},
+    _N
+    | _sums(impressions="impressions", conversions="conversions", revenue="revenue", cost="acquisition_cost")
+    | _ROI | _LOSS | {"festival_window_campaigns": "count_if(coalesce(in_festival_window, false))"},
+)
+AUDIENCE_CHANNEL = Mart(_same("target_audience", "channel_used"), _N | _ROI | _ROI_MEDIAN | _LOSS | _ENGAGEMENT)
 
 
 def mart_funnel(enriched: DataFrame) -> DataFrame:
     """Volumes, volume-weighted rates, ROI mean/median, loss share and engagement by
     brand, campaign type, channel mode and audience."""
-    return enriched.groupBy("brand", "campaign_type", "channel_mode", "target_audience").agg(
-        F.count("*").alias("n_campaigns"),
-        F.sum("impressions").alias("total_impressions"),
-        F.sum("clicks").alias("total_clicks"),
-        F.sum("leads").alias("total_leads"),
-        F.sum("conversions").alias("total_conversions"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("acquisition_cost").alias("total_cost"),
-        _ratio_of_sums("clicks", "impressions").alias("ctr_w"),
-        _ratio_of_sums("leads", "clicks").alias("click_to_lead_w"),
-        _ratio_of_sums("conversions", "leads").alias("lead_to_conv_w"),
-        _ratio_of_sums("revenue", "conversions").alias("revenue_per_conv_w"),
-        _ratio_of_sums("revenue", "acquisition_cost").alias("rev_to_cost_w"),
-        F.avg("roi_reported").alias("roi_avg"),
-        _approx_median("roi_reported").alias("roi_median"),
-        F.avg("is_loss_making").alias("loss_share"),
-        F.avg("engagement_score").alias("engagement_avg"),
-    )
+    return FUNNEL.over(enriched)
 
 
 def mart_brand_monthly(enriched: DataFrame) -> DataFrame:
     """Per brand and launch month: campaigns, volumes, money, ROI, loss share and
     campaigns launched inside event windows.  ``year`` and ``month`` come from the
     calendar (null outside it); ``month_start`` from the launch date itself."""
-    return enriched.groupBy(
-        "brand", "year", "month", F.trunc("campaign_date", "month").alias("month_start")
-    ).agg(
-        F.count("*").alias("n_campaigns"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("conversions").alias("conversions"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("acquisition_cost").alias("cost"),
-        F.avg("roi_reported").alias("roi_avg"),
-        F.avg("is_loss_making").alias("loss_share"),
-        F.count_if(F.coalesce(F.col("in_festival_window"), F.lit(False))).alias("festival_window_campaigns"),
-    )
+    return BRAND_MONTHLY.over(enriched)
 
 
 def mart_audience_channel(enriched: DataFrame) -> DataFrame:
     """Audience by channel list as written (not split or reordered), in long form."""
-    return enriched.groupBy("target_audience", "channel_used").agg(
-        F.count("*").alias("n_campaigns"),
-        F.avg("roi_reported").alias("roi_avg"),
-        _approx_median("roi_reported").alias("roi_median"),
-        F.avg("is_loss_making").alias("loss_share"),
-        F.avg("engagement_score").alias("engagement_avg"),
-    )
+    return AUDIENCE_CHANNEL.over(enriched)
 
 
 def brand_overview(enriched: DataFrame) -> DataFrame:
@@ -144,15 +168,6 @@ def monthly_trend(monthly: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
-FUNNEL_RATES = {
-    "ctr_w": ("clicks", "impressions"),
-    "click_to_lead_w": ("leads", "clicks"),
-    "lead_to_conv_w": ("conversions", "leads"),
-    "revenue_per_conv_w": ("revenue", "conversions"),
-    "rev_to_cost_w": ("revenue", "acquisition_cost"),
-}
-
-
 def brand_funnel_trend(staged: DataFrame) -> DataFrame:
     """Volume-weighted funnel rates per brand and launch month, with their change from the month before.
 

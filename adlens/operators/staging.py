@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Raw export column -> staged name and type.
@@ -27,46 +27,38 @@ STAGED_FIELDS = [
     ("Engagement_Score", "engagement_score", "double"),
 ]
 
-DERIVED_COLUMNS = [
-    "ctr", "click_to_lead", "lead_to_conv", "imp_to_conv", "revenue_per_conv", "conv_rate",
-    "roi_rev_over_cost", "roi_net_over_cost", "channel_mode", "is_loss_making",
-]
-
-STAGED_COLUMNS = [name for _, name, _ in STAGED_FIELDS] + DERIVED_COLUMNS
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` when the denominator is positive, else null (null operands give null)."""
-    return F.when(den > 0, num.cast("double") / den.cast("double"))
+# Rates of a campaign: null unless the denominator is positive.
+CAMPAIGN_RATES = {
+    "ctr": ("clicks", "impressions"),
+    "click_to_lead": ("leads", "clicks"),
+    "lead_to_conv": ("conversions", "leads"),
+    "imp_to_conv": ("conversions", "impressions"),
+    "revenue_per_conv": ("revenue", "conversions"),
+    "conv_rate": ("conversions", "impressions"),
+    "roi_rev_over_cost": ("revenue", "acquisition_cost"),
+    "roi_net_over_cost": ("(revenue - acquisition_cost)", "acquisition_cost"),
+}
 
+# SQL of the columns that staging derives.  A list of channels has a comma; a missing list
+# counts as a single channel, and a missing ROI as no loss.
+DERIVED_COLUMNS = {name: f"if({below} > 0, double({above}) / {below}, NULL)" for name, (above, below) in CAMPAIGN_RATES.items()} | {
+    "channel_mode": "if(contains(channel_used, ','), 'multi', 'single')",
+    "is_loss_making": "if(roi_reported < 1, 1, 0)",
+}
 
-def channel_mode(channel_used: Column) -> Column:
-    """``multi`` for a comma-separated channel list, otherwise ``single`` (null included)."""
-    return F.when(channel_used.contains(","), F.lit("multi")).otherwise(F.lit("single"))
-
-
-def loss_flag(roi: Column) -> Column:
-    """1 when the reported ROI multiplier is below 1, else 0 (null included)."""
-    return F.when(roi < 1, F.lit(1)).otherwise(F.lit(0))
+STAGED_COLUMNS = [name for _, name, _ in STAGED_FIELDS] + list(DERIVED_COLUMNS)
 
 
 def stage_campaigns(raw: DataFrame) -> DataFrame:
     """Rename and type the raw columns, then add funnel rates, ROI formulas and flags."""
     typed = raw.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in STAGED_FIELDS])
-    c = F.col
-    return typed.select(
-        "*",
-        safe_ratio(c("clicks"), c("impressions")).alias("ctr"),
-        safe_ratio(c("leads"), c("clicks")).alias("click_to_lead"),
-        safe_ratio(c("conversions"), c("leads")).alias("lead_to_conv"),
-        safe_ratio(c("conversions"), c("impressions")).alias("imp_to_conv"),
-        safe_ratio(c("revenue"), c("conversions")).alias("revenue_per_conv"),
-        safe_ratio(c("conversions"), c("impressions")).alias("conv_rate"),
-        safe_ratio(c("revenue"), c("acquisition_cost")).alias("roi_rev_over_cost"),
-        safe_ratio(c("revenue") - c("acquisition_cost"), c("acquisition_cost")).alias("roi_net_over_cost"),
-        channel_mode(c("channel_used")).alias("channel_mode"),
-        loss_flag(c("roi_reported")).alias("is_loss_making"),
-    )
+    return typed.select("*", *[F.expr(sql).alias(name) for name, sql in DERIVED_COLUMNS.items()])
+
+
+def staging_statement(source: str, columns: list[str]) -> str:
+    """The query that ``stage_campaigns`` stands for, over the table ``source`` with these columns."""
+    typed = ", ".join(f"CAST({src} AS {t}) AS {dst}" for src, dst, t in STAGED_FIELDS if src in columns)
+    return f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in DERIVED_COLUMNS.items())} FROM (SELECT {typed} FROM {source})"
 
 
 # DuckDB statement of the raw rows over the landing and registry tables, used by the tests

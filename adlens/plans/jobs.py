@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from adlens.operators import labels, marts
 from adlens.operators.calendar import build_calendar, calendar_days, calendar_summary
+from adlens.operators.distribution_shift import distribution_shift
 from adlens.operators.enrich import enrich_campaigns
+from adlens.operators.revisions import month_as_reported
 from adlens.operators.staging import stage_campaigns
 from adlens.plans.warehouse import (
     CALENDAR_TABLE,
     DEFAULT_DATABASE,
     RAW_TABLE,
     Inputs,
-    catalog_row_counts,
     ensure_database,
     load_warehouse,
 )
@@ -69,8 +70,7 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from ``data_dir`` and count every stored table and view."""
-    load_warehouse(spark, Inputs.read(spark, data_dir))
-    return catalog_row_counts(spark, DEFAULT_DATABASE)
+    return load_warehouse(spark, Inputs.read(spark, data_dir))
 
 
 def reload_brand_export_job(spark: SparkSession, data_dir: str, brand: str | None = None) -> DataFrame:
@@ -116,6 +116,11 @@ def mart_brand_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_brand_monthly(enriched_frame(spark, data_dir))
 
 
+def month_as_reported_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's monthly totals as they stood at every month end."""
+    return month_as_reported(raw_frame(spark, data_dir))
+
+
 def mart_audience_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_audience_channel(enriched_frame(spark, data_dir))
 
@@ -200,6 +205,11 @@ def spearman_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.spearman_matrix(enriched_frame(spark, data_dir))
 
 
+def distribution_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each brand's values lie from all others', per measure."""
+    return distribution_shift(staged_frame(spark, data_dir))
+
+
 # --- group comparisons -----------------------------------------------------------------
 
 

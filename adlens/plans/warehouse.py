@@ -3,7 +3,7 @@
 ``load_warehouse`` lands every registered brand's export into the ``campaigns_raw``
 table, writes the ``dim_calendar`` table, and defines the staged, enriched and mart
 views on top of the stored tables in dependency order, so analysts can query them by
-name with ``spark.sql``.  Tables live in a catalog database whose location is in the
+name with ``spark.sql``, in other sessions too.  Tables live in a catalog database whose location is in the
 cluster's shared folder; a reload replaces them, never appends.
 """
 
@@ -16,26 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_days
-from adlens.operators.enrich import enrich_campaigns
-from adlens.operators.marts import mart_audience_channel, mart_brand_monthly, mart_funnel
-from adlens.operators.staging import stage_campaigns
+from adlens.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
+from adlens.operators.enrich import enrichment_statement
+from adlens.operators.marts import AUDIENCE_CHANNEL, BRAND_MONTHLY, FUNNEL
+from adlens.operators.staging import staging_statement
 from adlens.session import shared_dir
 from adlens.sources.ingest import ingest_brand_files, require_all_brands_present, write_raw_table
-from adlens.sources.tables import read_events, read_landing, read_registry
+from adlens.sources.tables import RAW_COLUMNS, read_events, read_landing, read_registry
 
 DEFAULT_DATABASE = "campaign_wh"
 
 RAW_TABLE = "campaigns_raw"
 CALENDAR_TABLE = "dim_calendar"
-VIEW_ORDER = [
-    "stg_campaigns",
-    "campaigns_enriched",
-    "mart_funnel_by_type_channel_audience",
-    "mart_brand_monthly",
-    "mart_audience_channel_matrix",
-]
-
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
@@ -75,20 +67,22 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> st
     return database
 
 
-def define_views(spark: SparkSession, raw: DataFrame, calendar: DataFrame, calendar_rows: int) -> dict[str, DataFrame]:
-    """Register the staged, enriched and mart views over the given tables, in order."""
-    staged = stage_campaigns(raw)
-    enriched = enrich_campaigns(staged, calendar, calendar_rows)
-    views = {
-        "stg_campaigns": staged,
-        "campaigns_enriched": enriched,
-        "mart_funnel_by_type_channel_audience": mart_funnel(enriched),
-        "mart_brand_monthly": mart_brand_monthly(enriched),
-        "mart_audience_channel_matrix": mart_audience_channel(enriched),
+def view_statements(database: str, raw_columns: list[str]) -> dict[str, str]:
+    """The queries of the staged, enriched and mart views, each after those it reads."""
+    raw, calendar, staged, enriched = (f"{database}.{name}" for name in (RAW_TABLE, CALENDAR_TABLE, "stg_campaigns", "campaigns_enriched"))
+    return {
+        "stg_campaigns": staging_statement(raw, raw_columns),
+        "campaigns_enriched": enrichment_statement(staged, calendar),
+        "mart_funnel_by_type_channel_audience": FUNNEL.statement(enriched),
+        "mart_brand_monthly": BRAND_MONTHLY.statement(enriched),
+        "mart_audience_channel_matrix": AUDIENCE_CHANNEL.statement(enriched),
     }
-    for name in VIEW_ORDER:
-        views[name].createOrReplaceTempView(name)
-    return views
+
+
+def define_views(spark: SparkSession, database: str, statements: dict[str, str]) -> None:
+    """Store the views in the database, where every session of its catalog finds them."""
+    for name, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {statement}")
 
 
 def load_warehouse(
@@ -101,21 +95,20 @@ def load_warehouse(
     """Land, store, define and count; returns ``catalog_row_counts`` of the result."""
     require_all_brands_present(inputs.landing, inputs.registry)
     db = ensure_database(spark, database)
-    raw_table, cal_table = f"{db}.{RAW_TABLE}", f"{db}.{CALENDAR_TABLE}"
-    write_raw_table(ingest_brand_files(inputs.landing, inputs.registry), raw_table)
-    build_calendar(spark, inputs.events, start, end).write.mode("overwrite").format("parquet").saveAsTable(cal_table)
-    define_views(spark, spark.table(raw_table), spark.table(cal_table), calendar_days(start, end))
+    write_raw_table(ingest_brand_files(inputs.landing, inputs.registry), f"{db}.{RAW_TABLE}")
+    build_calendar(spark, inputs.events, start, end).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{CALENDAR_TABLE}")
+    define_views(spark, db, view_statements(db, RAW_COLUMNS))
     return catalog_row_counts(spark, db)
 
 
 def catalog_row_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Name, kind and row count of the warehouse's stored tables and views; an object that is missing
     or fails to count is reported with its error, and the others are still counted.  Ordered by name."""
-    objects = [(name, "table", f"{database}.{name}") for name in (RAW_TABLE, CALENDAR_TABLE)] + [(name, "view", name) for name in VIEW_ORDER]
+    objects = [(name, "table") for name in (RAW_TABLE, CALENDAR_TABLE)] + [(name, "view") for name in view_statements(database, RAW_COLUMNS)]
     rows = []
-    for name, kind, ref in objects:
+    for name, kind in objects:
         try:
-            rows.append((name, kind, spark.table(ref).count(), None))
+            rows.append((name, kind, spark.table(f"{database}.{name}").count(), None))
         except Exception as exc:
             rows.append((name, kind, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, CATALOG_SCHEMA).orderBy("name")

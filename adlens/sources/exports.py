@@ -17,6 +17,8 @@ after a failure or a restart lands nothing twice.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.session import broadcast_if_small
+from adlens.sources.ingest import MissingBrandExport
 from adlens.sources.tables import LANDING_SCHEMA
 
 # The export's own header, in file order: the landing columns after the landing metadata.
@@ -39,7 +42,8 @@ def _strip_scheme(path: str) -> str:
 def export_name(folder: str) -> F.Column:
     """The first path element under ``folder`` of the file a row was read from."""
     root = _strip_scheme(folder)
-    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
+    # Paths come with blanks and other special characters encoded; a plus sign is none of them.
+    path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), _SCHEME, "")
     rel = F.substring(path, len(root) + 2, 1 << 20)
     return F.split(rel, "/").getItem(0)
 
@@ -77,6 +81,43 @@ def read_brand_exports(spark: SparkSession, folder: str, registry: DataFrame) ->
     return tagged.select("brand", "source_file", "loaded_at", *EXPORT_SCHEMA.fieldNames())
 
 
+def read_exports_by_header(spark: SparkSession, folder: str, registry: DataFrame) -> DataFrame:
+    """``brand`` and the export columns of every registered brand's export, as written.
+
+    Columns are found by the names in each export's header, in any order; others are left
+    out.  Fields may hold commas, quotes, line breaks and outer spaces.  Empty text is null.
+    Exports with the same header are read in one scan.  Raises ``MissingBrandExport``
+    naming all exports that are absent, before anything is read.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    exports, absent, by_header = registry.select("brand", "source_file").collect(), [], defaultdict(list)
+    for export in exports:
+        try:
+            header = tuple(reader.csv(f"{folder}/{export.source_file}").columns)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            absent.append(export.source_file)
+            continue
+        unnamed = set(EXPORT_SCHEMA.names) - set(header)
+        if unnamed:
+            raise ValueError(f"{export.source_file} has no column {', '.join(sorted(unnamed))}")
+        by_header[header].append(export.source_file)
+    if absent:
+        raise MissingBrandExport(f"exports not found in {folder}: {', '.join(sorted(absent))}")
+    brands = F.create_map(*[F.lit(x) for export in exports for x in (export.source_file, export.brand)])
+    parts = [
+        reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
+        .csv([f"{folder}/{name}" for name in names])
+        .select(
+            brands[export_name(folder)].alias("brand"),
+            *[F.nullif(F.col(f"`{c.name}`"), F.lit("")).try_cast(c.dataType).alias(c.name) for c in EXPORT_SCHEMA],
+        )
+        for header, names in by_header.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def _landed(spark: SparkSession, landing_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LANDING_SCHEMA).parquet(landing_path)

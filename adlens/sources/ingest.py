@@ -30,12 +30,11 @@ def ingest_brand_files(landing: DataFrame, registry: DataFrame) -> DataFrame:
     """The raw campaign table: one row per ``record_id`` of a registered brand.
 
     A line landed twice by a restarted load has the same ``record_id`` and identical
-    values, so keeping one row per id drops only such copies; restated exports have
-    new ids and stay.  ``dropDuplicates`` on the id is planned as a partial aggregate,
-    so a heavily re-delivered id is combined before the shuffle.
+    values, so distinct rows drop only such copies; restated exports have new ids and
+    stay.  Copies are combined by hash before and after the shuffle.
     """
-    lines = registered_lines(landing, registry).dropDuplicates(["record_id"])
-    return lines.withColumn("Date", parse_day_first("Date")).select(*RAW_COLUMNS)
+    lines = registered_lines(landing, registry).select(*RAW_COLUMNS).distinct()
+    return lines.withColumn("Date", parse_day_first("Date"))
 
 
 def brand_file_check(landing: DataFrame, registry: DataFrame) -> DataFrame:
@@ -75,8 +74,12 @@ def require_all_brands_present(landing: DataFrame, registry: DataFrame) -> None:
 
 
 def write_raw_table(raw: DataFrame, table: str) -> None:
-    """Store the raw table, replacing any earlier load, partitioned by brand."""
-    raw.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(table)
+    """Store the raw table, replacing any earlier load, partitioned by brand.
+
+    Rows are dealt by brand into tasks of about equal size, so small brands get one file
+    each and a large one is still written by many tasks.
+    """
+    raw.select(*RAW_COLUMNS).hint("rebalance", "brand").write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(table)
 
 
 def reload_brand_export(
