@@ -10,7 +10,9 @@ Templates are the notices below and the full licence texts in ``license_texts``.
 
 from __future__ import annotations
 
+from bisect import bisect
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,8 @@ MIN_DICE = 0.8
 #: A passage ends where more than this many bigrams in a row are foreign to the template.
 MAX_GAP = 6
 
+_CELLS_AT_ONCE = 1 << 20
+
 
 def _gnu_headers(work: str, license_name: str, version: str) -> list[str]:
     """The notice that the GNU licences ask for at the top of a file: its first paragraph, all of it, and for one version only."""
@@ -157,47 +161,57 @@ class LicenseMatcher:
         """The stretches most like the template: ``(shared bigrams, different bigrams, first, last)``.
 
         All stretches that begin and end at a bigram of the template (``at``) count.  The best one
-        is taken, and then the best ones before and after it.
+        is taken, and then the best ones beside those taken already.  Every start is measured
+        once, and again only if its stretch runs into one that was taken.
         """
-        member = np.zeros(len(bigrams), bool)
+        member = np.zeros(len(bigrams) + longest, bool)
         member[at] = True
         order = np.argsort(bigrams, kind="stable")
         again = bigrams[order[1:]] == bigrams[order[:-1]]
         # Where the same bigram stood before, so that a stretch counts it once.
-        earlier = np.full(len(bigrams), -1)
+        earlier = np.full(len(member), -1)
         earlier[order[1:][again]] = order[:-1][again]
-        found, open_spans = [], [(0, len(at))]
-        while open_spans:
-            low, high = open_spans.pop()
-            inside = at[low:high]
-            reach = np.searchsorted(inside, inside + longest) - np.arange(len(inside))
-            best, least = None, self._least_share(self.min_dice) * size
-            for i in np.flatnonzero(reach >= least).tolist():
-                if reach[i] < least:
-                    continue
-                ends = inside[i : i + reach[i]]
-                new = earlier[ends[0] : ends[-1] + 1] < ends[0]
-                n = np.cumsum(new)[ends - ends[0]]
-                shared = np.cumsum(new & member[ends[0] : ends[-1] + 1])[ends - ends[0]]
-                dice = 2 * shared / (n + size)
-                k = int(np.argmax(dice))
-                rank = (float(dice[k]), int(ends[0] - ends[k]))
-                if dice[k] >= self.min_dice and (best is None or rank > best[0]):
-                    best = (rank, i, k, (int(shared[k]), int(n[k]), int(ends[0]), int(ends[k])))
-                    least = self._least_share(rank[0]) * size - 1e-6
-            if best:
-                _, i, k, match = best
-                found.append(match)
-                open_spans += [(low, low + i), (low + i + k + 1, high)]
+        windows = [np.lib.stride_tricks.sliding_window_view(x, longest) for x in (member, earlier)]
+        least = self._least_share(self.min_dice) * size
+
+        def best_from(starts: np.ndarray, room: int = longest) -> list[tuple]:
+            """The best stretch from every start, over at most ``room`` bigrams."""
+            ends_here, before = (w[starts, :room] for w in windows)
+            new = before < starts[:, None]
+            n, shared = np.cumsum(new, axis=1, dtype=np.int32), np.cumsum(new & ends_here, axis=1, dtype=np.int32)
+            dice = np.where(ends_here, 2 * shared / (n + size), 0)
+            k, row = np.argmax(dice, axis=1), np.arange(len(starts))
+            rows = zip((-dice[row, k]).tolist(), k.tolist(), starts.tolist(), shared[row, k].tolist(), n[row, k].tolist())
+            return [r for r in rows if -r[0] >= self.min_dice]
+
+        # Repeats of a few common bigrams are no likeness to a long template.
+        if np.count_nonzero(member & (earlier < 0)) < least:
+            return []
+        able = at[np.searchsorted(at, at + longest) - np.arange(len(at)) >= least]
+        block = max(1, _CELLS_AT_ONCE // longest)
+        ranked = [r for low in range(0, len(able), block) for r in best_from(able[low : low + block])]
+        heapify(ranked)
+        found, taken = [], np.zeros(len(bigrams) + 1, bool)
+        while ranked:
+            _, k, start, shared, n = heappop(ranked)
+            blocked = taken[start : start + k + 1]
+            if not blocked.any():
+                found.append((shared, n, start, start + k))
+                blocked[:] = True
+            elif not blocked[0]:
+                for shorter in best_from(np.array([start]), int(np.argmax(blocked))):
+                    heappush(ranked, shorter)
         return found
 
     @staticmethod
     def _apart(matches: list[tuple]) -> list[tuple]:
+        """Of overlapping matches the best one, in order of place."""
         chosen: list[tuple] = []
         for match in sorted(matches, key=lambda m: (-m[0], -m[1], m[3], m[2])):
-            if all(match[4] < c[3] or match[3] > c[4] for c in chosen):
-                chosen.append(match)
-        return sorted(chosen, key=lambda m: m[3])
+            place = bisect(chosen, match[3], key=lambda m: m[3])
+            if (place == 0 or chosen[place - 1][4] < match[3]) and (place == len(chosen) or match[4] < chosen[place][3]):
+                chosen.insert(place, match)
+        return chosen
 
 
 def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None, matcher: LicenseMatcher | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -62,3 +63,45 @@ def test_versions_and_full_texts_are_told_apart():
     full = {name: wordings[-1] for name, wordings in standard_templates().items() if len(wordings[-1]) > 1000}
     assert len(full) >= 18
     assert _found(*[f"Copyright 2020 Some One\n{text}" for text in full.values()]) == [[name] for name in full]
+
+
+def _closest_by_trying_all(text, size, wanted, min_dice, longest):
+    """The most alike passages of a text of at most ``longest`` bigrams, none overlapping another."""
+    w = re.findall(r"[0-9a-z]+", text.lower())
+    pairs = list(zip(w, w[1:]))
+    passages = []
+    for a in range(len(pairs)):
+        for b in range(a, min(len(pairs), a + longest)):
+            own = set(pairs[a : b + 1])
+            dice = 2 * len(own & wanted) / (len(own) + size)
+            if dice >= min_dice and pairs[a] in wanted and pairs[b] in wanted:
+                passages.append((-dice, b - a, a))
+    found = []
+    for dice, length, a in sorted(passages):
+        if all(a + length < c[1] or a > c[1] + c[2] for c in found):
+            found.append((pytest.approx(-dice), a, length))
+    return sorted(found, key=lambda f: f[1])
+
+
+def test_passages_equal_brute_force():
+    rng = random.Random(6)
+    notice = "licensed under the terms of the mit license and of no other license"
+    wanted = _bigrams(notice)
+    matcher = LicenseMatcher({"X": [notice]})
+    for _ in range(60):
+        w = []
+        for _ in range(rng.randint(1, 5)):
+            part = notice.split()
+            for _ in range(rng.randint(0, 3)):
+                part[rng.randrange(len(part))] = rng.choice(["sea", "the", "license"])
+            w += part[rng.randint(0, 3) :] + rng.choices(["of", "the", "no", "other", "sea"], k=rng.randint(0, 4))
+        [found] = matcher.find(pa.array([" ".join(w)]))
+        got = [(m["dice"], m["first_word"], len(m["passage"].split()) - 2) for m in found]
+        assert got == _closest_by_trying_all(" ".join(w), len(wanted), wanted, matcher.min_dice, matcher.templates[0][2]), w
+
+
+def test_ten_thousand_notices_in_one_text():
+    lines = "\n".join(f"package{i} Licensed under the MIT License." for i in range(10_000))
+    start = time.perf_counter()
+    assert _found(lines, "Licensed under the MIT License. " * 10_000) == [["MIT"] * 10_000] * 2
+    assert time.perf_counter() - start < 10
