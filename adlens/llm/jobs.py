@@ -81,8 +81,10 @@ def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret in the documents with its place and probability."""
-    model = secrets.train(secrets.labelled_findings(spark))
-    return secrets.find_secrets(_table(spark, data_dir, "documents"), model, keep=["doc_id", "source"])
+    docs = _table(spark, data_dir, "documents")
+    words = cut_lineage(secrets.dictionary(docs))
+    model = secrets.train(secrets.labelled_findings(words), words)
+    return secrets.find_secrets(docs, model, words, keep=["doc_id", "source"])
 
 
 def fingerprint_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
