@@ -43,6 +43,11 @@ NEUTRAL_WORDS = frozenset(
 )
 #: Furniture that may hold articles other than the page's own.
 OTHER_ARTICLES = frozenset("comment comments disqus modal popup promo promotion related replies reply respond sponsor sponsored widget widgets".split())
+#: Words that mark furniture whatever stands beside them, as in "user-comments" or "ad-slot"; the first may hold other articles.
+OTHERS_FURNITURE = re.compile(r"comments?(?:list|form|area|section|wrap)?|disqus|related\w*|sponsor\w*|promo\w*")
+STRONG_FURNITURE = re.compile(r"ads?|ads(?:ense|lot|bygoogle)|adv|advert\w*|cookies?\w*|newsletters?\w*|" + OTHERS_FURNITURE.pattern)
+#: Unless the name only says what an element is like, as in "no-comments" or "has-ads".
+DESCRIBING_WORDS = frozenset("allow closed disabled enabled free has hide is no not off on open show with without".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_article"]
@@ -218,13 +223,16 @@ def _marks(name: str, attributes: str, around: list[tuple[str, int, bool]]) -> t
     article = name in ("article", "main") or any(parts & ARTICLE_WORDS for parts in names)
     # A whole name has to name furniture: "has-sidebar" says something about an element that is none.
     named = set().union(*[parts for parts in names if parts & FURNITURE_WORDS and parts <= FURNITURE_WORDS | NEUTRAL_WORDS])
+    strong = {part for parts in names if not parts & DESCRIBING_WORDS for part in parts if STRONG_FURNITURE.fullmatch(part)}
+    named |= strong
+    others = bool(named & OTHER_ARTICLES) or any(OTHERS_FURNITURE.fullmatch(part) for part in strong)
     if name in ("html", "body"):
         return outer, article
     if name in ("article", "main"):
-        own = outer == 1 and not named & OTHER_ARTICLES and not any(e[0] in ("article", "main") for e in around)
-        return 0 if own else outer, article
+        own = outer == 1 and not others and not any(e[0] in ("article", "main") for e in around)
+        return 0 if own else 2 if others else outer, article
     # The header of an article holds its title; the header of a page is furniture.
-    if name in FURNITURE_ELEMENTS or (name == "header" and not inside_article) or named & OTHER_ARTICLES:
+    if name in FURNITURE_ELEMENTS or (name == "header" and not inside_article) or others:
         return 2, article
     return max(outer, int(bool(named))), article
 
@@ -271,14 +279,15 @@ def blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             close_block()
             in_link = False
-        if name in VOID or not name or name in ("p", "li", "a") and not _ATTRIBUTE.search(attributes) and not closing:
+        if name in VOID or not name or name == "a" and not _ATTRIBUTE.search(attributes) and not closing:
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth and (name in BLOCKS or not any(s[0] in BLOCKS for s in stack[depth + 1 :])):
                 del stack[depth:]
         elif name in BLOCKS:
-            if name in ("p", "li") and stack[-1][0] == name:
+            # The next block ends a paragraph, and the next item an item.
+            if stack[-1][0] == "p" or name == "li" == stack[-1][0]:
                 stack.pop()
             furniture, article = _marks(name, attributes, stack)
             stack.append((name, furniture, stack[-1][2] or article))

@@ -38,12 +38,35 @@ def test_short_blocks_of_a_page_of_plain_elements_stay(short, long):
     assert main_text(page) == "\n\n".join(article)
 
 
-@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "post share-on", "sidebar", "content sidebar", "no-comments"])
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "post share-on", "sidebar", "content sidebar", "no-comments", "has-ads", "commentary"])
 def test_wrapper_does_not_hide_the_article(wrapper):
     page = f'<div class="{wrapper}"><article><h1>Title</h1><p>Some text.</p></article><div class="main-nav"><p>{"menu " * 30}</p></div></div>'
     assert main_text(page) == "Title\n\nSome text."
 
 
+FURNITURE = [
+    "user-comments", "post-comments", "commentlist", "comments-area clearfix", "ad-slot", "ad-unit", "google-ads", "adsbygoogle", "cookie-law-info",
+    "newsletter-form", "related-posts", "sponsored-content",
+]
+
+
+@pytest.mark.parametrize("name", FURNITURE)
+@pytest.mark.parametrize("inside", [True, False])
+def test_adverts_notices_and_comments_stay_out(name, inside):
+    said = "This is a long remark by somebody who is not the author, and it has more than ten words."
+    other = f'<div class="{name}"><p>{said}</p><ul><li>{said}</li><li><div>{said}</div></li></ul><p>{said}</p></div>'
+    text = "<h1>Title</h1><p>Some text of the page.</p>"
+    page = f"<article>{text}{other}</article>" if inside else f"<article>{text}</article>{other}"
+    assert main_text(page) == "Title\n\nSome text of the page."
+
+
+def test_nested_comment_lists_stay_out():
+    said = "<div><p>I like this text very much and say so at some length here.</p></div>"
+    answers = f"<ol><li>{said}</li><li>{said}<ul><li>{said}</li></ul></li></ol>"
+    page = f'<article><p>Some text.</p><ol><li class="comment">{said}{answers}{said}</li><li class="comment">{said}</li></ol><p>The end.</p></article>'
+    assert main_text(page) == "Some text.\n\nThe end."
+
+
 def test_comments_stay_out_without_an_article_around_them():
     page = '<article><p>Some text.</p></article><div id="comments"><article><p>I like this text very much.</p></article></div>'
     assert main_text(page) == "Some text."
