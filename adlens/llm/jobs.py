@@ -28,7 +28,7 @@ def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(_table(spark, data_dir, "documents").select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("link"),
+        F.xxhash64(text).alias("link"),
     ))
     return rows.join(sharding.assign_shards(rows.select("row", "link")), "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),

@@ -66,8 +66,8 @@ def mix_sources(
 
     ``weights`` gives each source its share of the mixture's bytes; sources that it leaves
     out are not in the mixture.  ``epochs`` is the size of the mixture as a multiple of the
-    corpus.  Rows that repeat a document draw the same number.  A column named ``copy`` is
-    replaced.
+    corpus.  Rows that repeat a document draw numbers of their own.  A column named ``copy``
+    is replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -81,6 +81,13 @@ def mix_sources(
     own = [c for c in docs.columns if c.lower() != "copy"]
     identity = [F.lit(seed), F.col(document_id), F.xxhash64(text)]
     held = docs.select(F.struct(*own).alias("row"), F.col(source).cast("string").alias("drawn_source"), F.xxhash64(*identity).alias("draw"))
+    # Equal rows are counted and drawn for by number, as nothing else tells them apart.
+    repeated = broadcast_if_small(held.groupBy("draw").agg(F.count("*").alias("n")).filter("n > 1").select("draw"))
+    counted = held.join(repeated, "draw", "left_semi").groupBy("row", "drawn_source", "draw").agg(F.count("*").alias("n"))
+    numbered = counted.select("row", "drawn_source", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("number"), "draw")
+    held = held.join(repeated, "draw", "left_anti").select("row", "drawn_source", "draw").union(
+        numbered.select("row", "drawn_source", F.xxhash64("draw", "row", "number"))
+    )
     uniform = (F.shiftrightunsigned("draw", 11).cast("double") + 0.5) / float(2**53)
     drawn = held.join(broadcast_if_small(steps), F.col("drawn_source").eqNullSafe(F.col("rated_source"))).withColumn("u", uniform)
     times = F.col("k0") + F.size(F.filter("steps", lambda step: step <= F.col("u")))

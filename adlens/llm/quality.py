@@ -76,7 +76,8 @@ def fit(measured: DataFrame, labels: DataFrame, label: str = "quality", document
 
     Spark sums the statistics and their products per class; only those sums reach the
     driver.  Documents that occur repeatedly count as often; a label repeated for the
-    same document counts once.  Needs documents of both classes.
+    same document counts once.  Where labelled documents of one class or both are missing,
+    every document scores about the share of class 1 among those there are, 0.5 without any.
     """
     known = labels.filter(F.col(label).isin(0, 1)).select(document_id, F.col(label).alias("__label")).distinct()
     pairs = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
@@ -84,7 +85,9 @@ def fit(measured: DataFrame, labels: DataFrame, label: str = "quality", document
     totals = measured.join(known, document_id).groupBy("__label").agg(F.count("*").alias("n"), *[F.sum(s).alias(s) for s in STATISTICS], *products)
     by_label = {r["__label"]: r for r in totals.collect()}
     if set(by_label) != {0, 1}:
-        raise ValueError(f"labelled documents of both classes are needed, found {sorted(by_label)}")
+        known_of = np.array([by_label[k]["n"] if k in by_label else 0 for k in (0, 1)]) + 0.5
+        size = len(STATISTICS)
+        return QuadraticDiscriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.log(known_of / known_of.sum()))
     counts = np.array([by_label[k]["n"] for k in (0, 1)], float)
     means = np.array([[by_label[k][s] for s in STATISTICS] for k in (0, 1)]) / counts[:, None]
     covariances = np.empty((2, len(STATISTICS), len(STATISTICS)))

@@ -162,7 +162,7 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, placed_singly: int = PL
 def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text") -> DataFrame:
     """The documents' columns with ``shard`` and ``slot``; documents of equal text are neighbours.
 
-    Null texts are neighbours of each other.  Repeated rows are rows of their own.  Columns
+    Null texts count as empty.  Repeated rows are rows of their own.  Columns
     named like the new ones are replaced.  Rows are stored once in the shared folder to give
     each a lasting number.
     """
@@ -170,5 +170,5 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text") -
     own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     docs.select(F.struct(*own).alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(stored)
     held = spark.read.parquet(stored)
-    rows = held.select("row", F.xxhash64(f"document.{text}").alias("link"))
+    rows = held.select("row", F.xxhash64(F.coalesce(F.col(f"document.{text}"), F.lit(""))).alias("link"))
     return held.join(assign_shards(rows, shards), "row").select("document.*", "shard", "slot")

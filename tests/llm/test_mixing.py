@@ -46,3 +46,11 @@ def test_default_weights_lift_small_sources_and_empty_tables_stay_empty(spark):
     n = {r["source"]: r["count"] for r in mix_sources(df).groupBy("source").count().collect()}
     assert n["small"] > 1.6 * 200 and abs(sum(n.values()) - 4000) < 400
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    docs = [(i, f"text {i}", "a", "") for i in range(6000)] + [(7, "the same text", "a", "")] * 3000
+    df = spark.createDataFrame(docs, DOCUMENTS)
+    same = sorted(map(str, mix_sources(df).collect()))
+    assert abs(len(same) - 9000) < 400 and abs(sum("the same" in r for r in same) - 3000) < 250
+    assert same == sorted(map(str, mix_sources(df.repartition(7)).collect()))

@@ -36,8 +36,8 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert quality.keep_good(frame([]), model).count() == 0
 
 
-def test_needs_both_classes(spark):
-    docs = spark.createDataFrame([(1, "a", "")], DOCUMENTS)
-    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
-    with pytest.raises(ValueError, match="both classes"):
-        quality.fit(quality.measure(docs, ["doc_id"]), labels)
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 5 / 6), ([(1, 0)], 0.25)])
+def test_without_both_classes_all_documents_score_the_share_of_good_labels(spark, labels, score):
+    measured = quality.measure(spark.createDataFrame([(1, "a", ""), (2, "b " * 99, "")], DOCUMENTS), ["doc_id"])
+    model = quality.fit(measured, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert [r.score for r in quality.score(measured, model, ["doc_id"]).collect()] == pytest.approx([score] * 2)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm.sharding import PLACED_SINGLY, assign_shards, shard_documents
+from adlens.session import cut_lineage
 
 DOCUMENTS = "doc_id long, text string, shard string"
 
@@ -31,6 +32,7 @@ def test_copies_stay_together_in_even_shards(spark):
         where[r.text].add(r.shard)
     together = sum(len(where[f"copied {g}"]) == 1 for g in range(100))
     assert together >= 97
+    assert where[None] == where[""]
 
 
 def test_a_group_larger_than_a_shard_is_spread(spark):
@@ -51,7 +53,8 @@ def test_a_large_group_fills_as_few_shards_as_possible(spark):
 
 @pytest.mark.parametrize("placed_singly", [PLACED_SINGLY, 100])
 def test_pairs_stay_together_where_no_row_is_free(spark, placed_singly):
-    rows = spark.range(6000).select(F.col("id").alias("row"), F.xxhash64(F.col("id") % 3000).alias("link")).localCheckpoint()
+    rows = spark.range(6000).select(F.col("id").alias("row"), F.xxhash64(F.col("id") % 3000).alias("link"))
+    rows = cut_lineage(rows)
     got = assign_shards(rows, 20, placed_singly).join(rows, "row").collect()
     assert set(Counter(r.shard for r in got).values()) == {300}
     assert len({(r.link, r.shard) for r in got}) == 3000
