@@ -1,8 +1,8 @@
 """From raw documents to training shards.
 
 Each stage takes the documents that the stage before it kept and returns a DataFrame,
-which is written as Parquet and read again for the next one, so a failed run can continue
-from the last stage that was written.
+which is written as Parquet and read again for the next one.  An executor that is lost
+costs the stage under way no more than its own tasks.
 """
 
 from __future__ import annotations
