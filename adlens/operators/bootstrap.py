@@ -1,11 +1,10 @@
 """Bootstrap intervals that stream through Spark aggregates.
 
-Means (and any statistic written as a weighted aggregate) use the Poisson bootstrap
-(Hanley and MacGibbon, 2006): every row gets, for every replicate, an independent
-Poisson(1) count derived from a hash of ``(seed, replicate, row key)``, so a replicate
-is ``sum(w x) / sum(w)`` and partial aggregation keeps the shuffle to one row per map
-task, group and replicate.  The draws depend only on the seed and the keys, never on
-partitioning.
+Means use the Poisson bootstrap (Hanley and MacGibbon, 2006) over random blocks of rows:
+every block gets, for every replicate, an independent Poisson(1) count derived from a hash
+of ``(seed, replicate, block)``, so a replicate is ``sum(w x) / sum(w)``.  The draws depend
+only on the seed and the keys, never on partitioning.  Other statistics written as a
+weighted aggregate get such a count for every row.
 
 Quantile statistics (the median) are resampled exactly in rank space: the r-th order
 statistic of a with-replacement resample of m sorted values is the value at rank
@@ -25,9 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.operators.ranking import exact_median, value_offsets
+from adlens.operators.ranking import value_offsets
 from adlens.session import ship_package
 
+#: Blocks that the values of a group are summed up in before they are resampled.
+BLOCKS = 1 << 14
+
+_BLOCKS_AT_ONCE = 1 << 11
 _TWO53 = float(2**53)
 
 
@@ -95,35 +98,30 @@ def poisson_counts(keys: np.ndarray, reps: np.ndarray, seed: int) -> np.ndarray:
     return np.searchsorted(np.asarray(_poisson_thresholds()), u, side="right").astype(np.float64)
 
 
-def _replicate_sums(groups: list[str], n_resamples: int, seed: int, sample_col: str | None):
-    """``mapInPandas`` function: per partition, group and replicate, sum(w) and sum(w x)."""
+def _replicates(vals: DataFrame, groups: list[str], n_resamples: int, seed: int) -> DataFrame:
+    """``groups..., rep, sw, swx``: per replicate the resampled number of values and their sum.
+
+    ``vals`` holds ``groups``, ``__key`` and ``__x``.  Values are summed up in random blocks by
+    their key, and blocks are resampled instead of values.  Their sums vary as the values do,
+    so with ``BLOCKS`` of them a bound moves by about a hundredth of a standard error.
+    """
     reps = np.arange(n_resamples)
 
-    def run(batches):
-        acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf["__key"].to_numpy()
-            x = pdf["__x"].to_numpy(float)
-            labels = [tuple(v) for v in pdf[groups + ([sample_col] if sample_col else [])].itertuples(index=False)] if (groups or sample_col) else [()] * len(pdf)
-            frame = pd.DataFrame({"g": labels, "i": np.arange(len(pdf))})
-            for g, idx in frame.groupby("g", sort=False)["i"]:
-                idx = idx.to_numpy()
-                sw = acc.setdefault(g, [np.zeros(n_resamples), np.zeros(n_resamples)])
-                for lo in range(0, idx.size, 2048):
-                    part = idx[lo:lo + 2048]
-                    w = poisson_counts(keys[part], reps, seed)
-                    sw[0] += w.sum(axis=0)
-                    sw[1] += x[part] @ w
-        for g, (w, wx) in acc.items():
-            out = pd.DataFrame({"rep": reps.astype("int32"), "sw": w, "swx": wx})
-            names = groups + ([sample_col] if sample_col else [])
-            for name, value in zip(names, g):
-                out[name] = value
-            yield out
-
-    return run
+    @F.pandas_udf("struct<sw: array<double>, swx: array<double>>")
+    def resample(key: pd.Series, n: pd.Series, total: pd.Series) -> pd.DataFrame:
+        weights = (poisson_counts(np.asarray(k), reps, seed) for k in key)
+        sums = [(np.asarray(c, float) @ w, np.asarray(x, float) @ w) for w, c, x in zip(weights, n, total)]
+        return pd.DataFrame({"sw": [s[0] for s in sums], "swx": [s[1] for s in sums]})
+
+    blocks = vals.groupBy(*groups, F.pmod(F.xxhash64("__key"), F.lit(BLOCKS)).alias("__block")).agg(
+        F.count("*").alias("n"), F.sum("__x").alias("total")
+    )
+    # Groups draw independently of each other.
+    block = F.struct(F.xxhash64("__block", *groups).alias("key"), "n", "total")
+    lists = blocks.groupBy(*groups, F.pmod("__block", F.lit(BLOCKS // _BLOCKS_AT_ONCE)).alias("__part")).agg(F.array_sort(F.collect_list(block)).alias("b"))
+    sums = _spread(lists).select(*groups, resample("b.key", "b.n", "b.total").alias("s"))
+    each = sums.select(*groups, F.posexplode(F.arrays_zip("s.sw", "s.swx")).alias("rep", "r"))
+    return each.groupBy(*groups, "rep").agg(F.sum("r.sw").alias("sw"), F.sum("r.swx").alias("swx"))
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -132,25 +130,19 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
-def _sums_schema(df: DataFrame, names: list[str]) -> T.StructType:
-    fields = [T.StructField("rep", T.IntegerType()), T.StructField("sw", T.DoubleType()), T.StructField("swx", T.DoubleType())]
-    return T.StructType(fields + [df.schema[n] for n in names])
-
-
 def bootstrap_mean(
     df: DataFrame, value: str, key: str, groups: list[str] | None = None,
     n_resamples: int = 2000, ci: float = 95, seed: int = 7,
 ) -> DataFrame:
     """``groups..., n, point, ci_lo, ci_hi``: mean of non-null values and its interval.
 
-    Replicate sums are formed inside each task with NumPy (one row per group and
-    replicate leaves a task) and added up by Spark.
+    The rows are read once to sum up blocks and once for the mean; resampling costs the
+    same however many rows there are.
     """
     ship_package(df.sparkSession)
     groups = groups or []
     vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(key).alias("__key"), F.col(value).cast("double").alias("__x"))
-    sums = _spread(vals).mapInPandas(_replicate_sums(groups, n_resamples, seed, None), _sums_schema(vals, groups))
-    reps = sums.groupBy(*groups, "rep").agg(F.try_divide(F.sum("swx"), F.sum("sw")).alias("stat"))
+    reps = _replicates(vals, groups, n_resamples, seed).withColumn("stat", F.try_divide("swx", "sw"))
     point = vals.groupBy(*groups).agg(F.count("*").alias("n"), F.avg("__x").alias("point"))
     if not groups:
         return point.crossJoin(reps.agg(*_percentiles("stat", ci))).select("n", "point", "ci_lo", "ci_hi")
@@ -166,12 +158,9 @@ def bootstrap_diff(
     vals = df.filter(F.col(value).isNotNull()).select(
         F.col(key).alias("__key"), F.col(value).cast("double").alias("__x"), F.coalesce(in_a, F.lit(False)).alias("a")
     )
-    sums = _spread(vals).mapInPandas(_replicate_sums([], n_resamples, seed, "a"), _sums_schema(vals, ["a"]))
-    reps = sums.groupBy("rep").agg(
-        (
-            F.try_divide(F.sum(F.when(F.col("a"), F.col("swx"))), F.sum(F.when(F.col("a"), F.col("sw"))))
-            - F.try_divide(F.sum(F.when(~F.col("a"), F.col("swx"))), F.sum(F.when(~F.col("a"), F.col("sw"))))
-        ).alias("stat")
+    mean = F.try_divide("swx", "sw")
+    reps = _replicates(vals, ["a"], n_resamples, seed).groupBy("rep").agg(
+        (F.sum(F.when(F.col("a"), mean)) - F.sum(F.when(~F.col("a"), mean))).alias("stat")
     )
     point = vals.agg(
         F.count_if("a").alias("n_a"), F.count_if(~F.col("a")).alias("n_b"),
@@ -235,14 +224,15 @@ def bootstrap_quantile(
         *groups, (F.col("x1") + F.col("frac") * (F.col("x2") - F.col("x1"))).alias("stat")
     )
     bounds = stats.groupBy(*groups).agg(*_percentiles("stat", ci)) if groups else stats.agg(*_percentiles("stat", ci))
-    if stat.q == 0.5:
-        point = exact_median(vals, groups, "x").withColumnRenamed("median", "point")
-    else:
-        point = vals.groupBy(*groups).agg(F.percentile("x", F.lit(stat.q)).alias("point"))
-    m = vals.groupBy(*groups).agg(F.count("*").alias("m"))
+    # The point lies at or between two ranks of the values themselves.
+    rank = (F.col("total") - 1) * stat.q + 1
+    at = {name: (F.col("below") < r) & (r <= F.col("below") + F.col("cnt")) for name, r in (("x1", F.floor(rank)), ("x2", F.ceil(rank)))}
+    ends = [F.max(F.when(hit, F.col("x"))).alias(name) for name, hit in at.items()]
+    point = vo.filter(at["x1"] | at["x2"]).groupBy(*groups, F.col("total").alias("m")).agg(*ends, F.first(rank - F.floor(rank)).alias("part"))
+    point = point.select(*groups, "m", (F.col("x1") + F.col("part") * (F.col("x2") - F.col("x1"))).alias("point"))
     if not groups:
-        return m.crossJoin(point).crossJoin(bounds).select("m", "point", "ci_lo", "ci_hi")
-    return m.join(point, groups).join(bounds, groups, "left").select(*groups, "m", "point", "ci_lo", "ci_hi")
+        return point.crossJoin(bounds).select("m", "point", "ci_lo", "ci_hi")
+    return point.join(bounds, groups, "left").select(*groups, "m", "point", "ci_lo", "ci_hi")
 
 
 def bootstrap_weighted(

@@ -1,13 +1,16 @@
 """Cross-fitted nuisance models: propensity (L2 logistic) and T-learner outcome OLS.
 
-All folds are fitted together from sufficient statistics.  Each pass over the persisted
-feature frame runs ``mapInPandas``: a partition computes, with NumPy, its contribution
-to every fold's training statistics (a row contributes to the models of all folds but
-its own) and emits one array per model, which Spark adds up in two stages on the
-executors.  Only O(k p^2) numbers reach the driver, where the p x p systems are solved.  Scoring is another ``mapInPandas`` projection with each fold's coefficients.
+Several runs (treatments, placebo draws) are fitted together, each with its own treatment,
+folds and choice of features.  All their folds are fitted from sufficient statistics: each
+pass over the persisted feature frame runs ``mapInPandas``, in which a partition computes,
+with NumPy, its contribution to every model (a row contributes to the models of all folds
+but its own) and emits one array per model, which Spark adds up in two stages on the
+executors.  So the frame is read once per step however many runs there are.  Only O(k p^2)
+numbers per run reach the driver, where the p x p systems are solved.  Scoring is another
+``mapInPandas`` projection with each fold's coefficients.
 
 - Propensity: minimise ``sum(log loss) + ||w||^2 / (2 C)`` with an unpenalised
-  intercept, by Newton's method (one pass per step).
+  intercept, by Newton's method (one pass per step; a run that has converged sits out).
 - Outcome: per fold and arm, OLS with intercept on the other folds' rows of that arm;
   the minimum-norm solution of the centred problem when features are collinear (a level
   missing from an arm).  One pass in all.
@@ -15,7 +18,7 @@ executors.  Only O(k p^2) numbers reach the driver, where the p x p systems are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +33,30 @@ STATS_SCHEMA = "model int, v array<double>"
 SUM_GROUPS = 64
 
 
-def _design(pdf: pd.DataFrame, p: int) -> np.ndarray:
-    x = np.stack(pdf["x"].to_numpy()).astype(float) if len(pdf) and p else np.zeros((len(pdf), p))
-    return np.hstack([np.ones((len(pdf), 1)), x.reshape(len(pdf), p)])
+@dataclass(frozen=True)
+class Run:
+    """A treatment to cross-fit: its number of folds and the places of its models' features."""
 
+    k: int
+    features: tuple[int, ...]
 
-def _emit(model: int, values: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"model": np.array([model], "int32"), "v": [values.ravel()]})
+    def size(self) -> int:
+        return len(self.features) + 1
+
+
+def _single(wide: DataFrame) -> DataFrame:
+    """A frame with one treatment and fold per row as one with a list of them."""
+    return wide.withColumns({"t": F.array("t"), "fold": F.array("fold")})
+
+
+def _designs(pdf: pd.DataFrame, runs: list[Run]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per run the design matrix with an intercept, the treatments and the folds."""
+    x = np.ones((len(pdf), 1 + max((f + 1 for run in runs for f in run.features), default=0)))
+    if x.shape[1] > 1:
+        x[:, 1:] = np.stack(pdf["x"].to_numpy())[:, : x.shape[1] - 1]
+    t, fold = np.stack(pdf["t"].to_numpy()), np.stack(pdf["fold"].to_numpy())
+    for i, run in enumerate(runs):
+        yield x[:, [0, *[f + 1 for f in run.features]]], t[:, i], fold[:, i]
 
 
 def _sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
@@ -48,110 +68,100 @@ def _sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
     return {r["model"]: np.array(r["v"]) for r in sums.collect()}
 
 
-def _logistic_pass(wide: DataFrame, betas: np.ndarray, k: int, p: int) -> dict[int, np.ndarray]:
-    d = p + 1
-    coef = betas.copy()
+def _model_sums(wide: DataFrame, columns: list[str], sums: list[np.ndarray], add: Callable) -> list[np.ndarray]:
+    """Fill ``sums`` (one array of models per run) by ``add(sums, batch)`` over all rows."""
+    width = max(s.shape[1] for s in sums)
 
     def stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = np.zeros((k, d))
-        h = np.zeros((k, d, d))
-        ll = np.zeros(k)
+        own = [np.zeros_like(s) for s in sums]
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _design(pdf, p)
-            t = pdf["t"].to_numpy(float)
-            fold = pdf["fold"].to_numpy()
-            for f in range(k):
-                m = fold != f
-                if not m.any():
-                    continue
-                xf, tf = x[m], t[m]
-                eta = xf @ coef[f]
-                prob = 1.0 / (1.0 + np.exp(-eta))
-                g[f] += xf.T @ (prob - tf)
-                h[f] += (xf * (prob * (1 - prob))[:, None]).T @ xf
-                ll[f] += np.sum(np.logaddexp(0.0, eta) - tf * eta)
-        for f in range(k):
-            yield _emit(f, np.concatenate([g[f], h[f].ravel(), [ll[f]]]))
-
-    return _sum_stats(wide.select("fold", "t", "x").mapInPandas(stats, STATS_SCHEMA), d + d * d + 1)
+            if not pdf.empty:
+                add(own, pdf)
+        rows = [np.pad(model, (0, width - len(model))) for s in own for model in s]
+        yield pd.DataFrame({"model": np.arange(len(rows), dtype="int32"), "v": rows})
 
+    total = _sum_stats(wide.select(*columns).mapInPandas(stats, STATS_SCHEMA), width)
+    numbers = iter(range(sum(len(s) for s in sums)))
+    return [np.array([total.get(next(numbers), np.zeros(width))[: s.shape[1]] for _ in s]).reshape(s.shape) for s in sums]
 
-def fit_logistic_folds(wide: DataFrame, k: int, p: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
-    """Per fold, the L2 logistic coefficients ``[intercept, w...]`` fitted on the other folds.
 
-    Raises if the coefficients still move after ``max_iter`` steps.
+def fit_logistic_runs(wide: DataFrame, runs: list[Run], C: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> list[np.ndarray]:
+    """Per run and fold, the L2 logistic coefficients ``[intercept, w...]`` fitted on the other folds.
+
+    Raises if the coefficients of a run still move after ``max_iter`` steps.
     """
     ship_package(wide.sparkSession)
-    d = p + 1
-    betas = np.zeros((k, d))
-    penalty = np.eye(d) / C
-    penalty[0, 0] = 0.0
+    betas = [np.zeros((run.k, run.size())) for run in runs]
+    moved = [np.inf] * len(runs)
     for _ in range(max_iter):
-        sums = _logistic_pass(wide, betas, k, p)
-        biggest = 0.0
-        for f in range(k):
-            if f not in sums:
-                continue
-            g = sums[f][:d] + penalty @ betas[f]
-            h = sums[f][d:d + d * d].reshape(d, d) + penalty
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-            betas[f] = betas[f] - step
-            biggest = max(biggest, float(np.max(np.abs(step)) / (1.0 + np.max(np.abs(betas[f])))))
-        if biggest < tol:
+        moving = {i for i, m in enumerate(moved) if m >= tol}
+        if not moving:
             return betas
-    raise ArithmeticError(f"the propensity model did not converge in {max_iter} steps; the last one moved it by {biggest:.3g}")
 
+        def add(sums: list[np.ndarray], pdf: pd.DataFrame) -> None:
+            for i, (x, t, fold) in enumerate(_designs(pdf, runs)):
+                for f in range(runs[i].k if i in moving else 0):
+                    others = fold != f
+                    xf = x[others]
+                    prob = 1.0 / (1.0 + np.exp(-(xf @ betas[i][f])))
+                    slope, curve = xf.T @ (prob - t[others]), (xf * (prob * (1 - prob))[:, None]).T @ xf
+                    sums[i][f] += np.concatenate([slope, curve.ravel()])
+
+        empty = [np.zeros((run.k if i in moving else 0, run.size() * (run.size() + 1))) for i, run in enumerate(runs)]
+        sums = _model_sums(wide, ["fold", "t", "x"], empty, add)
+        betas = [b.copy() for b in betas]
+        for i in moving:
+            d, penalty = runs[i].size(), np.eye(runs[i].size()) / C
+            penalty[0, 0] = 0.0
+            steps = [np.linalg.lstsq(s[d:].reshape(d, d) + penalty, s[:d] + penalty @ b, rcond=None)[0] for s, b in zip(sums[i], betas[i])]
+            betas[i] -= steps
+            moved[i] = max(float(np.max(np.abs(step)) / (1.0 + np.max(np.abs(b)))) for step, b in zip(steps, betas[i]))
+    if max(moved, default=0.0) < tol:
+        return betas
+    raise ArithmeticError(f"the propensity model did not converge in {max_iter} steps; the last one moved it by {max(moved):.3g}")
 
-def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
-    """``coef[f, arm]`` = ``[intercept, beta...]`` of OLS on the other folds' rows of that arm."""
+
+def fit_logistic_folds(wide: DataFrame, k: int, p: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+    """``fit_logistic_runs`` for one treatment and all ``p`` features."""
+    return fit_logistic_runs(_single(wide), [Run(k, tuple(range(p)))], C, max_iter, tol)[0]
+
+
+def fit_ols_runs(wide: DataFrame, runs: list[Run]) -> list[np.ndarray]:
+    """Per run, ``coef[f, arm]`` = ``[intercept, beta...]`` of OLS on the other folds' rows of that arm."""
     ship_package(wide.sparkSession)
-    d = p + 1
 
-    def stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((k, 2, d + d * d + d + 2))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _design(pdf, p)
-            t = pdf["t"].to_numpy().astype(int)
-            y = pdf["y"].to_numpy(float)
-            fold = pdf["fold"].to_numpy()
-            for f in range(k):
-                for arm in (0, 1):
-                    m = (fold == f) & (t == arm)
-                    if not m.any():
-                        continue
-                    xm, ym = x[m], y[m]
-                    acc[f, arm] += np.concatenate([xm.sum(axis=0), (xm.T @ xm).ravel(), xm.T @ ym, [ym.sum(), m.sum()]])
-        for f in range(k):
-            for arm in (0, 1):
-                yield _emit(f * 2 + arm, acc[f, arm])
-
-    sums = _sum_stats(wide.select("fold", "t", "y", "x").mapInPandas(stats, STATS_SCHEMA), 2 * d + d * d + 2)
-    per = np.zeros((k, 2, d + d * d + d + 2))
-    for m, v in sums.items():
-        per[m // 2, m % 2] = v
-    coefs = np.full((k, 2, d), np.nan)
-    for f in range(k):
-        for arm in (0, 1):
-            tot = per[[g for g in range(k) if g != f], arm].sum(axis=0)
-            n = tot[-1]
+    def add(sums: list[np.ndarray], pdf: pd.DataFrame) -> None:
+        y = pdf["y"].to_numpy(float)
+        for run, own, (x, t, fold) in zip(runs, sums, _designs(pdf, runs)):
+            for model in range(2 * run.k):
+                m = (fold == model // 2) & (t == model % 2)
+                xm, ym = x[m], y[m]
+                # The intercept's row of the products holds the column sums and the number of rows.
+                own[model] += np.concatenate([(xm.T @ xm).ravel(), xm.T @ ym])
+
+    sums = _model_sums(wide, ["fold", "t", "y", "x"], [np.zeros((2 * run.k, run.size() * (run.size() + 1))) for run in runs], add)
+    coefs = []
+    for run, own in zip(runs, sums):
+        d, coef = run.size(), np.full((run.k, 2, run.size()), np.nan)
+        per = own.reshape(run.k, 2, d * (d + 1))
+        for f, arm in np.ndindex(run.k, 2):
+            total = np.delete(per[:, arm], f, axis=0).sum(axis=0)
+            sxx, sxy = total[: d * d].reshape(d, d), total[d * d :]
+            n = sxx[0, 0]
             if n < 1:
                 continue
-            sx = tot[:d]
-            sxx = tot[d:d + d * d].reshape(d, d)
-            sxy = tot[d + d * d:d + d * d + d]
-            sy = tot[-2]
-            mx, my = sx[1:] / n, sy / n
-            cxx = sxx[1:, 1:] - n * np.outer(mx, mx)
-            cxy = sxy[1:] - n * mx * my
-            beta = _min_norm_solve(cxx, cxy)
-            coefs[f, arm] = np.concatenate([[my - mx @ beta], beta])
+            mx, my = sxx[0, 1:] / n, sxy[0] / n
+            beta = _min_norm_solve(sxx[1:, 1:] - n * np.outer(mx, mx), sxy[1:] - n * mx * my)
+            coef[f, arm] = np.concatenate([[my - mx @ beta], beta])
+        coefs.append(coef)
     return coefs
 
 
+def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
+    """``fit_ols_runs`` for one treatment and all ``p`` features."""
+    return fit_ols_runs(_single(wide), [Run(k, tuple(range(p)))])[0]
+
+
 def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Minimum-norm solution of the symmetric normal equations ``a x = b``.
 
@@ -173,37 +183,45 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def score(
-    wide: DataFrame, logit: np.ndarray | None, ols: np.ndarray | None, p: int, clip: tuple[float, float] | None
+def score_runs(
+    wide: DataFrame, runs: list[Run], logit: list[np.ndarray] | None, ols: list[np.ndarray] | None, clip: tuple[float, float] | None
 ) -> DataFrame:
-    """``record_id, t, y, fold, e_hat, mu0, mu1`` with each row scored by its own fold's models."""
+    """``record_id, t, y, fold, e_hat, mu0, mu1`` with a list over the runs in each but the first and third.
+
+    Each row is scored by its own folds' models.
+    """
     ship_package(wide.sparkSession)
-    lo, hi = clip if clip is not None else (None, None)
+
+    def own_models(x: np.ndarray, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
+        return np.full(len(x), np.nan) if coefs is None else np.einsum("ij,ij->i", x, coefs[fold])
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = _design(pdf, p)
-            fold = pdf["fold"].to_numpy()
-            out = pd.DataFrame({"record_id": pdf["record_id"], "t": pdf["t"], "y": pdf["y"], "fold": pdf["fold"]})
-            e = np.full(len(pdf), np.nan)
-            mu0 = np.full(len(pdf), np.nan)
-            mu1 = np.full(len(pdf), np.nan)
-            for f in np.unique(fold):
-                m = fold == f
-                if logit is not None:
-                    e[m] = 1.0 / (1.0 + np.exp(-(x[m] @ logit[f])))
-                if ols is not None:
-                    mu0[m] = x[m] @ ols[f, 0]
-                    mu1[m] = x[m] @ ols[f, 1]
-            if lo is not None:
-                e = np.clip(e, lo, hi)
-            out["e_hat"], out["mu0"], out["mu1"] = e, mu0, mu1
-            yield out
-
-    schema = "record_id bigint, t int, y double, fold int, e_hat double, mu0 double, mu1 double"
+            if pdf.empty:
+                continue
+            scores = []
+            for i, (x, _, fold) in enumerate(_designs(pdf, runs)):
+                e = 1.0 / (1.0 + np.exp(-own_models(x, fold, logit and logit[i])))
+                mu = [own_models(x, fold, ols and ols[i][:, arm]) for arm in (0, 1)]
+                scores.append([e if clip is None else np.clip(e, *clip), *mu])
+            e_hat, mu0, mu1 = (list(np.column_stack(columns)) for columns in zip(*scores))
+            yield pdf[["record_id", "t", "y", "fold"]].assign(e_hat=e_hat, mu0=mu0, mu1=mu1)
+
+    schema = "record_id bigint, t array<int>, y double, fold array<int>, e_hat array<double>, mu0 array<double>, mu1 array<double>"
     return wide.select("record_id", "t", "y", "fold", "x").mapInPandas(apply, schema)
 
 
+def scores_of(scored: DataFrame, i: int) -> DataFrame:
+    """``record_id, t, y, fold, e_hat, mu0, mu1`` of one run."""
+    return scored.select("record_id", *[F.col(c)[i].alias(c) if c != "y" else c for c in ("t", "y", "fold", "e_hat", "mu0", "mu1")])
+
+
+def score(wide: DataFrame, logit: np.ndarray | None, ols: np.ndarray | None, p: int, clip: tuple[float, float] | None) -> DataFrame:
+    """``score_runs`` for one treatment and all ``p`` features, with one value in each column."""
+    runs = [Run(0, tuple(range(p)))]
+    return scores_of(score_runs(_single(wide), runs, None if logit is None else [logit], None if ols is None else [ols], clip), 0)
+
+
 @dataclass
 class CrossFit:
     """The scored table of a study and the fitted coefficients behind it."""
@@ -211,24 +229,14 @@ class CrossFit:
     scored: DataFrame
     logit: np.ndarray
     ols: np.ndarray
-    feature_names: list[str]
-
-
-def prepare(features: DataFrame, folds: DataFrame) -> DataFrame:
-    """Join rows (``record_id, t, y, x``) to their folds and persist the result."""
-    return cut_lineage(features.join(folds, "record_id"))
 
 
-def cross_fit(
-    wide: DataFrame, k: int, feature_names: list[str], clip: tuple[float, float] | None = (0.01, 0.99), C: float = 1.0
-) -> CrossFit:
-    """Fit every fold's propensity and outcome models and score every row.
+def cross_fit_runs(wide: DataFrame, runs: list[Run], clip: tuple[float, float] | None = (0.01, 0.99), C: float = 1.0) -> list[CrossFit]:
+    """Fit every run's propensity and outcome models and score every row.
 
-    ``wide`` holds ``record_id, t, y, fold, x`` and should already be persisted
-    (``prepare``).  The scored table is checkpointed, as every later estimator reads it.
+    ``wide`` holds ``record_id, y, x`` and lists ``t`` and ``fold`` over the runs, and should
+    already be persisted.  The scores are checkpointed, as every later estimator reads them.
     """
-    p = len(feature_names)
-    logit = fit_logistic_folds(wide, k, p, C=C)
-    ols = fit_ols_folds(wide, k, p)
-    scored = cut_lineage(score(wide, logit, ols, p, clip))
-    return CrossFit(scored, logit, ols, feature_names)
+    logit, ols = fit_logistic_runs(wide, runs, C), fit_ols_runs(wide, runs)
+    scored = cut_lineage(score_runs(wide, runs, logit, ols, clip))
+    return [CrossFit(scores_of(scored, i), logit[i], ols[i]) for i in range(len(runs))]

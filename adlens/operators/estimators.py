@@ -33,11 +33,22 @@ def _arm_counts() -> tuple[Column, Column]:
     return F.count_if(F.col("t") == 1), F.count_if(F.col("t") == 0)
 
 
+def _naive() -> Column:
+    return F.avg(F.when(F.col("t") == 1, F.col("y"))) - F.avg(F.when(F.col("t") == 0, F.col("y")))
+
+
+def _ipw() -> Column:
+    t, y, e = F.col("t"), F.col("y"), F.col("e_hat")
+    return F.avg(t * y / e - (1 - t) * y / (1 - e))
+
+
+def _g_comp() -> Column:
+    return F.avg(F.col("mu1") - F.col("mu0"))
+
+
 def naive_diff(scored: DataFrame) -> DataFrame:
     """Treated mean minus control mean outcome (confounded baseline)."""
-    n_t, n_c = _arm_counts()
-    est = F.avg(F.when(F.col("t") == 1, F.col("y"))) - F.avg(F.when(F.col("t") == 0, F.col("y")))
-    return scored.agg(*_row("Naive diff", "naive", est, None, None, n_t, n_c))
+    return scored.agg(*_row("Naive diff", "naive", _naive(), None, None, *_arm_counts()))
 
 
 def psi() -> Column:
@@ -48,14 +59,12 @@ def psi() -> Column:
 
 def ipw_ate(scored: DataFrame) -> DataFrame:
     """Horvitz-Thompson inverse-propensity-weighted ATE (unnormalised weights)."""
-    t, y, e = F.col("t"), F.col("y"), F.col("e_hat")
-    n_t, n_c = _arm_counts()
-    return scored.agg(*_row("IPW ATE", "ATE", F.avg(t * y / e - (1 - t) * y / (1 - e)), None, None, n_t, n_c))
+    return scored.agg(*_row("IPW ATE", "ATE", _ipw(), None, None, *_arm_counts()))
 
 
 def g_comp_ate(scored: DataFrame) -> DataFrame:
     """Outcome-regression ATE: mean of ``mu1 - mu0``."""
-    return scored.agg(*_row("Outcome reg ATE", "ATE", F.avg(F.col("mu1") - F.col("mu0")), None, None, None, None))
+    return scored.agg(*_row("Outcome reg ATE", "ATE", _g_comp(), None, None, None, None))
 
 
 def aipw_ate(scored: DataFrame, ci: DataFrame | None = None) -> DataFrame:
@@ -93,13 +102,28 @@ def caliper_sweep(pairs: DataFrame, calipers: tuple = CALIPERS) -> DataFrame:
 
 
 def causal_estimates(scored: DataFrame, pairs: DataFrame, aipw_ci: DataFrame | None) -> DataFrame:
-    """The five estimates in order: naive, matched ATT, IPW, outcome regression, AIPW."""
-    parts = [naive_diff(scored), matched_att(pairs), ipw_ate(scored), g_comp_ate(scored), aipw_ate(scored, aipw_ci)]
-    out = None
-    for pos, part in enumerate(parts, start=1):
-        part = part.select(F.lit(pos).cast("int").alias("pos"), *ESTIMATE_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The five estimates in order: naive, matched ATT, IPW, outcome regression, AIPW.
+
+    All but the matched one come from a single aggregate over the scored rows.
+    """
+    interval = [F.lit(None), F.lit(None)]
+    n_t, n_c = _arm_counts()
+    totals = scored.agg(
+        _naive().alias("naive"), _ipw().alias("ipw"), _g_comp().alias("g_comp"), F.avg(psi()).alias("aipw"), n_t.alias("arm_t"), n_c.alias("arm_c"),
+    ).crossJoin(F.broadcast(matched_att(pairs).select(F.struct("*").alias("matched"))))
+    if aipw_ci is not None:
+        totals = totals.crossJoin(F.broadcast(aipw_ci.select(F.col("ci_lo").alias("low"), F.col("ci_hi").alias("high"))))
+        interval = [F.col("low"), F.col("high")]
+    arms = [F.col("arm_t"), F.col("arm_c")]
+    rows = [
+        F.struct(*_row("Naive diff", "naive", F.col("naive"), None, None, *arms)),
+        F.col("matched"),
+        F.struct(*_row("IPW ATE", "ATE", F.col("ipw"), None, None, *arms)),
+        F.struct(*_row("Outcome reg ATE", "ATE", F.col("g_comp"), None, None, None, None)),
+        F.struct(*_row("AIPW ATE (headline)", "ATE", F.col("aipw"), *interval, *arms)),
+    ]
+    numbered = totals.select(F.posexplode(F.array(*rows)).alias("place", "estimate"))
+    return numbered.select((F.col("place") + 1).cast("int").alias("pos"), "estimate.*")
 
 
 def e_value_columns(mean_t: Column, mean_c: Column) -> tuple[Column, Column]:

@@ -140,11 +140,12 @@ def categorical_levels(study: DataFrame, categoricals: list[str]) -> dict[str, l
 
 @dataclass
 class FeatureSpec:
-    """The model features of a study: names and the expressions computing them."""
+    """The model features of a study: names, the expressions computing them, and the confounder behind each."""
 
     names: list[str]
     frame: DataFrame
     exprs: list[Column]
+    sources: list[str]
 
 
 def build_features(study: DataFrame, confounders: list[str] = DEFAULT_CONFOUNDERS) -> FeatureSpec:
@@ -154,15 +155,17 @@ def build_features(study: DataFrame, confounders: list[str] = DEFAULT_CONFOUNDER
     cats = [c for c in confounders if c not in NUMERIC_CONFOUNDERS]
     frame, z = standardize(study, numerics)
     levels = categorical_levels(study, cats)
-    names, exprs = [], []
+    names, exprs, sources = [], [], []
     for c in numerics:
         names.append(c)
         exprs.append(z[c].cast("double"))
+        sources.append(c)
     for c in cats:
         for level in levels[c][1:]:
             names.append(f"{c}_{level}")
             exprs.append((_level_text(c) == F.lit(level)).cast("double"))
-    return FeatureSpec(names, frame, exprs)
+            sources.append(c)
+    return FeatureSpec(names, frame, exprs, sources)
 
 
 def feature_vectors(spec: FeatureSpec, keep: list[str]) -> DataFrame:

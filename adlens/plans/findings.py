@@ -33,11 +33,11 @@ def export_findings(
     study = cut_lineage(features.study_rows(enriched))
     flags = features.treatment_flags(study)
     evalues = studies.e_values(flags)
-    placebo = studies.placebo_test(study)
+    with_placebos, placebos = studies.placebo_trials(study)
+    runs = studies.cross_fit_trials(with_placebos, studies.standard_trials(names, k, seed) + placebos)
+    placebo = studies.placebo_estimates([runs[p.name] for p in placebos])
     for name in names:
-        t = features.TREATMENTS[name]
-        run = studies.cross_fit_treatment(study, t.predicate(), t.confounders(), k, seed, name=name)
-        scored = run.fit.scored
+        t, scored = features.TREATMENTS[name], runs[name].fit.scored
         pairs = cut_lineage(nearest_match(scored))
         spec = spark.createDataFrame(
             [(name, "confounder", c) for c in t.confounders()] + [(name, "outcome", features.OUTCOME), (name, "folds", str(k)), (name, "seed", str(seed))],
@@ -45,7 +45,7 @@ def export_findings(
         )
         tag = F.lit(name).alias("treatment")
         _write(spark, f"{database}.findings_specification", spec)
-        _write(spark, f"{database}.findings_estimates", studies.estimates_of(scored, seed).select("*", tag))
+        _write(spark, f"{database}.findings_estimates", studies.estimates_of(scored, seed, pairs).select("*", tag))
         _write(spark, f"{database}.findings_caliper_sweep", estimators.caliper_sweep(pairs).select("*", tag))
         _write(spark, f"{database}.findings_placebo", placebo.select("*", tag))
         _write(spark, f"{database}.findings_e_value", evalues.filter(F.col("treatment") == name))

@@ -418,9 +418,10 @@ def custom_learner_crossfit_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def causal_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all three studies, write their scored tables and the summary, return the summary."""
-    summary, scored = studies.causal_study(enriched_frame(spark, data_dir))
+    """Run all three studies, write the arm sizes, the scored tables and the summary, return the summary."""
+    summary, scored, preflight = studies.causal_study(enriched_frame(spark, data_dir))
     db = ensure_database(spark)
+    preflight.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.causal_preflight")
     _write_scores(spark, db, scored)
     summary.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.causal_summary")
     return spark.table(f"{db}.causal_summary")
@@ -444,11 +445,9 @@ def _write_scores(spark: SparkSession, db: str, scored: dict[str, DataFrame]) ->
 def nuisance_scores_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-fit every treatment and write the scores, one partition per treatment."""
     study = cut_lineage(study_frame(spark, data_dir))
-    scored = {}
-    for name, t in features.TREATMENTS.items():
-        scored[name] = studies.cross_fit_treatment(study, t.predicate(), t.confounders(), 5, 7, name=name).fit.scored
+    runs = studies.cross_fit_trials(study, studies.standard_trials())
     db = ensure_database(spark)
-    _write_scores(spark, db, scored)
+    _write_scores(spark, db, {name: run.fit.scored for name, run in runs.items()})
     spark.catalog.refreshTable(f"{db}.nuisance_scores")
     return spark.table(f"{db}.nuisance_scores").select("treatment", "record_id", "fold", "t", "y", "e_hat", "mu0", "mu1")
 

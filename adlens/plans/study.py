@@ -9,6 +9,7 @@ interval, plus balance, caliper sweep, placebo runs and the E-value.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,17 +63,45 @@ def aipw_interval(scored: DataFrame, n_resamples: int = AIPW_RESAMPLES, seed: in
     return b.select(F.col("point").alias("estimate"), "ci_lo", "ci_hi", "n")
 
 
-def estimates_of(scored: DataFrame, seed: int = 7) -> DataFrame:
-    """The five estimates of one scored table (``pos`` 1-5)."""
-    pairs = nearest_match(scored)
+def estimates_of(scored: DataFrame, seed: int = 7, pairs: DataFrame | None = None) -> DataFrame:
+    """The five estimates of one scored table (``pos`` 1-5); ``pairs`` are its matches, if already at hand."""
+    pairs = nearest_match(scored) if pairs is None else pairs
     return estimators.causal_estimates(scored, pairs, aipw_interval(scored, seed=seed))
 
 
+@dataclass(frozen=True)
+class Trial:
+    """A treatment to cross-fit: a boolean flag, the confounders of its models, and its folds."""
+
+    name: str
+    flag: Column
+    confounders: list[str]
+    k: int = 5
+    seed: int = 7
+
+
 @dataclass
 class StudyRun:
     treatment: str
     fit: crossfit.CrossFit
-    spec: features.FeatureSpec
+
+
+def cross_fit_trials(study: DataFrame, trials: list[Trial], clip: tuple[float, float] | None = (0.01, 0.99)) -> dict[str, StudyRun]:
+    """Cross-fit the default learners for several treatments on the study rows, all in the same passes."""
+    for trial in trials:
+        features.require_fit_confounders(trial.confounders)
+    spec = features.build_features(study, list(dict.fromkeys(c for t in trials for c in t.confounders)))
+    rows = spec.frame.select(
+        "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
+        F.array(*spec.exprs).cast("array<double>").alias("x"),
+    )
+    splits = list(dict.fromkeys((t.k, t.seed) for t in trials))
+    for i, (k, seed) in enumerate(splits):
+        rows = rows.join(features.kfold_assign(study, k, seed).withColumnRenamed("fold", f"fold{i}"), "record_id")
+    folds = F.array(*[F.col(f"fold{splits.index((t.k, t.seed))}") for t in trials])
+    wide = cut_lineage(rows.select("record_id", "y", "t", "x", folds.alias("fold")))
+    runs = [crossfit.Run(t.k, tuple(i for i, c in enumerate(spec.sources) if c in t.confounders)) for t in trials]
+    return {t.name: StudyRun(t.name, fit) for t, fit in zip(trials, crossfit.cross_fit_runs(wide, runs, clip))}
 
 
 def cross_fit_treatment(
@@ -80,34 +109,25 @@ def cross_fit_treatment(
     clip: tuple[float, float] | None = (0.01, 0.99), name: str = "custom",
 ) -> StudyRun:
     """Cross-fit the default learners for one treatment on the study rows."""
-    features.require_fit_confounders(confounders)
-    spec = features.build_features(study, confounders)
-    rows = features.feature_vectors(spec, ["record_id"])
-    labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))
-    folds = features.kfold_assign(study, k, seed)
-    wide = crossfit.prepare(rows.join(labels, "record_id"), folds)
-    fit = crossfit.cross_fit(wide, k, spec.names, clip)
-    return StudyRun(name, fit, spec)
+    return cross_fit_trials(study, [Trial(name, flag, confounders, k, seed)], clip)[name]
 
 
-def treatment_flag(name: str) -> Column:
-    return TREATMENTS[name].predicate()
+def standard_trials(names: list[str] | None = None, k: int = 5, seed: int = 7) -> list[Trial]:
+    """The pre-specified treatments, or those named."""
+    return [Trial(name, TREATMENTS[name].predicate(), TREATMENTS[name].confounders(), k, seed) for name in names or TREATMENTS]
 
 
-def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 100) -> tuple[DataFrame, dict[str, DataFrame]]:
+def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 100) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Pre-flight, cross-fit and the five estimates for each pre-specified treatment.
 
-    Returns the summary (``treatment, pos, ...``) and the scored table per treatment.
+    Returns the summary (``treatment, pos, ...``), the scored table per treatment and the
+    pre-flight table with the size of every arm.
     """
+    preflight = cut_lineage(diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n))
     study = cut_lineage(features.study_rows(enriched))
-    diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n).collect()
-    summary, scored = None, {}
-    for name, treatment in TREATMENTS.items():
-        run = cross_fit_treatment(study, treatment.predicate(), treatment.confounders(), k, seed, name=name)
-        scored[name] = run.fit.scored
-        est = estimates_of(run.fit.scored, seed).select(F.lit(name).alias("treatment"), "*")
-        summary = est if summary is None else summary.unionByName(est)
-    return summary, scored
+    scored = {name: run.fit.scored for name, run in cross_fit_trials(study, standard_trials(None, k, seed)).items()}
+    estimates = [estimates_of(rows, seed).select(F.lit(name).alias("treatment"), "*") for name, rows in scored.items()]
+    return reduce(DataFrame.unionByName, estimates), scored, preflight
 
 
 def custom_treatment_effects(enriched: DataFrame, predicate: Column, uses: tuple[str, ...] = (), k: int = 5, seed: int = 7) -> DataFrame:
@@ -126,20 +146,31 @@ def custom_treatment_effects(enriched: DataFrame, predicate: Column, uses: tuple
     return estimates_of(run.fit.scored, seed)
 
 
-def placebo_test(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int = 7) -> DataFrame:
-    """Random half marked treated, models refitted, AIPW re-estimated: should be near 0."""
-    rows = None
+def placebo_trials(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int = 7) -> tuple[DataFrame, list[Trial]]:
+    """The study with ``n_placebo`` random halves marked in columns of their own, and the trials of these."""
+    trials = []
     for i in range(1, n_placebo + 1):
-        labels = features.placebo_assign(study, seed + i)
-        with_t = study.join(labels, "record_id")
-        run = cross_fit_treatment(with_t, F.col("t") == 1, DEFAULT_CONFOUNDERS, k, seed + i - 1, name=f"placebo_{i}")
-        s = run.fit.scored.select(estimators.psi().alias("psi"), "t")
-        r = s.agg(
+        study = study.join(features.placebo_assign(study, seed + i).withColumnRenamed("t", f"placebo_{i}"), "record_id")
+        trials.append(Trial(f"placebo_{i}", F.col(f"placebo_{i}") == 1, DEFAULT_CONFOUNDERS, k, seed + i - 1))
+    return study, trials
+
+
+def placebo_estimates(runs: list[StudyRun]) -> DataFrame:
+    """``run, n_treated, estimate, se`` of every placebo run, numbered from 1."""
+    rows = [
+        run.fit.scored.select(estimators.psi().alias("psi"), "t").agg(
             F.lit(i).alias("run"), F.count_if(F.col("t") == 1).alias("n_treated"),
             F.avg("psi").alias("estimate"), (F.stddev_samp("psi") / F.sqrt(F.count("*"))).alias("se"),
         )
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+        for i, run in enumerate(runs, 1)
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def placebo_test(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int = 7) -> DataFrame:
+    """Random half marked treated, models refitted, AIPW re-estimated: should be near 0."""
+    study, trials = placebo_trials(study, n_placebo, k, seed)
+    return placebo_estimates(list(cross_fit_trials(study, trials).values()))
 
 
 def arm_means(flags: DataFrame) -> DataFrame:
