@@ -121,7 +121,9 @@ def read_exports_by_header(spark: SparkSession, folder: str, registry: DataFrame
 def _landed(spark: SparkSession, landing_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

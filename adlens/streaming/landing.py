@@ -8,25 +8,30 @@ the shared folder, so it can be stopped and restarted at any point.
   any later batch is dropped by the streaming de-duplication state; the file sink's
   commit log makes every batch land exactly once.
 - ``stream_quality_counters`` and ``stream_brand_monthly``: ``foreachBatch`` jobs.  Each
-  batch finds its new lines (ids not seen in earlier batches), and writes its
-  increments to a folder named by the batch id, overwriting it, so a batch replayed
-  after a failure replaces its own output instead of adding to it.  The current
-  scorecard and mart are the sums of the increments.
+  batch writes its increments to a folder named by the batch id, overwriting it, so a
+  batch replayed after a failure replaces its own output instead of adding to it.  The
+  current scorecard and mart are the sums of the increments.
+
+The ids seen so far are state of the streams, kept on disk (RocksDB) and saved with the
+checkpoint.  A batch looks up its own ids and never reads those of earlier ones again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.dates import parse_day_first
 from adlens.operators import quality
 from adlens.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_days
 from adlens.operators.enrich import enrich_campaigns
 from adlens.operators.staging import stage_campaigns
-from adlens.session import broadcast_if_small
+from adlens.session import broadcast_if_small, cut_lineage
 from adlens.sources.tables import LANDING_SCHEMA, RAW_COLUMNS
 
 
@@ -41,13 +46,25 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 
 def _registered(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    return lines.join(F.broadcast(registry.select("brand").distinct()), "brand", "left_semi")
+    return lines.join(broadcast_if_small(registry.select("brand").distinct()), "brand", "left_semi")
 
 
 def _to_raw(lines: DataFrame) -> DataFrame:
     return lines.withColumn("Date", parse_day_first("Date")).select(*RAW_COLUMNS)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; they take the setting along."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stream_ingest(
     spark: SparkSession, landing_dir: str, registry: DataFrame, output_dir: str, checkpoint_dir: str,
     files_per_batch: int = 1, until_caught_up: bool = True,
@@ -61,111 +78,62 @@ def stream_ingest(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
+    with _state_on_disk(spark):
+        query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
     if until_caught_up:
         query.awaitTermination()
     return query
 
 
-def _prior(spark: SparkSession, folder: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    try:
-        prior = spark.read.parquet(folder)
-    except Exception:
-        return None
-    return prior.filter(F.col("batch_id") < batch_id).select(*columns)
+def _start_increments(stream: DataFrame, increment: Callable[[DataFrame], DataFrame], folder: str, checkpoint_dir: str) -> StreamingQuery:
+    """Start a query that stores ``increment`` of every batch under ``folder``, up to what has landed by now."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        increment(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-def _unseen(fresh: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``fresh`` whose keys are not in ``seen``.
+    return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+
+
+def _per_brand(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("brand").agg(F.count("*").alias("n"))
 
-    The stored keys of earlier batches grow with the stream while a batch stays small,
-    so the earlier keys are first narrowed to this batch's keys by a semi-join against
-    the batch's keys (broadcast after a size check); only those hits meet the batch.
-    """
-    if seen is None:
-        return fresh
-    hits = seen.join(broadcast_if_small(fresh.select(*keys).distinct()), keys, "left_semi")
-    return fresh.join(hits, keys, "left_anti")
-
-
-def _new_lines(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Lines of this batch whose id did not appear in an earlier batch; stored per batch."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["record_id"])
-    fresh = _unseen(fresh, _prior(spark, f"{state_dir}/lines", batch_id, ["record_id"]), ["record_id"])
-    fresh.write.mode("overwrite").parquet(f"{state_dir}/lines/batch_id={batch_id}")
-    return spark.read.parquet(f"{state_dir}/lines/batch_id={batch_id}")
-
-
-def _counters_batch(registry: DataFrame, state_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = _registered(batch, registry)
-        landed = batch.groupBy("brand").agg(F.count("*").alias("landed_rows"))
-        new = _new_lines(batch, batch_id, state_dir)
-        staged = stage_campaigns(_to_raw(new))
-        ids = staged.filter(F.col("campaign_id").isNotNull()).select("brand", "campaign_id").distinct()
-        ids = _unseen(ids, _prior(spark, f"{state_dir}/ids", batch_id, ["brand", "campaign_id"]), ["brand", "campaign_id"])
-        ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch_id={batch_id}")
-        new_ids = spark.read.parquet(f"{state_dir}/ids/batch_id={batch_id}").groupBy("brand").agg(F.count("*").alias("new_ids"))
-        clean = ~F.greatest(*[F.coalesce(r, F.lit(False)) for _, r in quality.funnel_rules() + [quality.id_rule()]])
-        checks = staged.groupBy("brand").agg(
-            F.count("*").alias("lines"),
-            *[count.alias(name) for name, count in quality.rule_counts()],
-            F.count_if(clean).alias("clean_lines"),
-        )
-        delta = landed.join(checks, "brand", "full").join(new_ids, "brand", "left").na.fill(0)
-        delta = delta.withColumn("dup_inc", F.col("lines") - F.col("new_ids")).drop("new_ids")
-        delta.write.mode("overwrite").parquet(f"{state_dir}/counters/batch_id={batch_id}")
 
-    return handle
+def _checked_lines(batch: DataFrame) -> DataFrame:
+    clean = ~F.greatest(*[F.coalesce(r, F.lit(False)) for _, r in quality.funnel_rules() + [quality.id_rule()]])
+    return stage_campaigns(_to_raw(batch)).groupBy("brand").agg(
+        F.count("*").alias("lines"), *[count.alias(name) for name, count in quality.rule_counts()], F.count_if(clean).alias("clean_lines")
+    )
 
 
 def quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current per-brand scorecard from the stored increments."""
-    d = spark.read.parquet(f"{state_dir}/counters")
-    s = d.groupBy("brand").agg(
-        F.sum("landed_rows").alias("landed_rows"), F.sum("lines").alias("lines"),
-        *[F.sum(c).alias(c) for c, _ in quality.rule_counts()],
-        F.sum("dup_inc").alias("duplicate_ids"), F.sum("clean_lines").alias("clean_lines"),
-    )
-    cols = [c for c, _ in quality.rule_counts()]
-    return s.select(
-        "brand", F.col("landed_rows").cast("bigint").alias("landed_rows"), F.col("lines").cast("bigint").alias("lines"),
-        (F.col("landed_rows") - F.col("lines")).cast("bigint").alias("redelivered"),
-        *[F.col(c).cast("bigint").alias(c) for c in cols],
-        F.col("duplicate_ids").cast("bigint").alias("duplicate_ids"), F.col("clean_lines").cast("bigint").alias("clean_lines"),
+    rules = [name for name, _ in quality.rule_counts()]
+    landed, ids = (spark.read.parquet(f"{state_dir}/{part}").groupBy("brand").agg(F.sum("n").alias(part)) for part in ("landed", "ids"))
+    lines = spark.read.parquet(f"{state_dir}/lines").groupBy("brand").agg(*[F.sum(c).alias(c) for c in ("lines", *rules, "clean_lines")])
+    return landed.join(lines, "brand").join(ids, "brand", "left").select(
+        "brand", F.col("landed").alias("landed_rows"), "lines", (F.col("landed") - F.col("lines")).alias("redelivered"), *rules,
+        (F.col("lines") - F.coalesce("ids", F.lit(0))).alias("duplicate_ids"), "clean_lines",
     )
 
 
 def stream_quality_counters(
     spark: SparkSession, landing_dir: str, registry: DataFrame, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
 ) -> DataFrame:
-    """Run the scorecard stream until it has consumed the landing folder; return the scorecard."""
-    q = (
-        read_landing_stream(spark, landing_dir, files_per_batch).writeStream
-        .foreachBatch(_counters_batch(registry, state_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return quality_counters(spark, state_dir)
+    """Run the scorecard streams until they have consumed the landing folder; return the scorecard.
 
-
-def _monthly_batch(registry: DataFrame, calendar: DataFrame, calendar_rows: int, state_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_lines(_registered(batch, registry), batch_id, state_dir)
-        enriched = enrich_campaigns(stage_campaigns(_to_raw(new)), calendar, calendar_rows)
-        delta = enriched.groupBy("brand", "year", "month", F.trunc("campaign_date", "month").alias("month_start")).agg(
-            F.count("*").alias("n"), F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions"),
-            F.sum("revenue").alias("revenue"), F.sum("acquisition_cost").alias("cost"),
-            F.sum("roi_reported").alias("roi_sum"), F.count("roi_reported").alias("roi_n"),
-            F.sum("is_loss_making").alias("loss"),
-            F.count_if(F.coalesce(F.col("in_festival_window"), F.lit(False))).alias("fest"),
-        )
-        delta.write.mode("overwrite").parquet(f"{state_dir}/monthly/batch_id={batch_id}")
-
-    return handle
+    Landed rows, new lines and new campaign ids are counted by a stream each.
+    """
+    lines = _registered(read_landing_stream(spark, landing_dir, files_per_batch), registry)
+    parts = {
+        "landed": (lines, _per_brand),
+        "lines": (lines.dropDuplicates(["record_id"]), _checked_lines),
+        "ids": (lines.filter("Campaign_ID IS NOT NULL").dropDuplicates(["brand", "Campaign_ID"]), _per_brand),
+    }
+    with _state_on_disk(spark):
+        queries = [_start_increments(stream, count, f"{state_dir}/{part}", f"{checkpoint_dir}/{part}") for part, (stream, count) in parts.items()]
+        for query in queries:
+            query.awaitTermination()
+    return quality_counters(spark, state_dir)
 
 
 def brand_monthly(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -187,12 +155,19 @@ def stream_brand_monthly(
     files_per_batch: int = 1, start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END,
 ) -> DataFrame:
     """Run the monthly-mart stream until it has consumed the landing folder; return the mart."""
-    calendar = build_calendar(spark, events, start, end).cache()
-    q = (
-        read_landing_stream(spark, landing_dir, files_per_batch).writeStream
-        .foreachBatch(_monthly_batch(registry, calendar, calendar_days(start, end), state_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    calendar = cut_lineage(build_calendar(spark, events, start, end))
+
+    def monthly(batch: DataFrame) -> DataFrame:
+        enriched = enrich_campaigns(stage_campaigns(_to_raw(batch)), calendar, calendar_days(start, end))
+        return enriched.groupBy("brand", "year", "month", F.trunc("campaign_date", "month").alias("month_start")).agg(
+            F.count("*").alias("n"), F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions"),
+            F.sum("revenue").alias("revenue"), F.sum("acquisition_cost").alias("cost"),
+            F.sum("roi_reported").alias("roi_sum"), F.count("roi_reported").alias("roi_n"),
+            F.sum("is_loss_making").alias("loss"),
+            F.count_if(F.coalesce(F.col("in_festival_window"), F.lit(False))).alias("fest"),
+        )
+
+    new_lines = _registered(read_landing_stream(spark, landing_dir, files_per_batch), registry).dropDuplicates(["record_id"])
+    with _state_on_disk(spark):
+        _start_increments(new_lines, monthly, f"{state_dir}/monthly", checkpoint_dir).awaitTermination()
     return brand_monthly(spark, state_dir)
