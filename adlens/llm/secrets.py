@@ -49,7 +49,7 @@ DICTIONARY_WORDS = 20_000
 #: Parts of a candidate that the dictionary is asked for: words by their capitals.
 _WORD_PARTS = "[A-Z]?[a-z]{2,}|[A-Z]{3,}"
 #: Words of code and documentation that stand where a secret would.
-STAND_INS = "example sample placeholder changeme password secret token your insert here test dummy none null value required user config key string".split()
+STAND_INS = "api example sample placeholder changeme password secret token your insert here test dummy none null value required user config key string".split()
 #: Words before a candidate that speak for a secret, and those that speak against one.
 SECRET_WORDS = "token|secret|passw|pwd|api|auth|bearer|credential|private|access|key"
 HARMLESS_WORDS = "sha|md5|digest|checksum|commit|revision|uuid|hash|etag|build|see|file|path|image|card|phone|call|order|invoice"
@@ -62,10 +62,12 @@ SECRET_PHRASES = [
 #: Surroundings that make a value of any length a candidate.
 NAMED_PHRASES = ['password = "%s"', "password: %s", 'token = "%s"', "secret=%s", "PWD='%s'", "passwd: '%s'", "api_key=%s", "postgres://admin:%s@db.host/x", "ftp://u:%s@host"]
 HARMLESS_PHRASES = ["see %s for more", "the file %s was read", "card %s is blocked", "and %s of the", "order %s has left", "then %s came", "image %s", "%s"]
+#: Surroundings of the names of hosts.
+ADDRESS_PHRASES = ["write to ann.7@%s today", "mail joe@%s", "see https://%s for more", "from %s"]
 #: Surroundings in which a key is only the digest of something public.
 DIGEST_PHRASES = ["commit %s fixed it", "sha256 %s", "md5 checksum: %s", "revision %s", "build %s failed", "etag: %s"]
 
-FEATURES = ["length", "transitions", "distinct", "digits", "upper", "symbols", "words_covered", "slashes", "dots", "secret_words", "harmless_words", "assigned", "login", "variable"]
+FEATURES = ["length", "transitions", "distinct", "digits", "upper", "symbols", "words_covered", "slashes", "dots", "secret_words", "harmless_words", "assigned", "login", "variable", "address"]
 
 
 def dictionary(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> DataFrame:
@@ -117,6 +119,7 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
         "harmless_words": F.lower("before").rlike(HARMLESS_WORDS).cast("int"),
         "assigned": F.col("before").rlike("""[=:]\\s*["']?$""").cast("int"),
         "login": F.col("before").rlike("://[^\\\\s/@]*:$").cast("int"),
+        "address": F.col("before").rlike("(@|//)$").cast("int"),
         # Written like a variable or a call, as in ${KEY} or get_key().
         "variable": secret.rlike("^[$]?[{(]|[})]$").cast("int"),
     }
@@ -159,6 +162,8 @@ def labelled_findings(words: DataFrame, n: int = LABELLED_FINDINGS) -> DataFrame
             rows.append((rng.choice(NAMED_PHRASES) % rng.choice(passwords)(), 1.0))
         elif i % 8 == 0:
             rows.append((rng.choice(DIGEST_PHRASES) % keys[0](), 0.0))
+        elif i % 16 == 4:
+            rows.append((rng.choice(ADDRESS_PHRASES) % f"{rng.choice(parts)}{rng.choice(['', rng.randint(0, 99)])}.{compound('-', 1)}.{rng.choice(['com', 'org', 'net'])}", 0.0))
         elif i % 8 == 2:
             rows.append((rng.choice(NAMED_PHRASES) % rng.choice(stand_ins)(), 0.0))
         else:

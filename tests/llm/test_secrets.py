@@ -66,7 +66,7 @@ def test_short_passwords_and_their_lookalikes(spark, model, words):
     }
     harmless = [
         "password: required", 'password = "password"', "The password: please write it down.", "token=None", "secret = ********", 'api_key = "${API_KEY}"',
-        "see http://example.com:8080/index", "at 10:30 they met: everyone came", 'passwd = "your_password"',
+        "see http://example.com:8080/index", "mail to ann.12@mail4.example.com now", "and joe.7@server21.weather-station.org too", "at 10:30 they met: everyone came", 'passwd = "your_password"',
     ]
     df = spark.createDataFrame([(0, t, "") for t in [*held, *harmless]], DOCUMENTS)
     got = {r.text: r.secret for r in secrets.find_secrets(df, model, words, keep=["text"]).collect()}
