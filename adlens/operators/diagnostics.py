@@ -45,7 +45,9 @@ def _moments(arm: int, weight: str) -> Column:
     w = F.when(F.col("t") == arm, F.col(weight)).cast("double")
     total = F.nullif(F.sum(w), F.lit(0.0))
     mean, square = F.sum(w * F.col("value")) / total, F.sum(w * F.col("value") * F.col("value")) / total
-    variance = F.when(mean.isNotNull(), F.greatest(square - mean * mean, F.lit(0.0)))
+    counted = F.when(w > 0, F.col("value"))
+    # Rounding must not make equal values vary.
+    variance = F.when(mean.isNotNull(), F.when(F.min(counted) == F.max(counted), 0.0).otherwise(F.greatest(square - mean * mean, F.lit(0.0))))
     return F.struct(mean.alias("mean"), variance.alias("var"))
 
 
@@ -71,6 +73,29 @@ def balance_table(features_long: DataFrame, scored: DataFrame, pairs: DataFrame)
     return out.select("*", (F.abs("smd_before") - F.abs("smd_after")).alias("abs_improvement"))
 
 
+def stratum_balance(features_long: DataFrame, strata: DataFrame, pairs: DataFrame, stratum: str = "duration_days") -> DataFrame:
+    """``balance_table`` for every stratum, with the numbers of treated, control and matched control rows.
+
+    ``strata`` holds ``record_id, t`` and the stratum of every row.  A pair belongs to the
+    stratum of its treated row, wherever its control comes from.  Differences are null where
+    a side has no rows.
+    """
+    own = strata.select("record_id", stratum, "t", F.lit(1).alias("one"), F.lit(0).alias("matched"))
+    owned = pairs.join(strata.select(F.col("record_id").alias("treated_id"), stratum), "treated_id")
+    sides = F.explode(F.array(F.struct(F.col("treated_id").alias("record_id"), F.lit(1).alias("t")), F.struct(F.col("control_id").alias("record_id"), F.lit(0).alias("t"))))
+    used = owned.select(stratum, sides.alias("side")).select("side.record_id", stratum, "side.t", F.lit(0).alias("one"), F.lit(1).alias("matched"))
+    rows = own.unionByName(used).groupBy("record_id", stratum, "t").agg(F.sum("one").alias("one"), F.sum("matched").alias("matched"))
+    out = features_long.join(rows, "record_id").groupBy(stratum, "feature").agg(
+        F.sum(F.when(F.col("t") == 1, F.col("one")).otherwise(0)).alias("n_t"), F.sum(F.when(F.col("t") == 0, F.col("one")).otherwise(0)).alias("n_c"),
+        F.count_if((F.col("t") == 0) & (F.col("matched") > 0)).alias("n_matched"),
+        _moments(1, "one").alias("all_t"), _moments(0, "one").alias("all_c"),
+        _moments(1, "matched").alias("matched_t"), _moments(0, "matched").alias("matched_c"),
+    )
+    both = lambda t, c, name: F.when(F.col(f"{t}.mean").isNotNull() & F.col(f"{c}.mean").isNotNull(), _smd(t, c)).alias(name)
+    out = out.select(stratum, "feature", "n_t", "n_c", "n_matched", both("all_t", "all_c", "smd_before"), both("matched_t", "matched_c", "smd_after"))
+    return out.select("*", (F.abs("smd_before") - F.abs("smd_after")).alias("abs_improvement"))
+
+
 def balance_share(balance: DataFrame, threshold: float = 0.1) -> DataFrame:
     """How many features are balanced after matching (|SMD| below the threshold)."""
     n = F.count("*")

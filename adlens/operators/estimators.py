@@ -83,6 +83,21 @@ def matched_att(pairs: DataFrame, caliper: float | None = None) -> DataFrame:
     return kept.agg(*_row(f"Matched ATT (caliper={caliper})", "ATT", F.avg(F.col("y_t") - F.col("y_c")), None, None, n, n))
 
 
+def segment_effects(scored: DataFrame, segments: list[str]) -> DataFrame:
+    """``segment_by, level, n_t, n_c, estimate, se, ci_lo, ci_hi``: the AIPW effect within every level of each segment column.
+
+    The row ``all`` covers every row.  Models are not refitted per segment.  A level with a
+    single row has no standard error.
+    """
+    levels = [F.struct(F.lit("all").alias("segment_by"), F.lit(None).cast("string").alias("level"))]
+    levels += [F.struct(F.lit(c).alias("segment_by"), F.col(c).cast("string").alias("level")) for c in segments]
+    n_t, n_c = _arm_counts()
+    out = scored.select("t", psi().alias("psi"), F.inline(F.array(*levels))).groupBy("segment_by", "level").agg(
+        n_t.alias("n_t"), n_c.alias("n_c"), F.avg("psi").alias("estimate"), (F.stddev_samp("psi") / F.sqrt(F.count("*"))).alias("se")
+    )
+    return out.select("*", (F.col("estimate") - 1.96 * F.col("se")).alias("ci_lo"), (F.col("estimate") + 1.96 * F.col("se")).alias("ci_hi"))
+
+
 CALIPERS = (None, 0.1, 0.05, 0.01, 0.005)
 
 

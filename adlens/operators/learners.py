@@ -13,7 +13,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators import crossfit, features
-from adlens.session import cut_lineage
+from adlens.session import broadcast_if_small, cut_lineage
+
+
+class MeanOfLikeRows:
+    """An outcome model for ``cross_fit_with_learners``: the mean outcome of the training rows with the same value of one feature.
+
+    Rows whose value no training row has get the mean of all of them.
+    """
+
+    def __init__(self, feature: int) -> None:
+        self.feature = feature
+
+    def copy(self) -> MeanOfLikeRows:
+        return MeanOfLikeRows(self.feature)
+
+    def setFeaturesCol(self, name: str) -> MeanOfLikeRows:
+        self.value = vector_to_array(name)[self.feature]
+        return self
+
+    def setLabelCol(self, name: str) -> MeanOfLikeRows:
+        self.label = name
+        return self
+
+    def setPredictionCol(self, name: str) -> MeanOfLikeRows:
+        self.prediction = name
+        return self
+
+    def fit(self, rows: DataFrame) -> MeanOfLikeRows:
+        self.means = rows.groupBy(self.value.alias("__value")).agg(F.avg(self.label).alias("__mean"))
+        self.overall = rows.agg(F.avg(self.label).alias("__overall"))
+        return self
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        found = rows.withColumn("__value", self.value).join(broadcast_if_small(self.means), "__value", "left").crossJoin(F.broadcast(self.overall))
+        return found.withColumn(self.prediction, F.coalesce("__mean", "__overall")).drop("__value", "__mean", "__overall")
 
 
 def cross_fit_with_learners(

@@ -8,6 +8,7 @@ jobs that store tables write them under the session's shared folder.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -380,6 +381,14 @@ def balance_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.balance_table(long, scored, nearest_match(scored))
 
 
+def stratum_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariate balance before and after matching within every campaign length."""
+    study = cut_lineage(study_frame(spark, data_dir))
+    scored = cut_lineage(studies.stratum_scores(study, features.influencer_flag()))
+    strata = study.select("record_id", "duration_days", features.influencer_flag().cast("int").alias("t"))
+    return diagnostics.stratum_balance(features.feature_long(features.build_features(study)), strata, nearest_match(scored))
+
+
 def balance_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.balance_share(balance_table_job(spark, data_dir))
 
@@ -417,6 +426,29 @@ def custom_learner_crossfit_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def single_learner_crossfit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes predicted by the mean of campaigns of the same length, beside the default propensity model."""
+    from adlens.operators.learners import MeanOfLikeRows, cross_fit_with_learners
+
+    study = cut_lineage(study_frame(spark, data_dir))
+    t = features.TREATMENTS["influencer_vs_other"]
+    duration = features.build_features(study, t.confounders()).names.index("duration_days")
+    return cross_fit_with_learners(study, t.predicate(), t.confounders(), regressor=MeanOfLikeRows(duration), k=5, seed=7)
+
+
+def segment_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each treatment works: its effect per audience, customer segment, language and brand; writes the scores."""
+    segments = ["target_audience", "customer_segment", "language", "brand"]
+    study = cut_lineage(study_frame(spark, data_dir))
+    runs = studies.cross_fit_trials(study, studies.standard_trials())
+    _write_scores(spark, ensure_database(spark), {name: run.fit.scored for name, run in runs.items()})
+    effects = [
+        estimators.segment_effects(run.fit.scored.join(study.select("record_id", *segments), "record_id"), segments).select(F.lit(name).alias("treatment"), "*")
+        for name, run in runs.items()
+    ]
+    return reduce(DataFrame.unionByName, effects)
+
+
 def causal_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three studies, write the arm sizes, the scored tables and the summary, return the summary."""
     summary, scored, preflight = studies.causal_study(enriched_frame(spark, data_dir))
