@@ -30,11 +30,13 @@ def ingest_brand_files(landing: DataFrame, registry: DataFrame) -> DataFrame:
     """The raw campaign table: one row per ``record_id`` of a registered brand.
 
     A line landed twice by a restarted load has the same ``record_id`` and identical
-    values, so distinct rows drop only such copies; restated exports have new ids and
-    stay.  Copies are combined by hash before and after the shuffle.
+    values, so keeping one row per id drops only such copies; restated exports have
+    new ids and stay.  ``dropDuplicates`` on the id is planned as a partial aggregate,
+    so a heavily re-delivered id is combined before the shuffle, and only the columns
+    that a query needs are read.
     """
-    lines = registered_lines(landing, registry).select(*RAW_COLUMNS).distinct()
-    return lines.withColumn("Date", parse_day_first("Date"))
+    lines = registered_lines(landing, registry).dropDuplicates(["record_id"])
+    return lines.withColumn("Date", parse_day_first("Date")).select(*RAW_COLUMNS)
 
 
 def brand_file_check(landing: DataFrame, registry: DataFrame) -> DataFrame:
