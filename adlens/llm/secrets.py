@@ -25,7 +25,7 @@ from adlens.session import broadcast_if_small, cut_lineage
 #: Length of a run of key characters from which it is a candidate without a word that names it.
 MIN_LENGTH = 16
 CONTEXT_CHARACTERS = 40
-THRESHOLD = 0.5
+THRESHOLD = 0.6
 TREES, DEPTH, SEED = 30, 8, 5
 #: Findings that the forest is trained on.
 LABELLED_FINDINGS = 4000
@@ -168,6 +168,8 @@ def labelled_findings(words: DataFrame, n: int = LABELLED_FINDINGS) -> DataFrame
             rows.append((rng.choice(NAMED_PHRASES) % rng.choice(stand_ins)(), 0.0))
         else:
             rows.append((rng.choice(HARMLESS_PHRASES + SECRET_PHRASES) % rng.choice(harmless)(), 0.0))
+    # Ordinary words before a finding must not decide about it.
+    rows = [(f"{compound(' ', rng.randint(1, 6))} {text}" if rng.random() < 0.8 else text, label) for text, label in rows]
     return words.sparkSession.createDataFrame(rows, "text string, label double")
 
 
