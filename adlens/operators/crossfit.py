@@ -59,7 +59,7 @@ def _designs(pdf: pd.DataFrame, runs: list[Run]) -> Iterator[tuple[np.ndarray, n
         yield x[:, [0, *[f + 1 for f in run.features]]], t[:, i], fold[:, i]
 
 
-def _sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
+def sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
     """The sum of the arrays of ``size`` numbers of every model."""
     zeros = F.array_repeat(F.lit(0.0), size)
     total = F.aggregate(F.collect_list("v"), zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("v")
@@ -80,7 +80,7 @@ def _model_sums(wide: DataFrame, columns: list[str], sums: list[np.ndarray], add
         rows = [np.pad(model, (0, width - len(model))) for s in own for model in s]
         yield pd.DataFrame({"model": np.arange(len(rows), dtype="int32"), "v": rows})
 
-    total = _sum_stats(wide.select(*columns).mapInPandas(stats, STATS_SCHEMA), width)
+    total = sum_stats(wide.select(*columns).mapInPandas(stats, STATS_SCHEMA), width)
     numbers = iter(range(sum(len(s) for s in sums)))
     return [np.array([total.get(next(numbers), np.zeros(width))[: s.shape[1]] for _ in s]).reshape(s.shape) for s in sums]
 

@@ -98,6 +98,32 @@ def segment_effects(scored: DataFrame, segments: list[str]) -> DataFrame:
     return out.select("*", (F.col("estimate") - 1.96 * F.col("se")).alias("ci_lo"), (F.col("estimate") + 1.96 * F.col("se")).alias("ci_hi"))
 
 
+def targeted() -> Column:
+    """True for rows whose predicted outcome is better with the treatment than without."""
+    return F.col("mu1") > F.col("mu0")
+
+
+def policy_values(scored: DataFrame) -> DataFrame:
+    """``policy, n, share_treated, value, observed, gain, gain_se`` of treating no row, every row, or the targeted ones.
+
+    ``value`` is the mean outcome to expect under the policy, doubly robust like the AIPW
+    estimate: the prediction of the arm that the policy chooses, corrected by the residual of
+    rows that were in that arm.  ``gain`` compares it with the outcome as observed.
+    """
+    t, y, e = F.col("t"), F.col("y"), F.col("e_hat")
+    treated = F.col("mu1") + t * (y - F.col("mu1")) / e
+    untreated = F.col("mu0") + (1 - t) * (y - F.col("mu0")) / (1 - e)
+    policies = F.array(*[
+        F.struct(F.lit(name).alias("policy"), treat.alias("treat"), F.when(treat, treated).otherwise(untreated).alias("expected"))
+        for name, treat in (("none", F.lit(False)), ("all", F.lit(True)), ("targeted", targeted()))
+    ])
+    return scored.select("y", F.inline(policies)).groupBy("policy").agg(
+        F.count("*").alias("n"), F.avg(F.col("treat").cast("double")).alias("share_treated"), F.avg("expected").alias("value"),
+        F.avg("y").alias("observed"), F.avg(F.col("expected") - F.col("y")).alias("gain"),
+        (F.stddev_samp(F.col("expected") - F.col("y")) / F.sqrt(F.count("*"))).alias("gain_se"),
+    )
+
+
 CALIPERS = (None, 0.1, 0.05, 0.01, 0.005)
 
 

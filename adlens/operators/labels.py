@@ -37,13 +37,21 @@ def harmonized_texts(rows: DataFrame) -> DataFrame:
     return chosen.select("column", "text", F.array_join(F.array_sort("labels"), ", ").alias("label"))
 
 
+def relabel(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the label columns and the list column by what ``texts`` makes of them.
+
+    The texts as landed stay in columns of the same names with ``landed_`` before them.
+    """
+    for c in [*LABEL_COLUMNS, LIST_COLUMN]:
+        own = texts.filter(F.col("column") == c).select(F.col("text").alias(f"landed_{c}"), F.col("label").alias(c))
+        rows = rows.withColumnRenamed(c, f"landed_{c}").join(broadcast_if_small(own), f"landed_{c}", "left")
+    return rows
+
+
 def harmonize_labels(rows: DataFrame) -> DataFrame:
     """``record_id``, the harmonised columns, and ``changed`` where any differs from the landed text."""
     texts = cut_lineage(harmonized_texts(rows))
     columns = [*LABEL_COLUMNS, LIST_COLUMN]
-    out = rows.select("record_id", *[F.col(c).alias(f"landed_{c}") for c in columns])
-    for c in columns:
-        own = texts.filter(F.col("column") == c).select(F.col("text").alias(f"landed_{c}"), F.col("label").alias(c))
-        out = out.join(broadcast_if_small(own), f"landed_{c}", "left")
+    out = relabel(rows.select("record_id", *[F.col(c).alias(c) for c in columns]), texts)
     same = [F.col(c).eqNullSafe(F.col(f"landed_{c}")) for c in columns]
     return out.select("record_id", *columns, (~F.forall(F.array(*same), lambda s: s)).alias("changed"))

@@ -49,9 +49,12 @@ DERIVED_COLUMNS = {name: f"if({below} > 0, double({above}) / {below}, NULL)" for
 STAGED_COLUMNS = [name for _, name, _ in STAGED_FIELDS] + list(DERIVED_COLUMNS)
 
 
-def stage_campaigns(raw: DataFrame) -> DataFrame:
-    """Rename and type the raw columns, then add funnel rates, ROI formulas and flags."""
-    typed = raw.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in STAGED_FIELDS])
+def stage_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and type the raw columns, then add funnel rates, ROI formulas and flags.
+
+    Raw columns named in ``keep`` stay as they are beside the staged ones.
+    """
+    typed = raw.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in STAGED_FIELDS], *keep)
     return typed.select("*", *[F.expr(sql).alias(name) for name, sql in DERIVED_COLUMNS.items()])
 
 

@@ -17,8 +17,11 @@ from adlens.operators import labels, marts
 from adlens.operators.calendar import build_calendar, calendar_days, calendar_summary
 from adlens.operators.distribution_shift import distribution_shift
 from adlens.operators.enrich import enrich_campaigns
+from adlens.operators.pacing import daily_in_market
+from adlens.operators.profile import profile_columns
 from adlens.operators.revisions import month_as_reported
 from adlens.operators.staging import stage_campaigns
+from adlens.plans.curation import store_curated
 from adlens.plans.warehouse import (
     CALENDAR_TABLE,
     DEFAULT_DATABASE,
@@ -28,6 +31,7 @@ from adlens.plans.warehouse import (
     load_warehouse,
 )
 from adlens.sources import ingest
+from adlens.sources.versions import current_versions
 
 
 def raw_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +130,17 @@ def mart_audience_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_audience_channel(enriched_frame(spark, data_dir))
 
 
+def daily_in_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every brand has in market on each calendar day."""
+    i = Inputs.read(spark, data_dir)
+    return daily_in_market(current_versions(ingest.ingest_brand_files(i.landing, i.registry)), i.registry, build_calendar(spark, i.events))
+
+
+def curate_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all campaigns and store them with their quarantine and marts; returns the curated table."""
+    return store_curated(spark, raw_frame(spark, data_dir), calendar_frame(spark, data_dir))
+
+
 def brand_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.brand_overview(enriched_frame(spark, data_dir))
 
@@ -211,6 +226,11 @@ def distribution_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_shift(staged_frame(spark, data_dir))
 
 
+def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values, quartiles and outliers of every export column per brand."""
+    return profile_columns(raw_frame(spark, data_dir))
+
+
 # --- group comparisons -----------------------------------------------------------------
 
 
@@ -237,6 +257,7 @@ def games_howell_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- bootstrap -------------------------------------------------------------------------
 
 from adlens.operators import bootstrap, diagnostics, estimators, features
+from adlens.operators.channels import channel_effects
 from adlens.operators.matching import caliper_match, nearest_match
 from adlens.plans import study as studies
 from adlens.session import cut_lineage, overwrite_partitions, shared_dir
@@ -449,6 +470,23 @@ def segment_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, effects)
 
 
+def channel_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel adds to the conversion rate, the others held equal."""
+    return channel_effects(study_frame(spark, data_dir), cut_lineage(labels.harmonized_texts(raw_frame(spark, data_dir))))
+
+
+def targeting_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to treat and what it would bring, per treatment; writes the scores and every campaign's decision."""
+    study = cut_lineage(study_frame(spark, data_dir))
+    runs = studies.cross_fit_trials(study, studies.standard_trials())
+    db = ensure_database(spark)
+    _write_scores(spark, db, {name: run.fit.scored for name, run in runs.items()})
+    of_each = [(F.lit(name).alias("treatment"), run.fit.scored) for name, run in runs.items()]
+    decisions = [scored.select(tag, "record_id", estimators.targeted().alias("treat"), (F.col("mu1") - F.col("mu0")).alias("predicted_gain")) for tag, scored in of_each]
+    reduce(DataFrame.unionByName, decisions).write.mode("overwrite").partitionBy("treatment").format("parquet").saveAsTable(f"{db}.targeting_decisions")
+    return reduce(DataFrame.unionByName, [estimators.policy_values(scored).select(tag, "*") for tag, scored in of_each])
+
+
 def causal_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three studies, write the arm sizes, the scored tables and the summary, return the summary."""
     summary, scored, preflight = studies.causal_study(enriched_frame(spark, data_dir))
