@@ -23,14 +23,14 @@ def _crc_remainder(divisor: int) -> Column:
 
 
 def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shard and slot for every document; copies share a shard, and sizes differ by one row at most."""
-    text = F.coalesce("text", F.lit(""))
-    rows = cut_lineage(_table(spark, data_dir, "documents").select(
+    """A shard and slot for every document; copies share a shard, texts with common lines are drawn together, and sizes differ by one row at most."""
+    docs, text = _table(spark, data_dir, "documents"), F.coalesce("text", F.lit(""))
+    rows = cut_lineage(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("link"),
     ))
-    return rows.join(sharding.assign_shards(rows.select("row", "link")), "row").select(
+    return rows.join(sharding.assign_shards(rows.select("row", "link"), ties=sharding.shared_lines(docs, text)), "row").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -1,15 +1,18 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: documents that share a link start in shards at random and
-move to the shard that holds most of their neighbours, as far as the shards' quotas have
-room.  All of them leave their places at once, so full shards can swap documents.  Groups
-that found their shard full look for room elsewhere, until every group has a place.  A
-group that fits in no shard fills as few as possible.  Documents without neighbours then
-fill the gaps, so that shard sizes differ by one row at most.
-
-Neighbours are never listed in pairs.  A link key stands for all documents that carry it,
-and votes are counts per link key and shard.  Only tables with one number per shard (and
-per priority class) and a bounded number of the largest groups reach the driver.
+Balanced label propagation: rows of equal text form a group, and groups with a line in
+common are neighbours.  Groups start in shards at random.  In every round each group wishes
+to go where more of its neighbours are than at its present place, and two shards exchange as
+many rows as wish to go either way, or more if there is room.  So fewer and fewer lines are
+cut, while sizes stay even.
+
+Then all groups take their places within exact quotas.  The few that find their shard full
+look for room elsewhere, and a group that fits in no shard fills as few as possible.
+Documents without neighbours fill the gaps, so that shard sizes differ by one row at most.
+
+Neighbours are never listed in pairs.  A line stands for all groups that have it, and votes
+are counts per line and shard.  Only tables with one number per pair of shards (or shard and
+priority class) and a bounded number of the largest groups reach the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +30,10 @@ from adlens.session import broadcast_if_small, cut_lineage, scratch_path
 SHARDS = 40
 #: The largest groups, up to this number, are placed one by one.
 PLACED_SINGLY = 10_000
+#: How often groups move towards their neighbours.
+ROUNDS = 6
 
+_SALTS = 16
 _CLASSES = 64
 _ROWS_PER_BUCKET = 20_000
 
@@ -77,13 +83,67 @@ def _place_singly(groups: list, room: list[int]) -> list[tuple[int, int, int, in
     return pieces
 
 
-def propagate(rows: DataFrame, quotas: list[int], placed_singly: int = PLACED_SINGLY) -> DataFrame:
-    """``row, shard`` for all rows that share their link, at most ``quotas`` in each shard."""
+def shared_lines(docs: DataFrame, text: Column) -> DataFrame:
+    """``link, tie``: the hash of each different text with the hashes of its lines that other texts have too."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    pairs = docs.select(F.xxhash64(text).alias("link"), F.explode(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))).alias("tie"))
+    pairs = cut_lineage(pairs.distinct().withColumn("salt", F.pmod("link", F.lit(_SALTS)).cast("int")))
+    # A line of very many texts is dealt out by salt.
+    shared = pairs.groupBy("tie").count().filter("count > 1").select("tie", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    return cut_lineage(pairs.join(shared, ["tie", "salt"]).select("link", "tie"))
+
+
+def _exchange(flows: dict[tuple[int, int], int], room: list[int]) -> list[tuple[int, int, float]]:
+    """``shard, wish, share``: which share of the rows that wish to move from one shard to another may do so."""
+    mutual = {(a, b): min(n, flows.get((b, a), 0)) for (a, b), n in flows.items()}
+    waiting = [sum(n - mutual[a, b] for (a, b), n in flows.items() if b == shard) for shard in range(len(room))]
+    admitted = lambda a, b, n: mutual[a, b] + (n - mutual[a, b]) * min(1.0, max(0, room[b]) / max(1, waiting[b]))
+    return [(a, b, admitted(a, b, n) / n) for (a, b), n in flows.items()]
+
+
+def move_to_neighbours(groups: DataFrame, ties: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """``link, n, target`` with new targets: the shards of ``groups`` after some rounds of moves.
+
+    Groups of ``n`` rows that share a tie are neighbours.  For a tie, a group's place counts by
+    the share of the tie's other rows that are there, and the wish of all is the shard with
+    most of them.
+    """
+    spark = groups.sparkSession
+    for turn in range(rounds):
+        members = ties.join(groups, "link")
+        votes = members.groupBy("tie", "target").agg(F.sum("n").alias("votes"))
+        leader = F.max_by(F.struct("target", "votes"), F.struct("votes", F.xxhash64("tie", "target")))
+        ballots = votes.join(votes.groupBy("tie").agg(F.sum("votes").alias("total"), leader.alias("leader")), "tie")
+        others = F.col("total") - F.col("n")
+        stay = F.sum((F.col("votes") - F.col("n")) / others).alias("stay")
+        go = F.sum(F.when(F.col("leader.target") != F.col("target"), F.col("leader.votes") / others).otherwise(0.0)).alias("go")
+        pulls = members.join(ballots, ["tie", "target"]).groupBy("link", F.col("leader.target").alias("wish")).agg(stay, go)
+        wishes = pulls.groupBy("link").agg(F.max_by("wish", F.struct("go", "wish")).alias("wish"), (F.max("go") - F.sum("stay")).alias("gain")).filter("gain > 0")
+        wanting = cut_lineage(groups.join(wishes.select("link", "wish"), "link", "left"))
+        counts = {(r["target"], r["wish"]): r["n"] for r in wanting.groupBy("target", "wish").agg(F.sum("n").alias("n")).collect()}
+        flows = {pair: n for pair, n in counts.items() if pair[1] is not None}
+        if not flows:
+            break
+        room = [quota - sum(n for (a, _), n in counts.items() if a == shard) for shard, quota in enumerate(quotas)]
+        shares = F.broadcast(spark.createDataFrame(_exchange(flows, room), "target int, wish int, share double"))
+        moves = _uniform("link", F.lit(turn)) < F.col("share")
+        groups = wanting.join(shares, ["target", "wish"], "left").select("link", "n", F.when(moves, F.col("wish")).otherwise(F.col("target")).alias("target"))
+    return cut_lineage(groups)
+
+
+def propagate(rows: DataFrame, quotas: list[int], placed_singly: int = PLACED_SINGLY, ties: DataFrame | None = None) -> DataFrame:
+    """``row, shard`` for all rows that share their link or have a tie, at most ``quotas`` in each shard."""
     spark, shards, room = rows.sparkSession, len(quotas), list(quotas)
     start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
     votes = rows.filter("link is not null").groupBy("link", start.alias("shard")).agg(F.count("*").alias("votes"))
     rank = F.struct("votes", F.xxhash64("link", "shard"))
-    waiting = cut_lineage(votes.groupBy("link").agg(F.sum("votes").alias("n"), F.max_by("shard", rank).alias("target")).filter("n > 1"))
+    groups = votes.groupBy("link").agg(F.sum("votes").alias("n"), F.max_by("shard", rank).alias("target"))
+    if ties is None:
+        waiting = cut_lineage(groups.filter("n > 1"))
+    else:
+        tied = ties.select("link", F.lit(True).alias("tied")).distinct()
+        waiting = cut_lineage(groups.join(tied, "link", "left").filter("n > 1 OR tied").drop("tied"))
+        waiting = move_to_neighbours(waiting, ties, quotas)
     pieces, settled = [], []
     while True:
         n_groups, n_rows = waiting.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -123,17 +183,18 @@ def propagate(rows: DataFrame, quotas: list[int], placed_singly: int = PLACED_SI
     return cut_lineage(out)
 
 
-def assign_shards(rows: DataFrame, shards: int = SHARDS, placed_singly: int = PLACED_SINGLY) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int = SHARDS, placed_singly: int = PLACED_SINGLY, ties: DataFrame | None = None) -> DataFrame:
     """``row, shard, slot`` for every row of ``rows``, which has a unique ``row`` and a ``link``.
 
-    Rows with the same link are neighbours; a null link has none.  Slots number the rows of
+    Rows with the same link form a group; a null link forms none.  Groups that have a ``tie``
+    in common (``link, tie``, each pair once and each tie with several links) are neighbours.  Slots number the rows of
     a shard from 0 without gaps.  Shards hold the same number of rows, the first ones one
     more if they don't come out even.  A group larger than a shard is spread over as few as
     possible.
     """
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    linked = propagate(rows, quotas, placed_singly)
+    linked = propagate(rows, quotas, placed_singly, ties)
     gaps = [max(0, q - n) for q, n in zip(quotas, _per_shard(linked, shards))]
     upper = [g / max(1, sum(gaps)) for g in accumulate(gaps)]
     filler = F.least(_interval(_uniform("row"), upper), F.lit(shards - 1))
@@ -160,7 +221,7 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, placed_singly: int = PL
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text") -> DataFrame:
-    """The documents' columns with ``shard`` and ``slot``; documents of equal text are neighbours.
+    """The documents' columns with ``shard`` and ``slot``; copies and documents with common lines keep together.
 
     Null texts count as empty.  Repeated rows are rows of their own.  Columns
     named like the new ones are replaced.  Rows are stored once in the shared folder to give
@@ -170,5 +231,6 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text") -
     own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     docs.select(F.struct(*own).alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(stored)
     held = spark.read.parquet(stored)
-    rows = held.select("row", F.xxhash64(F.coalesce(F.col(f"document.{text}"), F.lit(""))).alias("link"))
-    return held.join(assign_shards(rows, shards), "row").select("document.*", "shard", "slot")
+    own_text = F.coalesce(F.col(f"document.{text}"), F.lit(""))
+    rows = held.select("row", F.xxhash64(own_text).alias("link"))
+    return held.join(assign_shards(rows, shards, ties=shared_lines(held, own_text)), "row").select("document.*", "shard", "slot")
