@@ -2,15 +2,17 @@
 
 Several runs (treatments, placebo draws) are fitted together, each with its own treatment,
 folds and choice of features.  All their folds are fitted from sufficient statistics: each
-pass over the persisted feature frame runs ``mapInPandas``, in which a partition computes,
+pass over the persisted feature frame runs ``mapInArrow``, in which a partition computes,
 with NumPy, its contribution to every model (a row contributes to the models of all folds
 but its own) and emits one array per model, which Spark adds up in two stages on the
 executors.  So the frame is read once per step however many runs there are.  Only O(k p^2)
 numbers per run reach the driver, where the p x p systems are solved.  Scoring is another
-``mapInPandas`` projection with each fold's coefficients.
+``mapInArrow`` projection with each fold's coefficients.
 
 - Propensity: minimise ``sum(log loss) + ||w||^2 / (2 C)`` with an unpenalised
   intercept, by Newton's method (one pass per step; a run that has converged sits out).
+  A run's folds take the same steps until these get smaller than what sets the folds apart;
+  so far a row is needed once, not once for every fold but its own.
 - Outcome: per fold and arm, OLS with intercept on the other folds' rows of that arm;
   the minimum-norm solution of the centred problem when features are collinear (a level
   missing from an arm).  One pass in all.
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,40 @@ def _single(wide: DataFrame) -> DataFrame:
     return wide.withColumns({"t": F.array("t"), "fold": F.array("fold")})
 
 
-def _designs(pdf: pd.DataFrame, runs: list[Run]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def column_matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of equally long lists, one row each."""
+    return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _designs(batch: pa.RecordBatch, runs: list[Run]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per run the design matrix with an intercept, the treatments and the folds."""
-    x = np.ones((len(pdf), 1 + max((f + 1 for run in runs for f in run.features), default=0)))
-    if x.shape[1] > 1:
-        x[:, 1:] = np.stack(pdf["x"].to_numpy())[:, : x.shape[1] - 1]
-    t, fold = np.stack(pdf["t"].to_numpy()), np.stack(pdf["fold"].to_numpy())
+    x = np.column_stack([np.ones(batch.num_rows), column_matrix(batch, "x")])
+    t, fold = column_matrix(batch, "t"), column_matrix(batch, "fold")
     for i, run in enumerate(runs):
-        yield x[:, [0, *[f + 1 for f in run.features]]], t[:, i], fold[:, i]
+        columns = [0, *[f + 1 for f in run.features]]
+        yield x if columns == list(range(x.shape[1])) else x[:, columns], t[:, i], fold[:, i]
+
+
+def _parts(number: np.ndarray, n: int, *arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of the arrays with each ``number`` below ``n``."""
+    order = np.argsort(number, kind="stable")
+    ends = np.searchsorted(number[order], np.arange(n + 1))
+    arrays = [a[order] for a in arrays]
+    for start, end in zip(ends, ends[1:]):
+        yield tuple(a[start:end] for a in arrays)
+
+
+def _logistic_sums(x: np.ndarray, t: np.ndarray, beta: np.ndarray, counted: np.ndarray | float = 1.0) -> np.ndarray:
+    """Slope and curvature of the log loss, summed over the counted rows."""
+    prob = 1.0 / (1.0 + np.exp(-(x @ beta)))
+    root = x * np.sqrt(prob * (1 - prob) * counted)[:, None]
+    return np.concatenate([x.T @ ((prob - t) * counted), (root.T @ root).ravel()])
+
+
+def _newton_step(sums: np.ndarray, beta: np.ndarray, C: float) -> np.ndarray:
+    d, penalty = len(beta), np.eye(len(beta)) / C
+    penalty[0, 0] = 0.0
+    return np.linalg.lstsq(sums[d:].reshape(d, d) + penalty, sums[:d] + penalty @ beta, rcond=None)[0]
 
 
 def sum_stats(df: DataFrame, size: int) -> dict[int, np.ndarray]:
@@ -72,15 +100,15 @@ def _model_sums(wide: DataFrame, columns: list[str], sums: list[np.ndarray], add
     """Fill ``sums`` (one array of models per run) by ``add(sums, batch)`` over all rows."""
     width = max(s.shape[1] for s in sums)
 
-    def stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [np.zeros_like(s) for s in sums]
-        for pdf in batches:
-            if not pdf.empty:
-                add(own, pdf)
+        for batch in batches:
+            if batch.num_rows:
+                add(own, batch)
         rows = [np.pad(model, (0, width - len(model))) for s in own for model in s]
-        yield pd.DataFrame({"model": np.arange(len(rows), dtype="int32"), "v": rows})
+        yield pa.RecordBatch.from_pydict({"model": pa.array(range(len(rows)), pa.int32()), "v": pa.array(rows, pa.list_(pa.float64()))})
 
-    total = sum_stats(wide.select(*columns).mapInPandas(stats, STATS_SCHEMA), width)
+    total = sum_stats(wide.select(*columns).mapInArrow(stats, STATS_SCHEMA), width)
     numbers = iter(range(sum(len(s) for s in sums)))
     return [np.array([total.get(next(numbers), np.zeros(width))[: s.shape[1]] for _ in s]).reshape(s.shape) for s in sums]
 
@@ -92,28 +120,31 @@ def fit_logistic_runs(wide: DataFrame, runs: list[Run], C: float = 1.0, max_iter
     """
     ship_package(wide.sparkSession)
     betas = [np.zeros((run.k, run.size())) for run in runs]
-    moved = [np.inf] * len(runs)
+    moved, together = [np.inf] * len(runs), [True] * len(runs)
     for _ in range(max_iter):
         moving = {i for i, m in enumerate(moved) if m >= tol}
         if not moving:
             return betas
 
-        def add(sums: list[np.ndarray], pdf: pd.DataFrame) -> None:
-            for i, (x, t, fold) in enumerate(_designs(pdf, runs)):
-                for f in range(runs[i].k if i in moving else 0):
-                    others = fold != f
-                    xf = x[others]
-                    prob = 1.0 / (1.0 + np.exp(-(xf @ betas[i][f])))
-                    slope, curve = xf.T @ (prob - t[others]), (xf * (prob * (1 - prob))[:, None]).T @ xf
-                    sums[i][f] += np.concatenate([slope, curve.ravel()])
+        def add(sums: list[np.ndarray], batch: pa.RecordBatch) -> None:
+            for i, (x, t, fold) in enumerate(_designs(batch, runs)):
+                if i in moving and together[i]:
+                    for f, part in enumerate(_parts(fold, runs[i].k, x, t)):
+                        sums[i][f] += _logistic_sums(*part, betas[i][f])
+                elif i in moving:
+                    for f in range(runs[i].k):
+                        sums[i][f] += _logistic_sums(x, t, betas[i][f], fold != f)
 
         empty = [np.zeros((run.k if i in moving else 0, run.size() * (run.size() + 1))) for i, run in enumerate(runs)]
         sums = _model_sums(wide, ["fold", "t", "x"], empty, add)
-        betas = [b.copy() for b in betas]
+        betas, together = [b.copy() for b in betas], list(together)
         for i in moving:
-            d, penalty = runs[i].size(), np.eye(runs[i].size()) / C
-            penalty[0, 0] = 0.0
-            steps = [np.linalg.lstsq(s[d:].reshape(d, d) + penalty, s[:d] + penalty @ b, rcond=None)[0] for s, b in zip(sums[i], betas[i])]
+            total = sums[i].sum(axis=0)
+            steps = np.array([_newton_step(total - s if together[i] else s, b, C) for s, b in zip(sums[i], betas[i])])
+            if together[i]:
+                common = _newton_step(total, betas[i][0], C)
+                together[i] = bool(np.abs(common).max() > np.abs(steps - common).max())
+                steps = np.tile(common, (runs[i].k, 1)) if together[i] else steps
             betas[i] -= steps
             moved[i] = max(float(np.max(np.abs(step)) / (1.0 + np.max(np.abs(b)))) for step, b in zip(steps, betas[i]))
     if max(moved, default=0.0) < tol:
@@ -130,12 +161,10 @@ def fit_ols_runs(wide: DataFrame, runs: list[Run]) -> list[np.ndarray]:
     """Per run, ``coef[f, arm]`` = ``[intercept, beta...]`` of OLS on the other folds' rows of that arm."""
     ship_package(wide.sparkSession)
 
-    def add(sums: list[np.ndarray], pdf: pd.DataFrame) -> None:
-        y = pdf["y"].to_numpy(float)
-        for run, own, (x, t, fold) in zip(runs, sums, _designs(pdf, runs)):
-            for model in range(2 * run.k):
-                m = (fold == model // 2) & (t == model % 2)
-                xm, ym = x[m], y[m]
+    def add(sums: list[np.ndarray], batch: pa.RecordBatch) -> None:
+        y = batch.column("y").to_numpy(zero_copy_only=False)
+        for run, own, (x, t, fold) in zip(runs, sums, _designs(batch, runs)):
+            for model, (xm, ym) in enumerate(_parts(2 * fold + t, 2 * run.k, x, y)):
                 # The intercept's row of the products holds the column sums and the number of rows.
                 own[model] += np.concatenate([(xm.T @ xm).ravel(), xm.T @ ym])
 
@@ -193,22 +222,25 @@ def score_runs(
     ship_package(wide.sparkSession)
 
     def own_models(x: np.ndarray, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
-        return np.full(len(x), np.nan) if coefs is None else np.einsum("ij,ij->i", x, coefs[fold])
+        return np.full(len(x), np.nan) if coefs is None else (x @ coefs.T)[np.arange(len(x)), fold]
+
+    def lists(columns: tuple[np.ndarray, ...]) -> pa.Array:
+        return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(columns)).cast(pa.list_(pa.float64()))
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
             scores = []
-            for i, (x, _, fold) in enumerate(_designs(pdf, runs)):
+            for i, (x, _, fold) in enumerate(_designs(batch, runs)):
                 e = 1.0 / (1.0 + np.exp(-own_models(x, fold, logit and logit[i])))
                 mu = [own_models(x, fold, ols and ols[i][:, arm]) for arm in (0, 1)]
                 scores.append([e if clip is None else np.clip(e, *clip), *mu])
-            e_hat, mu0, mu1 = (list(np.column_stack(columns)) for columns in zip(*scores))
-            yield pdf[["record_id", "t", "y", "fold"]].assign(e_hat=e_hat, mu0=mu0, mu1=mu1)
+            kept = {name: batch.column(name) for name in ("record_id", "t", "y", "fold")}
+            yield pa.RecordBatch.from_pydict(kept | dict(zip(("e_hat", "mu0", "mu1"), map(lists, zip(*scores)))))
 
     schema = "record_id bigint, t array<int>, y double, fold array<int>, e_hat array<double>, mu0 array<double>, mu1 array<double>"
-    return wide.select("record_id", "t", "y", "fold", "x").mapInPandas(apply, schema)
+    return wide.select("record_id", "t", "y", "fold", "x").mapInArrow(apply, schema)
 
 
 def scores_of(scored: DataFrame, i: int) -> DataFrame:

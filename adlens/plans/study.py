@@ -91,15 +91,16 @@ def cross_fit_trials(study: DataFrame, trials: list[Trial], clip: tuple[float, f
     for trial in trials:
         features.require_fit_confounders(trial.confounders)
     spec = features.build_features(study, list(dict.fromkeys(c for t in trials for c in t.confounders)))
-    rows = spec.frame.select(
-        "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
-        F.array(*spec.exprs).cast("array<double>").alias("x"),
-    )
+    rows = spec.frame
     splits = list(dict.fromkeys((t.k, t.seed) for t in trials))
     for i, (k, seed) in enumerate(splits):
         rows = rows.join(features.kfold_assign(study, k, seed).withColumnRenamed("fold", f"fold{i}"), "record_id")
     folds = F.array(*[F.col(f"fold{splits.index((t.k, t.seed))}") for t in trials])
-    wide = cut_lineage(rows.select("record_id", "y", "t", "x", folds.alias("fold")))
+    # The numbers are made after the joins, which move fewer bytes without them.
+    wide = cut_lineage(rows.select(
+        "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
+        F.array(*spec.exprs).cast("array<double>").alias("x"), folds.alias("fold"),
+    ))
     runs = [crossfit.Run(t.k, tuple(i for i, c in enumerate(spec.sources) if c in t.confounders)) for t in trials]
     return {t.name: StudyRun(t.name, fit) for t, fit in zip(trials, crossfit.cross_fit_runs(wide, runs, clip))}
 
