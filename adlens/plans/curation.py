@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adlens.operators import labels, marts, quality
 from adlens.operators.calendar import calendar_days
 from adlens.operators.enrich import ENRICH_ADDED, enrich_campaigns
-from adlens.operators.staging import DERIVED_COLUMNS, STAGED_COLUMNS, stage_campaigns
+from adlens.operators.staging import DERIVED_COLUMNS, STAGED_COLUMNS, STAGED_FIELDS, stage_campaigns
 from adlens.plans.warehouse import ensure_database
 from adlens.session import cut_lineage
 
@@ -31,10 +31,13 @@ def curate_campaigns(raw: DataFrame, calendar: DataFrame, calendar_rows: int | N
     """
     texts = cut_lineage(labels.harmonized_texts(raw))
     quarantine, valid = quality.split_invalid(stage_campaigns(raw, keep=("loaded_at",)))
-    latest = F.max_by(F.struct(*STAGED_COLUMNS), F.struct("loaded_at", "record_id"))
+    landed = [name for _, name, _ in STAGED_FIELDS]
+    latest = F.max_by(F.struct(*landed), F.struct("loaded_at", "record_id"))
     campaigns = valid.groupBy(*CAMPAIGN_KEY).agg(latest.alias("line"), F.count("*").alias("n_versions")).select("line.*", "n_versions")
-    relabelled = labels.relabel(campaigns, texts).withColumn("channel_mode", F.expr(DERIVED_COLUMNS["channel_mode"]))
-    enriched = enrich_campaigns(relabelled.select(*STAGED_COLUMNS, "n_versions"), calendar, calendar_rows)
+    # Rows are dealt by brand, as they will be stored, before they get their derived columns.
+    relabelled = labels.relabel(campaigns.hint("rebalance", "brand"), texts)
+    derived = [F.expr(sql).alias(name) for name, sql in DERIVED_COLUMNS.items()]
+    enriched = enrich_campaigns(relabelled.select(*landed, *derived, "n_versions"), calendar, calendar_rows)
     return quarantine, enriched.select(*STAGED_COLUMNS, *ENRICH_ADDED, "n_versions")
 
 
@@ -44,7 +47,7 @@ def store_curated(spark: SparkSession, raw: DataFrame, calendar: DataFrame) -> D
     quarantine, curated = curate_campaigns(cut_lineage(raw), calendar, calendar_days())
     quarantine.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.curated_quarantine")
     table = f"{db}.campaigns_curated"
-    curated.hint("rebalance", "brand").write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(table)
+    curated.write.mode("overwrite").partitionBy("brand").format("parquet").saveAsTable(table)
     stored = spark.table(table).select(*curated.columns)
     for name, mart in CURATED_MARTS.items():
         mart.over(stored).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{name}")
