@@ -3,10 +3,19 @@ and pre-flight and positivity checks of the study rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.crossfit import column_matrix
 from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, require_fit_confounders
+from adlens.session import ship_package
+
+#: What is known of an arm's values of a feature, weighted by ``one`` (before matching) and ``matched`` (after).
+ARM_SUMS = [f"{weight}_{part}" for weight in ("one", "matched") for part in ("n", "rows", "sum", "squares", "min", "max")]
 
 
 def propensity_overlap(scored: DataFrame, n_bins: int = 60) -> DataFrame:
@@ -40,14 +49,63 @@ def propensity_calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
+def _arm_sums(counted: DataFrame) -> DataFrame:
+    """``feature, t`` and ``ARM_SUMS`` of features in long form with the columns of ``matched_rows``."""
+    x, sums = F.col("value"), []
+    for weight in ("one", "matched"):
+        w = F.col(weight).cast("double")
+        in_use = F.when(w > 0, x)
+        sums += [F.sum(w), F.count(in_use), F.sum(w * x), F.sum(w * x * x), F.min(in_use), F.max(in_use)]
+    return counted.groupBy("feature", "t").agg(*[total.alias(name) for name, total in zip(ARM_SUMS, sums)])
+
+
+def _weighted_sums(x: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+    used = x[weight > 0]
+    ends = [used.min(axis=0), used.max(axis=0)] if len(used) else [np.full(x.shape[1], np.inf), np.full(x.shape[1], -np.inf)]
+    return [np.full(x.shape[1], float(n)) for n in (weight.sum(), len(used))] + [weight @ x, weight @ (x * x), *ends]
+
+
+def vector_sums(rows: DataFrame, names: list[str]) -> DataFrame:
+    """``stratum, feature, t`` and ``ARM_SUMS`` of rows that hold the named features as a vector ``x``.
+
+    ``rows`` has the columns ``stratum, t, one, matched, x``.  A partition adds up its rows, so
+    there is never a row per campaign and feature.
+    """
+    ship_package(rows.sparkSession)
+    merge = [{"min": np.minimum, "max": np.maximum}.get(name.rsplit("_", 1)[1], np.add) for name in ARM_SUMS]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, int], list[np.ndarray]] = {}
+        for batch in batches:
+            x = column_matrix(batch, "x")
+            stratum, t, *weights = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("stratum", "t", "one", "matched"))
+            keys, group = np.unique(np.column_stack([stratum, t]), axis=0, return_inverse=True)
+            for i, key in enumerate(map(tuple, keys.tolist())):
+                own = np.flatnonzero(group == i)
+                new = [s for w in weights for s in _weighted_sums(x[own], w[own])]
+                found[key] = [add(a, b) for add, a, b in zip(merge, found[key], new)] if key in found else new
+        for (stratum, t), values in found.items():
+            keys = {"stratum": pa.array([stratum] * len(names), pa.int32()), "feature": pa.array(names, pa.string()), "t": pa.array([t] * len(names), pa.int32())}
+            yield pa.RecordBatch.from_pydict(keys | dict(zip(ARM_SUMS, map(pa.array, values))))
+
+    schema = "stratum int, feature string, t int, " + ", ".join(f"{name} double" for name in ARM_SUMS)
+    weights = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("one", "matched")]
+    parts = rows.select(F.col("stratum").cast("int"), F.col("t").cast("int"), *weights, "x").mapInArrow(sums, schema)
+    total = {"min": F.min, "max": F.max}
+    return parts.groupBy("stratum", "feature", "t").agg(*[total.get(name.rsplit("_", 1)[1], F.sum)(name).alias(name) for name in ARM_SUMS])
+
+
+def _of_arm(arm: int, name: str) -> Column:
+    return F.max(F.when(F.col("t") == arm, F.col(name)))
+
+
 def _moments(arm: int, weight: str) -> Column:
     """Weighted mean and variance of one arm's values; both are null if its weights sum to 0."""
-    w = F.when(F.col("t") == arm, F.col(weight)).cast("double")
-    total = F.nullif(F.sum(w), F.lit(0.0))
-    mean, square = F.sum(w * F.col("value")) / total, F.sum(w * F.col("value") * F.col("value")) / total
-    counted = F.when(w > 0, F.col("value"))
+    total = F.nullif(_of_arm(arm, f"{weight}_n"), F.lit(0.0))
+    mean, square = _of_arm(arm, f"{weight}_sum") / total, _of_arm(arm, f"{weight}_squares") / total
     # Rounding must not make equal values vary.
-    variance = F.when(mean.isNotNull(), F.when(F.min(counted) == F.max(counted), 0.0).otherwise(F.greatest(square - mean * mean, F.lit(0.0))))
+    equal = _of_arm(arm, f"{weight}_min") == _of_arm(arm, f"{weight}_max")
+    variance = F.when(mean.isNotNull(), F.when(equal, 0.0).otherwise(F.greatest(square - mean * mean, F.lit(0.0))))
     return F.struct(mean.alias("mean"), variance.alias("var"))
 
 
@@ -56,16 +114,23 @@ def _smd(treated: str, control: str) -> Column:
     return F.when(spread > 0, (F.col(f"{treated}.mean") - F.col(f"{control}.mean")) / spread).otherwise(F.lit(0.0))
 
 
-def balance_table(features_long: DataFrame, scored: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Standardized mean differences of every feature before and after matching.
+def matched_rows(scored: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``record_id, t, one, matched``: how often a row counts before and after matching.
 
-    After matching, a row counts once per pair that it is part of.  These counts and the
-    arm are joined to the study rows first, so the features are read once, and a heavily
-    reused control never becomes a hot key.
+    After matching, a row counts once per pair that it is part of.
     """
     uses = pairs.select(F.explode(F.array("treated_id", "control_id")).alias("record_id")).groupBy("record_id").agg(F.count("*").alias("matched"))
-    rows = scored.select("record_id", "t", F.lit(1).alias("one")).join(uses, "record_id", "left")
-    out = features_long.join(rows, "record_id", "left").groupBy("feature").agg(
+    return scored.select("record_id", "t", F.lit(1).alias("one")).join(uses, "record_id", "left")
+
+
+def balance_table(features_long: DataFrame, scored: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Standardized mean differences of every feature before and after matching."""
+    return balance_of(_arm_sums(features_long.join(matched_rows(scored, pairs), "record_id", "left")))
+
+
+def balance_of(sums: DataFrame) -> DataFrame:
+    """``balance_table`` from the ``ARM_SUMS`` of every feature."""
+    out = sums.groupBy("feature").agg(
         _moments(1, "one").alias("all_t"), _moments(0, "one").alias("all_c"),
         _moments(1, "matched").alias("matched_t"), _moments(0, "matched").alias("matched_c"),
     )
@@ -73,21 +138,28 @@ def balance_table(features_long: DataFrame, scored: DataFrame, pairs: DataFrame)
     return out.select("*", (F.abs("smd_before") - F.abs("smd_after")).alias("abs_improvement"))
 
 
-def stratum_balance(features_long: DataFrame, strata: DataFrame, pairs: DataFrame, stratum: str = "duration_days") -> DataFrame:
-    """``balance_table`` for every stratum, with the numbers of treated, control and matched control rows.
+def matched_strata(strata: DataFrame, pairs: DataFrame, stratum: str = "duration_days") -> DataFrame:
+    """``matched_rows`` of every stratum that a row counts in.
 
     ``strata`` holds ``record_id, t`` and the stratum of every row.  A pair belongs to the
-    stratum of its treated row, wherever its control comes from.  Differences are null where
-    a side has no rows.
+    stratum of its treated row, wherever its control comes from.
     """
     own = strata.select("record_id", stratum, "t", F.lit(1).alias("one"), F.lit(0).alias("matched"))
     owned = pairs.join(strata.select(F.col("record_id").alias("treated_id"), stratum), "treated_id")
     sides = F.explode(F.array(F.struct(F.col("treated_id").alias("record_id"), F.lit(1).alias("t")), F.struct(F.col("control_id").alias("record_id"), F.lit(0).alias("t"))))
     used = owned.select(stratum, sides.alias("side")).select("side.record_id", stratum, "side.t", F.lit(0).alias("one"), F.lit(1).alias("matched"))
-    rows = own.unionByName(used).groupBy("record_id", stratum, "t").agg(F.sum("one").alias("one"), F.sum("matched").alias("matched"))
-    out = features_long.join(rows, "record_id").groupBy(stratum, "feature").agg(
-        F.sum(F.when(F.col("t") == 1, F.col("one")).otherwise(0)).alias("n_t"), F.sum(F.when(F.col("t") == 0, F.col("one")).otherwise(0)).alias("n_c"),
-        F.count_if((F.col("t") == 0) & (F.col("matched") > 0)).alias("n_matched"),
+    return own.unionByName(used).groupBy("record_id", stratum, "t").agg(F.sum("one").alias("one"), F.sum("matched").alias("matched"))
+
+
+def stratum_balance(sums: DataFrame, stratum: str = "duration_days") -> DataFrame:
+    """``balance_of`` for every stratum, with the numbers of treated, control and matched control rows.
+
+    ``sums`` holds the ``ARM_SUMS`` of every stratum and feature.  Differences are null
+    where a side has no rows.
+    """
+    count = lambda arm, name: F.coalesce(_of_arm(arm, name), F.lit(0)).cast("bigint")
+    out = sums.withColumnRenamed("stratum", stratum).groupBy(stratum, "feature").agg(
+        count(1, "one_n").alias("n_t"), count(0, "one_n").alias("n_c"), count(0, "matched_rows").alias("n_matched"),
         _moments(1, "one").alias("all_t"), _moments(0, "one").alias("all_c"),
         _moments(1, "matched").alias("matched_t"), _moments(0, "matched").alias("matched_c"),
     )
