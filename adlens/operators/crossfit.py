@@ -5,7 +5,9 @@ folds and choice of features.  All their folds are fitted from sufficient statis
 pass over the persisted feature frame runs ``mapInArrow``, in which a partition computes,
 with NumPy, its contribution to every model (a row contributes to the models of all folds
 but its own) and emits one array per model, which Spark adds up in two stages on the
-executors.  So the frame is read once per step however many runs there are.  Only O(k p^2)
+executors.  So the frame is read once per step however many runs there are.  A categorical
+confounder is a single number per row, however many levels it has: sums over its indicators
+are counted by level.  Only O(k p^2)
 numbers per run reach the driver, where the p x p systems are solved.  Scoring is another
 ``mapInArrow`` projection with each fold's coefficients.
 
@@ -37,16 +39,22 @@ SUM_GROUPS = 64
 
 @dataclass(frozen=True)
 class Run:
-    """A treatment to cross-fit: its number of folds and the places of its models' features."""
+    """A treatment to cross-fit: its number of folds and the places of its models' features in ``x``.
+
+    ``levels`` lists the places of category numbers, each with the number of indicators that it
+    stands for.  Number 0 sets none of them, number ``i`` the ``i``-th.  In the models,
+    indicators come after the plain features.
+    """
 
     k: int
     features: tuple[int, ...]
+    levels: tuple[tuple[int, int], ...] = ()
 
     def size(self) -> int:
-        return len(self.features) + 1
+        return 1 + len(self.features) + sum(n for _, n in self.levels)
 
 
-def _single(wide: DataFrame) -> DataFrame:
+def single(wide: DataFrame) -> DataFrame:
     """A frame with one treatment and fold per row as one with a list of them."""
     return wide.withColumns({"t": F.array("t"), "fold": F.array("fold")})
 
@@ -56,15 +64,6 @@ def column_matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
-def _designs(batch: pa.RecordBatch, runs: list[Run]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per run the design matrix with an intercept, the treatments and the folds."""
-    x = np.column_stack([np.ones(batch.num_rows), column_matrix(batch, "x")])
-    t, fold = column_matrix(batch, "t"), column_matrix(batch, "fold")
-    for i, run in enumerate(runs):
-        columns = [0, *[f + 1 for f in run.features]]
-        yield x if columns == list(range(x.shape[1])) else x[:, columns], t[:, i], fold[:, i]
-
-
 def _parts(number: np.ndarray, n: int, *arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows of the arrays with each ``number`` below ``n``."""
     order = np.argsort(number, kind="stable")
@@ -74,11 +73,64 @@ def _parts(number: np.ndarray, n: int, *arrays: np.ndarray) -> Iterator[tuple[np
         yield tuple(a[start:end] for a in arrays)
 
 
-def _logistic_sums(x: np.ndarray, t: np.ndarray, beta: np.ndarray, counted: np.ndarray | float = 1.0) -> np.ndarray:
+@dataclass
+class Design:
+    """The design matrix of some rows, with its indicators kept as one category number for all levels."""
+
+    numbers: np.ndarray
+    codes: list[np.ndarray]
+    levels: list[int]
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, int]]:
+        at = self.numbers.shape[1]
+        for code, n in zip(self.codes, self.levels):
+            yield slice(at, at + n), code, n
+            at += n
+
+    def parts(self, number: np.ndarray, n: int, *arrays: np.ndarray) -> Iterator[tuple]:
+        """``_parts`` of the design and the arrays."""
+        for numbers, *rest in _parts(number, n, self.numbers, *self.codes, *arrays):
+            yield Design(numbers, rest[: len(self.codes)], self.levels), *rest[len(self.codes) :]
+
+    def dot(self, beta: np.ndarray) -> np.ndarray:
+        total = self.numbers @ beta[: self.numbers.shape[1]]
+        for at, code, _ in self._blocks():
+            total += np.append(0.0, beta[at])[code]
+        return total
+
+    def sums(self, v: np.ndarray) -> np.ndarray:
+        """``X' v``"""
+        return np.concatenate([v @ self.numbers, *[np.bincount(code, v, n + 1)[1:] for _, code, n in self._blocks()]])
+
+    def products(self, weight: np.ndarray) -> np.ndarray:
+        """``X' diag(weight) X``"""
+        m, size = self.numbers.shape[1], self.numbers.shape[1] + sum(self.levels)
+        out, root, done = np.zeros((size, size)), self.numbers * np.sqrt(weight)[:, None], []
+        out[:m, :m] = root.T @ root
+        weighted = [column * weight for column in self.numbers.T] if self.codes else []
+        for at, code, n in self._blocks():
+            for j, v in enumerate(weighted):
+                out[j, at] = out[at, j] = np.bincount(code, v, n + 1)[1:]
+            out[at, at] = np.diag(out[0, at])
+            for at2, code2, n2 in done:
+                both = np.bincount(code * (n2 + 1) + code2, weight, (n + 1) * (n2 + 1)).reshape(n + 1, n2 + 1)[1:, 1:]
+                out[at, at2], out[at2, at] = both, both.T
+            done.append((at, code, n))
+        return out
+
+
+def _designs(batch: pa.RecordBatch, runs: list[Run]) -> Iterator[tuple[Design, np.ndarray, np.ndarray]]:
+    """Per run the design matrix with an intercept, the treatments and the folds."""
+    x, t, fold = (column_matrix(batch, name) for name in ("x", "t", "fold"))
+    for i, run in enumerate(runs):
+        numbers = np.column_stack([np.ones(batch.num_rows), x[:, list(run.features)]])
+        yield Design(numbers, [x[:, place].astype(np.intp) for place, _ in run.levels], [n for _, n in run.levels]), t[:, i], fold[:, i]
+
+
+def _logistic_sums(x: Design, t: np.ndarray, beta: np.ndarray, counted: np.ndarray | float = 1.0) -> np.ndarray:
     """Slope and curvature of the log loss, summed over the counted rows."""
-    prob = 1.0 / (1.0 + np.exp(-(x @ beta)))
-    root = x * np.sqrt(prob * (1 - prob) * counted)[:, None]
-    return np.concatenate([x.T @ ((prob - t) * counted), (root.T @ root).ravel()])
+    prob = 1.0 / (1.0 + np.exp(-x.dot(beta)))
+    return np.concatenate([x.sums((prob - t) * counted), x.products(prob * (1 - prob) * counted).ravel()])
 
 
 def _newton_step(sums: np.ndarray, beta: np.ndarray, C: float) -> np.ndarray:
@@ -129,7 +181,7 @@ def fit_logistic_runs(wide: DataFrame, runs: list[Run], C: float = 1.0, max_iter
         def add(sums: list[np.ndarray], batch: pa.RecordBatch) -> None:
             for i, (x, t, fold) in enumerate(_designs(batch, runs)):
                 if i in moving and together[i]:
-                    for f, part in enumerate(_parts(fold, runs[i].k, x, t)):
+                    for f, part in enumerate(x.parts(fold, runs[i].k, t)):
                         sums[i][f] += _logistic_sums(*part, betas[i][f])
                 elif i in moving:
                     for f in range(runs[i].k):
@@ -154,7 +206,7 @@ def fit_logistic_runs(wide: DataFrame, runs: list[Run], C: float = 1.0, max_iter
 
 def fit_logistic_folds(wide: DataFrame, k: int, p: int, C: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
     """``fit_logistic_runs`` for one treatment and all ``p`` features."""
-    return fit_logistic_runs(_single(wide), [Run(k, tuple(range(p)))], C, max_iter, tol)[0]
+    return fit_logistic_runs(single(wide), [Run(k, tuple(range(p)))], C, max_iter, tol)[0]
 
 
 def fit_ols_runs(wide: DataFrame, runs: list[Run]) -> list[np.ndarray]:
@@ -164,9 +216,9 @@ def fit_ols_runs(wide: DataFrame, runs: list[Run]) -> list[np.ndarray]:
     def add(sums: list[np.ndarray], batch: pa.RecordBatch) -> None:
         y = batch.column("y").to_numpy(zero_copy_only=False)
         for run, own, (x, t, fold) in zip(runs, sums, _designs(batch, runs)):
-            for model, (xm, ym) in enumerate(_parts(2 * fold + t, 2 * run.k, x, y)):
+            for model, (xm, ym) in enumerate(x.parts(2 * fold + t, 2 * run.k, y)):
                 # The intercept's row of the products holds the column sums and the number of rows.
-                own[model] += np.concatenate([(xm.T @ xm).ravel(), xm.T @ ym])
+                own[model] += np.concatenate([xm.products(np.ones(len(ym))).ravel(), xm.sums(ym)])
 
     sums = _model_sums(wide, ["fold", "t", "y", "x"], [np.zeros((2 * run.k, run.size() * (run.size() + 1))) for run in runs], add)
     coefs = []
@@ -188,7 +240,7 @@ def fit_ols_runs(wide: DataFrame, runs: list[Run]) -> list[np.ndarray]:
 
 def fit_ols_folds(wide: DataFrame, k: int, p: int) -> np.ndarray:
     """``fit_ols_runs`` for one treatment and all ``p`` features."""
-    return fit_ols_runs(_single(wide), [Run(k, tuple(range(p)))])[0]
+    return fit_ols_runs(single(wide), [Run(k, tuple(range(p)))])[0]
 
 
 def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -221,8 +273,8 @@ def score_runs(
     """
     ship_package(wide.sparkSession)
 
-    def own_models(x: np.ndarray, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
-        return np.full(len(x), np.nan) if coefs is None else (x @ coefs.T)[np.arange(len(x)), fold]
+    def own_models(x: Design, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
+        return np.full(len(fold), np.nan) if coefs is None else np.column_stack([x.dot(c) for c in coefs])[np.arange(len(fold)), fold]
 
     def lists(columns: tuple[np.ndarray, ...]) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(columns)).cast(pa.list_(pa.float64()))
@@ -251,7 +303,7 @@ def scores_of(scored: DataFrame, i: int) -> DataFrame:
 def score(wide: DataFrame, logit: np.ndarray | None, ols: np.ndarray | None, p: int, clip: tuple[float, float] | None) -> DataFrame:
     """``score_runs`` for one treatment and all ``p`` features, with one value in each column."""
     runs = [Run(0, tuple(range(p)))]
-    return scores_of(score_runs(_single(wide), runs, None if logit is None else [logit], None if ols is None else [ols], clip), 0)
+    return scores_of(score_runs(single(wide), runs, None if logit is None else [logit], None if ols is None else [ols], clip), 0)
 
 
 @dataclass

@@ -100,6 +100,11 @@ def study_rows(enriched: DataFrame) -> DataFrame:
     return with_log_cost(enriched.filter(is_study_row()))
 
 
+def model_rows(enriched: DataFrame) -> DataFrame:
+    """The study rows with only what the pre-specified treatments and the default models are made from."""
+    return study_rows(enriched).select("record_id", OUTCOME, *DEFAULT_CONFOUNDERS, "campaign_type", "channel_mode")
+
+
 def treatment_flags(study: DataFrame) -> DataFrame:
     """``record_id, y`` and the three pre-specified 0/1 treatments of every study row."""
     return study.select(
@@ -140,12 +145,17 @@ def categorical_levels(study: DataFrame, categoricals: list[str]) -> dict[str, l
 
 @dataclass
 class FeatureSpec:
-    """The model features of a study: names, the expressions computing them, and the confounder behind each."""
+    """The model features of a study: names, the expressions computing them, and the confounder behind each.
+
+    ``codes`` has, per categorical confounder with any features, a number that tells which of
+    them is 1 (from 1; 0: none), and how many there are.
+    """
 
     names: list[str]
     frame: DataFrame
     exprs: list[Column]
     sources: list[str]
+    codes: dict[str, tuple[Column, int]]
 
 
 def build_features(study: DataFrame, confounders: list[str] = DEFAULT_CONFOUNDERS) -> FeatureSpec:
@@ -155,17 +165,31 @@ def build_features(study: DataFrame, confounders: list[str] = DEFAULT_CONFOUNDER
     cats = [c for c in confounders if c not in NUMERIC_CONFOUNDERS]
     frame, z = standardize(study, numerics)
     levels = categorical_levels(study, cats)
-    names, exprs, sources = [], [], []
+    names, exprs, sources, codes = [], [], [], {}
     for c in numerics:
         names.append(c)
         exprs.append(z[c].cast("double"))
         sources.append(c)
     for c in cats:
+        if len(levels[c]) > 1:
+            codes[c] = F.array_position(F.array(*[F.lit(level) for level in levels[c]]), _level_text(c)) - 1, len(levels[c]) - 1
         for level in levels[c][1:]:
             names.append(f"{c}_{level}")
             exprs.append((_level_text(c) == F.lit(level)).cast("double"))
             sources.append(c)
-    return FeatureSpec(names, frame, exprs, sources)
+    return FeatureSpec(names, frame, exprs, sources, codes)
+
+
+def model_columns(spec: FeatureSpec) -> dict[str, Column]:
+    """One number per confounder: the feature itself, or which of a category's features is 1."""
+    plain = {c: e for c, e in zip(spec.sources, spec.exprs) if c not in spec.codes}
+    return plain | {c: code for c, (code, _) in spec.codes.items()}
+
+
+def model_places(spec: FeatureSpec, confounders: Iterable[str]) -> tuple[tuple[int, ...], tuple[tuple[int, int], ...]]:
+    """Where in ``model_columns`` these confounders are: plain ones, then categories with their numbers of features."""
+    places = {c: i for i, c in enumerate(model_columns(spec)) if c in set(confounders)}
+    return tuple(i for c, i in places.items() if c not in spec.codes), tuple((i, spec.codes[c][1]) for c, i in places.items() if c in spec.codes)
 
 
 def feature_vectors(spec: FeatureSpec, keep: list[str]) -> DataFrame:

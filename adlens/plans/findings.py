@@ -30,12 +30,12 @@ def export_findings(
     """Run and write the findings of ``treatments`` (default all); returns the index of
     written tables with their row counts for the rerun treatments."""
     names = treatments or list(features.TREATMENTS)
-    study = cut_lineage(features.study_rows(enriched))
+    study = cut_lineage(features.model_rows(enriched))
     flags = features.treatment_flags(study)
-    evalues = studies.e_values(flags)
+    evalues = cut_lineage(studies.e_values(flags))
     with_placebos, placebos = studies.placebo_trials(study)
     runs = studies.cross_fit_trials(with_placebos, studies.standard_trials(names, k, seed) + placebos)
-    placebo = studies.placebo_estimates([runs[p.name] for p in placebos])
+    placebo = cut_lineage(studies.placebo_estimates([runs[p.name] for p in placebos]))
     for name in names:
         t, scored = features.TREATMENTS[name], runs[name].fit.scored
         pairs = cut_lineage(nearest_match(scored))

@@ -97,11 +97,12 @@ def cross_fit_trials(study: DataFrame, trials: list[Trial], clip: tuple[float, f
         rows = rows.join(features.kfold_assign(study, k, seed).withColumnRenamed("fold", f"fold{i}"), "record_id")
     folds = F.array(*[F.col(f"fold{splits.index((t.k, t.seed))}") for t in trials])
     # The numbers are made after the joins, which move fewer bytes without them.
+    columns = features.model_columns(spec)
     wide = cut_lineage(rows.select(
         "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
-        F.array(*spec.exprs).cast("array<double>").alias("x"), folds.alias("fold"),
+        F.array(*columns.values()).cast("array<double>").alias("x"), folds.alias("fold"),
     ))
-    runs = [crossfit.Run(t.k, tuple(i for i, c in enumerate(spec.sources) if c in t.confounders)) for t in trials]
+    runs = [crossfit.Run(t.k, *features.model_places(spec, t.confounders)) for t in trials]
     return {t.name: StudyRun(t.name, fit) for t, fit in zip(trials, crossfit.cross_fit_runs(wide, runs, clip))}
 
 
@@ -125,7 +126,7 @@ def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 10
     pre-flight table with the size of every arm.
     """
     preflight = cut_lineage(diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n))
-    study = cut_lineage(features.study_rows(enriched))
+    study = cut_lineage(features.model_rows(enriched))
     scored = {name: run.fit.scored for name, run in cross_fit_trials(study, standard_trials(None, k, seed)).items()}
     estimates = [estimates_of(rows, seed).select(F.lit(name).alias("treatment"), "*") for name, rows in scored.items()]
     return reduce(DataFrame.unionByName, estimates), scored, preflight
@@ -153,7 +154,7 @@ def placebo_trials(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int =
     for i in range(1, n_placebo + 1):
         study = study.join(features.placebo_assign(study, seed + i).withColumnRenamed("t", f"placebo_{i}"), "record_id")
         trials.append(Trial(f"placebo_{i}", F.col(f"placebo_{i}") == 1, DEFAULT_CONFOUNDERS, k, seed + i - 1))
-    return study, trials
+    return cut_lineage(study), trials
 
 
 def placebo_estimates(runs: list[StudyRun]) -> DataFrame:

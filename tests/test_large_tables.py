@@ -39,6 +39,27 @@ def test_parts_hold_every_row_once():
     assert parts == [[1, 4], [], [0, 2], [3]]
 
 
+def test_categories_kept_as_numbers_sum_like_their_indicators():
+    rng = np.random.default_rng(3)
+    n, levels = 200, [3, 1, 4]
+    numbers, weight, t = np.column_stack([np.ones(n), rng.normal(size=n)]), rng.random(n), rng.integers(0, 2, n)
+    codes = [rng.integers(0, m + 1, n) for m in levels]
+    dense = np.column_stack([numbers, *[code == level for code, m in zip(codes, levels) for level in range(1, m + 1)]]).astype(float)
+    design, beta = crossfit.Design(numbers, codes, levels), rng.normal(size=dense.shape[1])
+    assert np.allclose(design.dot(beta), dense @ beta)
+    assert np.allclose(design.sums(weight), dense.T @ weight)
+    assert np.allclose(design.products(weight), dense.T @ (dense * weight[:, None]))
+    for arm, (part, w) in enumerate(design.parts(t, 2, weight)):
+        assert np.allclose(part.sums(w), dense[t == arm].T @ weight[t == arm])
+
+
+def test_models_read_one_number_per_confounder(spark, sf0001):
+    spec = features.build_features(jobs.model_frame(spark, sf0001))
+    assert list(features.model_columns(spec)) == ["duration_days", "log_acq_cost", "target_audience", "customer_segment", "language", "brand", "in_festival_window"]
+    plain, levels = features.model_places(spec, features.DEFAULT_CONFOUNDERS)
+    assert len(plain) + sum(n for _, n in levels) == len(spec.names)
+
+
 def test_balance_equals_that_of_features_in_long_form(spark, sf0001):
     study = jobs.study_frame(spark, sf0001)
     scored = studies.stratum_scores(study, features.influencer_flag())
