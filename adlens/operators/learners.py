@@ -60,19 +60,20 @@ def cross_fit_with_learners(
     """
     features.require_fit_confounders(confounders)
     spec = features.build_features(study, confounders)
-    rows = features.feature_vectors(spec, ["record_id"])
+    columns = F.array(*features.model_columns(spec).values()).cast("array<double>")
+    rows = spec.frame.select("record_id", columns.alias("x"), array_to_vector(F.array(*spec.exprs).cast("array<double>")).alias("features"))
     labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))
     folds = features.kfold_assign(study, k, seed)
     data = rows.join(labels, "record_id").join(folds, "record_id").select(
-        "record_id", "t", "y", "fold", "x", array_to_vector("x").alias("features"),
+        "record_id", "t", "y", "fold", "x", "features",
         F.col("t").cast("double").alias("label_t"),
     )
     data = cut_lineage(data)
-    p = len(spec.names)
-    logit = crossfit.fit_logistic_folds(data, k, p) if classifier is None else None
-    ols = crossfit.fit_ols_folds(data, k, p) if regressor is None else None
+    wide, runs = crossfit.single(data), [crossfit.Run(k, *features.model_places(spec, confounders))]
+    logit = crossfit.fit_logistic_runs(wide, runs) if classifier is None else None
+    ols = crossfit.fit_ols_runs(wide, runs) if regressor is None else None
     own = [c for c, learner in {"e_hat": classifier, "mu0": regressor, "mu1": regressor}.items() if learner is not None]
-    default = crossfit.score(data, logit, ols, p, clip).drop(*own)
+    default = crossfit.scores_of(crossfit.score_runs(wide, runs, logit, ols, clip), 0).drop(*own)
     if not own:
         return cut_lineage(default)
     out = None
