@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import cut_lineage, ship_package
+from adlens.session import ship_package, stored_rows
 
 STATS_SCHEMA = "model int, v array<double>"
 #: Groups in which the partitions' arrays are added up before the groups' sums are.
@@ -98,6 +98,13 @@ class Design:
             total += np.append(0.0, beta[at])[code]
         return total
 
+    def dot_own(self, betas: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """``dot`` of every row with the coefficients of its own ``number``."""
+        total = np.einsum("ij,ij->i", self.numbers, betas[number, : self.numbers.shape[1]])
+        for at, code, _ in self._blocks():
+            total += np.pad(betas[:, at], ((0, 0), (1, 0)))[number, code]
+        return total
+
     def sums(self, v: np.ndarray) -> np.ndarray:
         """``X' v``"""
         return np.concatenate([v @ self.numbers, *[np.bincount(code, v, n + 1)[1:] for _, code, n in self._blocks()]])
@@ -274,7 +281,7 @@ def score_runs(
     ship_package(wide.sparkSession)
 
     def own_models(x: Design, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
-        return np.full(len(fold), np.nan) if coefs is None else np.column_stack([x.dot(c) for c in coefs])[np.arange(len(fold)), fold]
+        return np.full(len(fold), np.nan) if coefs is None else x.dot_own(coefs, fold)
 
     def lists(columns: tuple[np.ndarray, ...]) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(columns)).cast(pa.list_(pa.float64()))
@@ -319,8 +326,8 @@ def cross_fit_runs(wide: DataFrame, runs: list[Run], clip: tuple[float, float] |
     """Fit every run's propensity and outcome models and score every row.
 
     ``wide`` holds ``record_id, y, x`` and lists ``t`` and ``fold`` over the runs, and should
-    already be persisted.  The scores are checkpointed, as every later estimator reads them.
+    already be stored.  The scores are stored too, as every later estimator reads them.
     """
     logit, ols = fit_logistic_runs(wide, runs, C), fit_ols_runs(wide, runs)
-    scored = cut_lineage(score_runs(wide, runs, logit, ols, clip))
+    scored = stored_rows(score_runs(wide, runs, logit, ols, clip))
     return [CrossFit(scores_of(scored, i), logit[i], ols[i]) for i in range(len(runs))]

@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.operators.ranking import global_row_number
-
 OUTCOME = "conv_rate"
 
+#: Seeded orders are cut into 2 to this power ranges.
+HASH_RANGE_BITS = 12
+
 # Default confounders of every study.
 DEFAULT_CONFOUNDERS = [
     "target_audience", "customer_segment", "language", "brand", "duration_days", "log_acq_cost",
@@ -208,19 +209,39 @@ def seeded_order(salt: str, seed: int, key: str = "record_id") -> Column:
     return F.xxhash64(F.lit(salt), F.lit(seed), F.col(key))
 
 
+def seeded_places(df: DataFrame, name: str, salt: str, seed: int, key: str = "record_id") -> DataFrame:
+    """``df`` with a struct ``name``: a row's ``place`` (from 1) in a seeded order, and the number of ``rows``.
+
+    The order's hashes are cut into equal ranges.  The ranges are counted first, so a row's place
+    is known from those within its own range, and rows are shuffled once.
+    """
+    ranges = F.shiftright(seeded_order(salt, seed, key), 64 - HASH_RANGE_BITS).alias("__range")
+    up_to = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = df.groupBy(ranges).agg(F.count("*").alias("__n"))
+    offsets = counted.select("__range", (F.sum("__n").over(up_to) - F.col("__n")).alias("__before"), F.sum("__n").over(Window.partitionBy()).alias("__rows"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(seeded_order(salt, seed, key), key))
+    placed = df.select("*", ranges).withColumn("__within", within).join(F.broadcast(offsets), "__range")
+    return placed.select(*df.columns, F.struct((F.col("__before") + F.col("__within")).alias("place"), F.col("__rows").alias("rows")).alias(name))
+
+
+def with_fold(df: DataFrame, name: str, k: int = 5, seed: int = 7, key: str = "record_id") -> DataFrame:
+    """``df`` with a column ``name``: an exact-size, seeded split into ``k`` folds (sizes differ by at most one)."""
+    return seeded_places(df, name, "fold", seed, key).withColumn(name, F.pmod(F.col(f"{name}.place") - 1, F.lit(k)).cast("int"))
+
+
 def kfold_assign(df: DataFrame, k: int = 5, seed: int = 7, key: str = "record_id") -> DataFrame:
-    """``key, fold``: an exact-size, seeded split into ``k`` folds (sizes differ by at most one)."""
-    ordered = df.select(key, seeded_order("fold", seed, key).alias("__h"))
-    numbered = global_row_number(ordered, ["__h", key])
-    return numbered.select(key, F.pmod(F.col("rn") - 1, F.lit(k)).cast("int").alias("fold"))
+    """``key, fold`` as in ``with_fold``."""
+    return with_fold(df.select(key), "fold", k, seed, key)
+
+
+def with_placebo(df: DataFrame, name: str, seed: int, key: str = "record_id") -> DataFrame:
+    """``df`` with a column ``name`` that is 1 for exactly floor(N/2) rows, chosen by a seeded hash order."""
+    return seeded_places(df, name, "placebo", seed, key).withColumn(name, (F.col(f"{name}.place") <= F.floor(F.col(f"{name}.rows") / 2)).cast("int"))
 
 
 def placebo_assign(df: DataFrame, seed: int, key: str = "record_id") -> DataFrame:
-    """``key, t``: exactly floor(N/2) rows, chosen by a seeded hash order, get t = 1."""
-    ordered = df.select(key, seeded_order("placebo", seed, key).alias("__h"))
-    numbered = global_row_number(ordered, ["__h", key])
-    half = F.broadcast(df.agg(F.floor(F.count("*") / 2).alias("__half")))
-    return numbered.crossJoin(half).select(key, (F.col("rn") <= F.col("__half")).cast("int").alias("t"))
+    """``key, t`` as in ``with_placebo``."""
+    return with_placebo(df.select(key), "t", seed, key)
 
 
 # DuckDB statements of the study rows and flags, used by the tests.

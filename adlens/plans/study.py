@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adlens.operators import bootstrap, crossfit, diagnostics, estimators, features
 from adlens.operators.features import DEFAULT_CONFOUNDERS, FLAG_COLUMNS, TREATMENTS, Treatment
 from adlens.operators.matching import nearest_match
-from adlens.session import broadcast_if_small, cut_lineage
+from adlens.session import broadcast_if_small, cut_lineage, stored_rows
 
 AIPW_RESAMPLES = 500
 
@@ -91,17 +91,15 @@ def cross_fit_trials(study: DataFrame, trials: list[Trial], clip: tuple[float, f
     for trial in trials:
         features.require_fit_confounders(trial.confounders)
     spec = features.build_features(study, list(dict.fromkeys(c for t in trials for c in t.confounders)))
-    rows = spec.frame
+    rows = spec.frame.select(
+        "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
+        F.array(*features.model_columns(spec).values()).cast("array<double>").alias("x"),
+    )
     splits = list(dict.fromkeys((t.k, t.seed) for t in trials))
     for i, (k, seed) in enumerate(splits):
-        rows = rows.join(features.kfold_assign(study, k, seed).withColumnRenamed("fold", f"fold{i}"), "record_id")
+        rows = features.with_fold(rows, f"fold{i}", k, seed)
     folds = F.array(*[F.col(f"fold{splits.index((t.k, t.seed))}") for t in trials])
-    # The numbers are made after the joins, which move fewer bytes without them.
-    columns = features.model_columns(spec)
-    wide = cut_lineage(rows.select(
-        "record_id", F.col(features.OUTCOME).alias("y"), F.array(*[t.flag.cast("int") for t in trials]).alias("t"),
-        F.array(*columns.values()).cast("array<double>").alias("x"), folds.alias("fold"),
-    ))
+    wide = stored_rows(rows.select("record_id", "y", "t", "x", folds.alias("fold")))
     runs = [crossfit.Run(t.k, *features.model_places(spec, t.confounders)) for t in trials]
     return {t.name: StudyRun(t.name, fit) for t, fit in zip(trials, crossfit.cross_fit_runs(wide, runs, clip))}
 
@@ -126,7 +124,7 @@ def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 10
     pre-flight table with the size of every arm.
     """
     preflight = cut_lineage(diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n))
-    study = cut_lineage(features.model_rows(enriched))
+    study = stored_rows(features.model_rows(enriched))
     scored = {name: run.fit.scored for name, run in cross_fit_trials(study, standard_trials(None, k, seed)).items()}
     estimates = [estimates_of(rows, seed).select(F.lit(name).alias("treatment"), "*") for name, rows in scored.items()]
     return reduce(DataFrame.unionByName, estimates), scored, preflight
@@ -138,7 +136,7 @@ def custom_treatment_effects(enriched: DataFrame, predicate: Column, uses: tuple
     ``uses`` names the columns the predicate is made from; they leave the confounders.
     A predicate that is constant on the study rows is an error.
     """
-    study = cut_lineage(features.study_rows(enriched))
+    study = stored_rows(features.study_rows(enriched))
     flag = F.coalesce(predicate, F.lit(False))
     arms = study.agg(F.count_if(flag).alias("n_t"), F.count_if(~flag).alias("n_c")).first()
     if arms["n_t"] == 0 or arms["n_c"] == 0:
@@ -152,9 +150,9 @@ def placebo_trials(study: DataFrame, n_placebo: int = 2, k: int = 3, seed: int =
     """The study with ``n_placebo`` random halves marked in columns of their own, and the trials of these."""
     trials = []
     for i in range(1, n_placebo + 1):
-        study = study.join(features.placebo_assign(study, seed + i).withColumnRenamed("t", f"placebo_{i}"), "record_id")
+        study = features.with_placebo(study, f"placebo_{i}", seed + i)
         trials.append(Trial(f"placebo_{i}", F.col(f"placebo_{i}") == 1, DEFAULT_CONFOUNDERS, k, seed + i - 1))
-    return cut_lineage(study), trials
+    return stored_rows(study), trials
 
 
 def placebo_estimates(runs: list[StudyRun]) -> DataFrame:

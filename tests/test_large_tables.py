@@ -71,3 +71,19 @@ def test_balance_equals_that_of_features_in_long_form(spark, sf0001):
     assert got.keys() == want.keys()
     for name, w in want.items():
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[name][1:], w[1:]))
+
+
+def test_rows_scored_by_their_own_models():
+    rng = np.random.default_rng(4)
+    design = crossfit.Design(rng.normal(size=(50, 2)), [rng.integers(0, 4, 50)], [3])
+    betas, own = rng.normal(size=(5, 5)), rng.integers(0, 5, 50)
+    want = np.array([design.dot(beta) for beta in betas])[own, np.arange(50)]
+    assert np.allclose(design.dot_own(betas, own), want)
+
+
+def test_places_are_those_of_one_sorted_list_and_rows_stay_whole(spark):
+    rows = spark.range(5000).selectExpr("id AS record_id", "id * 2 AS twice")
+    placed = features.seeded_places(rows, "at", "fold", 7).withColumn("order", features.seeded_order("fold", 7))
+    got = sorted(placed.collect(), key=lambda r: r.order)
+    assert [r["at"].place for r in got] == list(range(1, 5001)) and {r["at"].rows for r in got} == {5000}
+    assert all(r.twice == 2 * r.record_id for r in got)
