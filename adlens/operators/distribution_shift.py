@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.correlation import MEASURES
-from adlens.session import broadcast_if_small, cut_lineage
+from adlens.session import broadcast_if_small, cut_lineage, stored_rows
 
 #: Two samples of one source are further apart than this in one case of twenty, scaled by their sizes.
 CRITICAL = 1.358
 
+#: Counted values in a range, about.  A task sorts one range at a time.
+RANGE_ROWS = 1_000_000
 
-def distribution_shift(staged: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+
+def distribution_shift(staged: DataFrame, measures: list[str] = MEASURES, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Per brand and measure the Kolmogorov-Smirnov distance between the brand's values and all others'.
 
     Nulls and NaN are left out.  The distance is null if the brand or the others have no
@@ -20,12 +23,12 @@ def distribution_shift(staged: DataFrame, measures: list[str] = MEASURES) -> Dat
 
     All brands are measured in one pass: values are counted per brand, dealt into ranges in
     order, and summed up within each range; a small table of range totals supplies what lies
-    before it.  The gap between the two distributions is widest at one of the brand's own
+    before it.  There are more ranges the more values there are, so none outgrows its task.  The gap between the two distributions is widest at one of the brand's own
     values or right before one.
     """
     values = F.array(*[F.struct(F.lit(m).alias("measure"), F.nanvl(F.col(m).cast("double"), F.lit(None)).alias("x")) for m in measures])
-    counts = staged.select("brand", F.inline(values)).groupBy("measure", "x", "brand").agg(F.count("*").alias("n"))
-    n_ranges = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = stored_rows(staged.select("brand", F.inline(values)).groupBy("measure", "x", "brand").agg(F.count("*").alias("n")))
+    n_ranges = max(int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")), counts.count() // range_rows + 1)
     ranged = cut_lineage(counts.repartitionByRange(n_ranges, "measure", "x").withColumn("range", F.spark_partition_id()))
 
     known = F.sum(F.when(F.col("x").isNotNull(), F.col("n")).otherwise(0))
@@ -40,7 +43,7 @@ def distribution_shift(staged: DataFrame, measures: list[str] = MEASURES) -> Dat
     )
 
     up_to = Window.partitionBy("range", "measure").orderBy("x")
-    summed = ranged.filter("x IS NOT NULL").select(
+    summed = ranged.filter("x IS NOT NULL").repartitionByRange(n_ranges, "range").select(
         "range", "measure", "brand", "n",
         F.sum("n").over(up_to).alias("all_here"), F.sum("n").over(Window.partitionBy("range", "measure", "x")).alias("all_equal"),
         F.sum("n").over(Window.partitionBy("range", "measure", "brand").orderBy("x")).alias("brand_here"),

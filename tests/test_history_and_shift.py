@@ -39,3 +39,10 @@ def test_distribution_shift_with_worked_rows(spark):
         ("a", "m"): (2, 2, 0.5, False), ("b", "m"): (2, 2, 0.5, False), ("c", "m"): (0, 4, None, None),
         ("a", "k"): (0, 1, None, None), ("b", "k"): (1, 0, None, None), ("c", "k"): (0, 1, None, None),
     }
+
+
+def test_distribution_shift_over_more_ranges_than_tasks(spark):
+    rows = [(brand, float((i * 37) % 101), float(i % 7)) for i in range(300) for brand in ("a", "b", "c")[i % 3 :]]
+    frame = spark.createDataFrame(rows, "brand string, m double, k double")
+    whole, ranges = ({(r.brand, r.measure): tuple(r) for r in distribution_shift(frame, ["m", "k"], n).collect()} for n in (1_000_000, 10))
+    assert len(whole) == 6 and ranges == whole
