@@ -79,9 +79,11 @@ def vector_sums(rows: DataFrame, names: list[str]) -> DataFrame:
         for batch in batches:
             x = column_matrix(batch, "x")
             stratum, t, *weights = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("stratum", "t", "one", "matched"))
-            keys, group = np.unique(np.column_stack([stratum, t]), axis=0, return_inverse=True)
-            for i, key in enumerate(map(tuple, keys.tolist())):
-                own = np.flatnonzero(group == i)
+            both = stratum.astype(np.int64) * 2 + t
+            order = np.argsort(both, kind="stable")
+            keys, starts = np.unique(both[order], return_index=True)
+            for key, own in zip(keys.tolist(), np.split(order, starts[1:])):
+                key = divmod(key, 2)
                 new = [s for w in weights for s in _weighted_sums(x[own], w[own])]
                 found[key] = [add(a, b) for add, a, b in zip(merge, found[key], new)] if key in found else new
         for (stratum, t), values in found.items():
