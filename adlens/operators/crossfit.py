@@ -30,9 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import ship_package, stored_rows
+from adlens.session import cut_lineage, ship_package, stored_rows
 
 STATS_SCHEMA = "model int, v array<double>"
+#: What scoring tells of a row in every run.
+SCORES = {"t": "int", "fold": "int", "e_hat": "double", "mu0": "double", "mu1": "double"}
+#: The only column of ``packed`` frames.
+PACKED = "packed_rows"
 #: Groups in which the partitions' arrays are added up before the groups' sums are.
 SUM_GROUPS = 64
 
@@ -59,6 +63,37 @@ def single(wide: DataFrame) -> DataFrame:
     return wide.withColumns({"t": F.array("t"), "fold": F.array("fold")})
 
 
+def packed(wide: DataFrame) -> DataFrame:
+    """``wide`` stored for many passes: every value is a whole Arrow batch of its rows.
+
+    Spark hands such a batch to a Python task as it is, instead of converting its rows in every pass.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({PACKED: pa.array([out.getvalue().to_pybytes()], pa.binary())})
+
+    return cut_lineage(wide.mapInArrow(pack, f"{PACKED} binary"))
+
+
+def _map_rows(wide: DataFrame, columns: list[str], task: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` over the batches of ``wide`` that have rows, be it ``packed`` or not."""
+    is_packed = wide.columns == [PACKED]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if is_packed:
+                for value in batch.column(0):
+                    yield from pa.ipc.open_stream(value.as_buffer())
+            elif batch.num_rows:
+                yield batch
+
+    return (wide if is_packed else wide.select(*columns)).mapInArrow(lambda batches: task(unpack(batches)), schema)
+
+
 def column_matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A column of equally long lists, one row each."""
     return batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
@@ -162,12 +197,11 @@ def _model_sums(wide: DataFrame, columns: list[str], sums: list[np.ndarray], add
     def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [np.zeros_like(s) for s in sums]
         for batch in batches:
-            if batch.num_rows:
-                add(own, batch)
+            add(own, batch)
         rows = [np.pad(model, (0, width - len(model))) for s in own for model in s]
         yield pa.RecordBatch.from_pydict({"model": pa.array(range(len(rows)), pa.int32()), "v": pa.array(rows, pa.list_(pa.float64()))})
 
-    total = sum_stats(wide.select(*columns).mapInArrow(stats, STATS_SCHEMA), width)
+    total = sum_stats(_map_rows(wide, columns, stats, STATS_SCHEMA), width)
     numbers = iter(range(sum(len(s) for s in sums)))
     return [np.array([total.get(next(numbers), np.zeros(width))[: s.shape[1]] for _ in s]).reshape(s.shape) for s in sums]
 
@@ -274,7 +308,7 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def score_runs(
     wide: DataFrame, runs: list[Run], logit: list[np.ndarray] | None, ols: list[np.ndarray] | None, clip: tuple[float, float] | None
 ) -> DataFrame:
-    """``record_id, t, y, fold, e_hat, mu0, mu1`` with a list over the runs in each but the first and third.
+    """``record_id, y`` and for every run ``t, fold, e_hat, mu0, mu1``, with the run's number added to their names.
 
     Each row is scored by its own folds' models.
     """
@@ -283,28 +317,24 @@ def score_runs(
     def own_models(x: Design, fold: np.ndarray, coefs: np.ndarray | None) -> np.ndarray:
         return np.full(len(fold), np.nan) if coefs is None else x.dot_own(coefs, fold)
 
-    def lists(columns: tuple[np.ndarray, ...]) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(columns)).cast(pa.list_(pa.float64()))
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            scores = []
-            for i, (x, _, fold) in enumerate(_designs(batch, runs)):
+            out = {name: batch.column(name) for name in ("record_id", "y")}
+            for i, (x, t, fold) in enumerate(_designs(batch, runs)):
                 e = 1.0 / (1.0 + np.exp(-own_models(x, fold, logit and logit[i])))
                 mu = [own_models(x, fold, ols and ols[i][:, arm]) for arm in (0, 1)]
-                scores.append([e if clip is None else np.clip(e, *clip), *mu])
-            kept = {name: batch.column(name) for name in ("record_id", "t", "y", "fold")}
-            yield pa.RecordBatch.from_pydict(kept | dict(zip(("e_hat", "mu0", "mu1"), map(lists, zip(*scores)))))
+                values = [t, fold, e if clip is None else np.clip(e, *clip), *mu]
+                out |= {f"{name}_{i}": pa.array(v) for name, v in zip(SCORES, values)}
+            yield pa.RecordBatch.from_pydict(out)
 
-    schema = "record_id bigint, t array<int>, y double, fold array<int>, e_hat array<double>, mu0 array<double>, mu1 array<double>"
-    return wide.select("record_id", "t", "y", "fold", "x").mapInArrow(apply, schema)
+    schema = ", ".join(["record_id bigint", "y double", *[f"{name}_{i} {kind}" for i in range(len(runs)) for name, kind in SCORES.items()]])
+    return _map_rows(wide, ["record_id", "t", "y", "fold", "x"], apply, schema)
 
 
 def scores_of(scored: DataFrame, i: int) -> DataFrame:
     """``record_id, t, y, fold, e_hat, mu0, mu1`` of one run."""
-    return scored.select("record_id", *[F.col(c)[i].alias(c) if c != "y" else c for c in ("t", "y", "fold", "e_hat", "mu0", "mu1")])
+    own = {name: F.col(f"{name}_{i}").alias(name) for name in SCORES}
+    return scored.select("record_id", own.pop("t"), "y", *own.values())
 
 
 def score(wide: DataFrame, logit: np.ndarray | None, ols: np.ndarray | None, p: int, clip: tuple[float, float] | None) -> DataFrame:
@@ -326,7 +356,7 @@ def cross_fit_runs(wide: DataFrame, runs: list[Run], clip: tuple[float, float] |
     """Fit every run's propensity and outcome models and score every row.
 
     ``wide`` holds ``record_id, y, x`` and lists ``t`` and ``fold`` over the runs, and should
-    already be stored.  The scores are stored too, as every later estimator reads them.
+    be ``packed``, as it is read once for every step of the fit.  The scores are stored too, as every later estimator reads them.
     """
     logit, ols = fit_logistic_runs(wide, runs, C), fit_ols_runs(wide, runs)
     scored = stored_rows(score_runs(wide, runs, logit, ols, clip))

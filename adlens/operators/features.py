@@ -101,9 +101,14 @@ def study_rows(enriched: DataFrame) -> DataFrame:
     return with_log_cost(enriched.filter(is_study_row()))
 
 
+def study_inputs(enriched: DataFrame) -> DataFrame:
+    """All rows with only what tells study rows from others, and what treatments and default models are made from."""
+    return with_log_cost(enriched).select("record_id", OUTCOME, *DEFAULT_CONFOUNDERS, "campaign_type", "channel_mode", "acquisition_cost")
+
+
 def model_rows(enriched: DataFrame) -> DataFrame:
     """The study rows with only what the pre-specified treatments and the default models are made from."""
-    return study_rows(enriched).select("record_id", OUTCOME, *DEFAULT_CONFOUNDERS, "campaign_type", "channel_mode")
+    return study_inputs(study_rows(enriched)).drop("acquisition_cost")
 
 
 def treatment_flags(study: DataFrame) -> DataFrame:

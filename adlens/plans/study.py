@@ -99,7 +99,7 @@ def cross_fit_trials(study: DataFrame, trials: list[Trial], clip: tuple[float, f
     for i, (k, seed) in enumerate(splits):
         rows = features.with_fold(rows, f"fold{i}", k, seed)
     folds = F.array(*[F.col(f"fold{splits.index((t.k, t.seed))}") for t in trials])
-    wide = stored_rows(rows.select("record_id", "y", "t", "x", folds.alias("fold")))
+    wide = crossfit.packed(rows.select("record_id", "y", "t", "x", folds.alias("fold")))
     runs = [crossfit.Run(t.k, *features.model_places(spec, t.confounders)) for t in trials]
     return {t.name: StudyRun(t.name, fit) for t, fit in zip(trials, crossfit.cross_fit_runs(wide, runs, clip))}
 
@@ -123,8 +123,10 @@ def causal_study(enriched: DataFrame, k: int = 5, seed: int = 7, min_n: int = 10
     Returns the summary (``treatment, pos, ...``), the scored table per treatment and the
     pre-flight table with the size of every arm.
     """
-    preflight = cut_lineage(diagnostics.preflight_checks(enriched, DEFAULT_CONFOUNDERS, min_n))
-    study = stored_rows(features.model_rows(enriched))
+    features.require_fit_confounders(DEFAULT_CONFOUNDERS)
+    rows = stored_rows(features.study_inputs(enriched))
+    preflight = cut_lineage(diagnostics.preflight_checks(rows, DEFAULT_CONFOUNDERS, min_n))
+    study = features.model_rows(rows)
     scored = {name: run.fit.scored for name, run in cross_fit_trials(study, standard_trials(None, k, seed)).items()}
     estimates = [estimates_of(rows, seed).select(F.lit(name).alias("treatment"), "*") for name, rows in scored.items()]
     return reduce(DataFrame.unionByName, estimates), scored, preflight

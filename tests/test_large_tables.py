@@ -87,3 +87,20 @@ def test_places_are_those_of_one_sorted_list_and_rows_stay_whole(spark):
     got = sorted(placed.collect(), key=lambda r: r.order)
     assert [r["at"].place for r in got] == list(range(1, 5001)) and {r["at"].rows for r in got} == {5000}
     assert all(r.twice == 2 * r.record_id for r in got)
+
+
+def test_packed_rows_are_fitted_and_scored_like_plain_ones(spark):
+    plain = spark.range(600).selectExpr(
+        "id AS record_id", "id % 7 / 10D AS y", "array(int(id % 11 < 4), int(id % 5 < 2)) AS t",
+        "array(int(id % 3), int(id % 4)) AS fold", "array(id % 13 / 5D, double(id % 3)) AS x",
+    )
+    runs = [crossfit.Run(3, (0,), ((1, 2),)), crossfit.Run(4, (0,))]
+    packed = crossfit.packed(plain)
+    assert packed.count() < 600 and packed.columns == [crossfit.PACKED]
+    fits = [(crossfit.fit_logistic_runs(rows, runs), crossfit.fit_ols_runs(rows, runs)) for rows in (plain, packed)]
+    for of_plain, of_packed in zip(*fits):
+        for a, b in zip(of_plain, of_packed):
+            np.testing.assert_allclose(a, b, atol=1e-9)
+    scored = [crossfit.score_runs(rows, runs, *fits[0], (0.01, 0.99)) for rows in (plain, packed)]
+    assert sorted(scored[0].collect()) == sorted(scored[1].collect())
+    assert scored[1].count() == 600
