@@ -9,6 +9,7 @@ not depend on partitioning or row order.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -198,6 +199,16 @@ def model_places(spec: FeatureSpec, confounders: Iterable[str]) -> tuple[tuple[i
     return tuple(i for c, i in places.items() if c not in spec.codes), tuple((i, spec.codes[c][1]) for c, i in places.items() if c in spec.codes)
 
 
+def features_from(spec: FeatureSpec, x: str) -> Column:
+    """All features as one array, from an array ``x`` of the ``model_columns``."""
+    places, values, seen = {c: i for i, c in enumerate(model_columns(spec))}, [], Counter()
+    for c in spec.sources:
+        seen[c] += 1
+        number = F.col(x)[places[c]]
+        values.append((number == seen[c]).cast("double") if c in spec.codes else number)
+    return F.array(*values).cast("array<double>")
+
+
 def feature_vectors(spec: FeatureSpec, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``x``, the feature values as one array per row."""
     return spec.frame.select(*keep, F.array(*spec.exprs).alias("x") if spec.exprs else F.array().cast("array<double>").alias("x"))

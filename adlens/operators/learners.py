@@ -60,15 +60,15 @@ def cross_fit_with_learners(
     """
     features.require_fit_confounders(confounders)
     spec = features.build_features(study, confounders)
-    columns = F.array(*features.model_columns(spec).values()).cast("array<double>")
-    rows = spec.frame.select("record_id", columns.alias("x"), array_to_vector(F.array(*spec.exprs).cast("array<double>")).alias("features"))
-    labels = study.select("record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"))
-    folds = features.kfold_assign(study, k, seed)
-    data = rows.join(labels, "record_id").join(folds, "record_id").select(
-        "record_id", "t", "y", "fold", "x", "features",
-        F.col("t").cast("double").alias("label_t"),
+    rows = spec.frame.select(
+        "record_id", flag.cast("int").alias("t"), F.col(features.OUTCOME).alias("y"),
+        F.array(*features.model_columns(spec).values()).cast("array<double>").alias("x"),
     )
-    data = cut_lineage(data)
+    # Rows are shuffled with a number per confounder and get their many features afterwards.
+    data = cut_lineage(features.with_fold(rows, "fold", k, seed).select(
+        "record_id", "t", "y", "fold", "x", array_to_vector(features.features_from(spec, "x")).alias("features"),
+        F.col("t").cast("double").alias("label_t"),
+    ))
     wide, runs = crossfit.single(data), [crossfit.Run(k, *features.model_places(spec, confounders))]
     logit = crossfit.fit_logistic_runs(wide, runs) if classifier is None else None
     ols = crossfit.fit_ols_runs(wide, runs) if regressor is None else None

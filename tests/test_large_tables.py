@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from adlens.operators import crossfit, diagnostics, features
+from adlens.operators import crossfit, diagnostics, features, learners
 from adlens.operators.matching import nearest_match
 from adlens.plans import jobs, study as studies
 from adlens.plans.warehouse import ensure_database
+from adlens.session import cut_lineage
 from adlens.sources import ingest
 from adlens.sources.versions import merge_batch
 
@@ -104,3 +106,19 @@ def test_packed_rows_are_fitted_and_scored_like_plain_ones(spark):
     scored = [crossfit.score_runs(rows, runs, *fits[0], (0.01, 0.99)) for rows in (plain, packed)]
     assert sorted(scored[0].collect()) == sorted(scored[1].collect())
     assert scored[1].count() == 600
+
+
+def test_features_follow_from_one_number_per_confounder(spark, sf0001):
+    spec = features.build_features(jobs.study_frame(spark, sf0001))
+    numbers = F.array(*features.model_columns(spec).values()).cast("array<double>").alias("x")
+    rows = spec.frame.select(F.array(*spec.exprs).alias("features"), numbers)
+    assert rows.filter(features.features_from(spec, "x") != F.col("features")).count() == 0
+    assert rows.filter(features.features_from(spec, "x") == F.col("features")).count() == rows.count() > 0
+
+
+def test_learners_get_rows_without_joins(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(learners, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut_lineage(df))
+    learners.cross_fit_with_learners(jobs.model_frame(spark, sf0001), features.influencer_flag(), features.DEFAULT_CONFOUNDERS, k=2)
+    # The small offsets of the seeded order are all that is joined by a key.
+    assert plans[0].count("Join Inner") == 1, plans[0]
