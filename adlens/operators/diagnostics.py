@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.crossfit import column_matrix
-from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, is_study_row, require_fit_confounders
+from adlens.operators.features import FLAG_COLUMNS, TREATMENTS, FeatureSpec, is_study_row, model_places, require_fit_confounders
 from adlens.session import ship_package
 
 #: What is known of an arm's values of a feature, weighted by ``one`` (before matching) and ``matched`` (after).
@@ -59,34 +59,50 @@ def _arm_sums(counted: DataFrame) -> DataFrame:
     return counted.groupBy("feature", "t").agg(*[total.alias(name) for name, total in zip(ARM_SUMS, sums)])
 
 
-def _weighted_sums(x: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-    used = x[weight > 0]
-    ends = [used.min(axis=0), used.max(axis=0)] if len(used) else [np.full(x.shape[1], np.inf), np.full(x.shape[1], -np.inf)]
-    return [np.full(x.shape[1], float(n)) for n in (weight.sum(), len(used))] + [weight @ x, weight @ (x * x), *ends]
-
-
-def vector_sums(rows: DataFrame, names: list[str]) -> DataFrame:
-    """``stratum, feature, t`` and ``ARM_SUMS`` of rows that hold the named features as a vector ``x``.
+def _weighted_sums(x: np.ndarray, places: list[tuple[int, int]], group: np.ndarray, n: int, weight: np.ndarray) -> list[np.ndarray]:
+    """The ``ARM_SUMS`` of one weight, each with a row for every one of ``n`` groups and a column per feature."""
+    used = weight > 0
+    rows = np.bincount(group[used], minlength=n)[:, None]
+    parts = []
+    for place, levels in places:
+        value = x[:, place]
+        if levels:
+            at = group * (levels + 1) + value.astype(np.intp)
+            total, hits = (np.bincount(i, w, n * (levels + 1)).reshape(n, -1)[:, 1:] for i, w in ((at, weight), (at[used], None)))
+            parts.append([total, total, np.where(rows > 0, hits == rows, np.inf), np.where(rows > 0, hits > 0, -np.inf)])
+        else:
+            low, high = np.full(n, np.inf), np.full(n, -np.inf)
+            np.minimum.at(low, group[used], value[used])
+            np.maximum.at(high, group[used], value[used])
+            parts.append([v[:, None] for v in (np.bincount(group, weight * value, n), np.bincount(group, weight * value * value, n), low, high)])
+    sums = [np.hstack(part) for part in zip(*parts)]
+    return [np.broadcast_to(v, sums[0].shape).astype(float) for v in (np.bincount(group, weight, n)[:, None], rows)] + sums
+
+
+def feature_sums(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``stratum, feature, t`` and ``ARM_SUMS`` of rows that hold their ``model_columns`` as an array ``x``.
 
     ``rows`` has the columns ``stratum, t, one, matched, x``.  A partition adds up its rows, so
-    there is never a row per campaign and feature.
+    there is never a row per campaign and feature, and a category's features are counted by its number.
     """
     ship_package(rows.sparkSession)
     merge = [{"min": np.minimum, "max": np.maximum}.get(name.rsplit("_", 1)[1], np.add) for name in ARM_SUMS]
+    plain, levels = model_places(spec, spec.sources)
+    names, places = spec.names, [(i, 0) for i in plain] + list(levels)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[int, int], list[np.ndarray]] = {}
+        found: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            x = column_matrix(batch, "x")
+            if not batch.num_rows:
+                continue
             stratum, t, *weights = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("stratum", "t", "one", "matched"))
-            both = stratum.astype(np.int64) * 2 + t
-            order = np.argsort(both, kind="stable")
-            keys, starts = np.unique(both[order], return_index=True)
-            for key, own in zip(keys.tolist(), np.split(order, starts[1:])):
-                key = divmod(key, 2)
-                new = [s for w in weights for s in _weighted_sums(x[own], w[own])]
-                found[key] = [add(a, b) for add, a, b in zip(merge, found[key], new)] if key in found else new
-        for (stratum, t), values in found.items():
+            keys, group = np.unique(stratum.astype(np.int64) * 2 + t, return_inverse=True)
+            new = [s for w in weights for s in _weighted_sums(column_matrix(batch, "x"), places, group, len(keys), w)]
+            for i, key in enumerate(keys.tolist()):
+                own = [s[i] for s in new]
+                found[key] = [add(a, b) for add, a, b in zip(merge, found[key], own)] if key in found else own
+        for key, values in found.items():
+            stratum, t = divmod(key, 2)
             keys = {"stratum": pa.array([stratum] * len(names), pa.int32()), "feature": pa.array(names, pa.string()), "t": pa.array([t] * len(names), pa.int32())}
             yield pa.RecordBatch.from_pydict(keys | dict(zip(ARM_SUMS, map(pa.array, values))))
 

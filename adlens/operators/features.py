@@ -209,11 +209,6 @@ def features_from(spec: FeatureSpec, x: str) -> Column:
     return F.array(*values).cast("array<double>")
 
 
-def feature_vectors(spec: FeatureSpec, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``x``, the feature values as one array per row."""
-    return spec.frame.select(*keep, F.array(*spec.exprs).alias("x") if spec.exprs else F.array().cast("array<double>").alias("x"))
-
-
 def feature_long(spec: FeatureSpec, key: str = "record_id") -> DataFrame:
     """One row per study row and feature: ``record_id, feature, value``."""
     pairs = F.array(*[F.struct(F.lit(n).alias("feature"), e.alias("value")) for n, e in zip(spec.names, spec.exprs)])

@@ -122,3 +122,12 @@ def test_learners_get_rows_without_joins(spark, sf0001, monkeypatch):
     learners.cross_fit_with_learners(jobs.model_frame(spark, sf0001), features.influencer_flag(), features.DEFAULT_CONFOUNDERS, k=2)
     # The small offsets of the seeded order are all that is joined by a key.
     assert plans[0].count("Join Inner") == 1, plans[0]
+
+
+def test_balance_sums_count_categories_by_their_number():
+    x = np.array([[0.5, 2], [-1.0, 0], [3.0, 2], [2.0, 1]])
+    group, weight = np.array([0, 0, 1, 1]), np.array([1.0, 2.0, 3.0, 0.0])
+    total, rows, values, squares, low, high = diagnostics._weighted_sums(x, [(0, 0), (1, 2)], group, 3, weight)
+    assert total.tolist() == [[3, 3, 3], [3, 3, 3], [0, 0, 0]] and rows.tolist() == [[2, 2, 2], [1, 1, 1], [0, 0, 0]]
+    assert values.tolist() == [[-1.5, 0, 1], [9, 0, 3], [0, 0, 0]] and squares.tolist() == [[2.25, 0, 1], [27, 0, 3], [0, 0, 0]]
+    assert low.tolist() == [[-1, 0, 0], [3, 0, 1], [np.inf] * 3] and high.tolist() == [[0.5, 0, 1], [3, 0, 1], [-np.inf] * 3]
