@@ -220,18 +220,27 @@ def seeded_order(salt: str, seed: int, key: str = "record_id") -> Column:
     return F.xxhash64(F.lit(salt), F.lit(seed), F.col(key))
 
 
+def _order_range(salt: str, seed: int, key: str) -> Column:
+    """Which of the equal ranges of a seeded order's hashes a row is in."""
+    return F.shiftright(seeded_order(salt, seed, key), 64 - HASH_RANGE_BITS)
+
+
+def _range_offsets(df: DataFrame, salt: str, seed: int, key: str) -> DataFrame:
+    """``__range, __n, __before, __rows``: the rows in every range, those in earlier ones, and all."""
+    up_to = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = df.groupBy(_order_range(salt, seed, key).alias("__range")).agg(F.count("*").alias("__n"))
+    return counted.select("*", (F.sum("__n").over(up_to) - F.col("__n")).alias("__before"), F.sum("__n").over(Window.partitionBy()).alias("__rows"))
+
+
 def seeded_places(df: DataFrame, name: str, salt: str, seed: int, key: str = "record_id") -> DataFrame:
     """``df`` with a struct ``name``: a row's ``place`` (from 1) in a seeded order, and the number of ``rows``.
 
     The order's hashes are cut into equal ranges.  The ranges are counted first, so a row's place
     is known from those within its own range, and rows are shuffled once.
     """
-    ranges = F.shiftright(seeded_order(salt, seed, key), 64 - HASH_RANGE_BITS).alias("__range")
-    up_to = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = df.groupBy(ranges).agg(F.count("*").alias("__n"))
-    offsets = counted.select("__range", (F.sum("__n").over(up_to) - F.col("__n")).alias("__before"), F.sum("__n").over(Window.partitionBy()).alias("__rows"))
+    offsets = _range_offsets(df, salt, seed, key).drop("__n")
     within = F.row_number().over(Window.partitionBy("__range").orderBy(seeded_order(salt, seed, key), key))
-    placed = df.select("*", ranges).withColumn("__within", within).join(F.broadcast(offsets), "__range")
+    placed = df.select("*", _order_range(salt, seed, key).alias("__range")).withColumn("__within", within).join(F.broadcast(offsets), "__range")
     return placed.select(*df.columns, F.struct((F.col("__before") + F.col("__within")).alias("place"), F.col("__rows").alias("rows")).alias(name))
 
 
@@ -246,8 +255,19 @@ def kfold_assign(df: DataFrame, k: int = 5, seed: int = 7, key: str = "record_id
 
 
 def with_placebo(df: DataFrame, name: str, seed: int, key: str = "record_id") -> DataFrame:
-    """``df`` with a column ``name`` that is 1 for exactly floor(N/2) rows, chosen by a seeded hash order."""
-    return seeded_places(df, name, "placebo", seed, key).withColumn(name, (F.col(f"{name}.place") <= F.floor(F.col(f"{name}.rows") / 2)).cast("int"))
+    """``df`` with a column ``name`` that is 1 for exactly floor(N/2) rows, chosen by a seeded hash order.
+
+    Whole ranges of the order are in one half or the other.  Only rows of the range in which the
+    first half ends are shuffled, to be put in order.
+    """
+    left = F.floor(F.col("__rows") / 2) - F.col("__before")
+    last = _range_offsets(df, "placebo", seed, key).select("__range", "__n", left.alias("__left")).filter("__left BETWEEN 1 AND __n").first()
+    if last is None:
+        return df.withColumn(name, F.lit(0))
+    own = _order_range("placebo", seed, key)
+    place = F.row_number().over(Window.partitionBy(own).orderBy(seeded_order("placebo", seed, key), key))
+    whole = df.filter(own != last["__range"]).withColumn(name, (own < last["__range"]).cast("int"))
+    return whole.unionByName(df.filter(own == last["__range"]).withColumn(name, (place <= last["__left"]).cast("int")))
 
 
 def placebo_assign(df: DataFrame, seed: int, key: str = "record_id") -> DataFrame:

@@ -131,3 +131,18 @@ def test_balance_sums_count_categories_by_their_number():
     assert total.tolist() == [[3, 3, 3], [3, 3, 3], [0, 0, 0]] and rows.tolist() == [[2, 2, 2], [1, 1, 1], [0, 0, 0]]
     assert values.tolist() == [[-1.5, 0, 1], [9, 0, 3], [0, 0, 0]] and squares.tolist() == [[2.25, 0, 1], [27, 0, 3], [0, 0, 0]]
     assert low.tolist() == [[-1, 0, 0], [3, 0, 1], [np.inf] * 3] and high.tolist() == [[0.5, 0, 1], [3, 0, 1], [-np.inf] * 3]
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 5001])
+def test_placebo_halves_follow_the_seeded_order_without_a_shuffle_of_all_rows(spark, n):
+    rows = spark.range(n).selectExpr("id AS record_id", "id * 2 AS twice")
+    marked = features.with_placebo(rows, "half", 8)
+    placed = features.seeded_places(rows, "at", "placebo", 8).collect()
+    assert {(r.record_id, r.twice, r.half) for r in marked.collect()} == {(r.record_id, r.twice, int(r["at"].place <= n // 2)) for r in placed}
+    # Rows outside one range of the order are marked where they are.
+    assert n < 2 or marked._jdf.queryExecution().optimizedPlan().toString().count("Window") == 1
+
+
+def test_placebo_halves_are_exact_where_ids_repeat_or_are_missing(spark):
+    rows = spark.range(101).selectExpr("if(id < 60, null, id % 5) AS record_id")
+    assert features.with_placebo(rows, "half", 8).agg(F.sum("half")).first()[0] == 50
